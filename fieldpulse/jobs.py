@@ -27,6 +27,10 @@ from fieldpulse.sources import aois as aoi_src
 from fieldpulse.sources import fields as field_src
 from fieldpulse.sources import pixels as pixel_src
 from fieldpulse.sources.catalog import scene_catalog_scan as _scene_catalog_scan
+from fieldpulse.plans import backfill as runs
+from fieldpulse.session import broadcast_if_small, checkpointed, scratch_folder
+from fieldpulse.sinks import writers
+from fieldpulse.sources.product import product_scan as _product_scan
 from fieldpulse.sources.tables import load_inputs
 from fieldpulse.functions.dates import strict_date
 
@@ -38,6 +42,12 @@ SEASON_END = dt.date(2024, 10, 31)
 DEFAULT_BUILT_AT = "2024-07-01 00:00:00"
 # Default tile edge in degrees for tile listings (an exact binary fraction).
 DEFAULT_TILE_SIZE = 1.0 / 2048.0
+# Default date of a single-date run: mid-season.
+DEFAULT_DAY = dt.date(2024, 6, 15)
+
+
+def _out(spark, out_root, purpose):
+    return out_root or scratch_folder(spark, purpose)
 
 
 def plan(spark: SparkSession, root: str, start=SEASON_START, end=SEASON_END) -> FieldDayPlan:
@@ -59,9 +69,13 @@ def field_master_scan(spark, root):
     return field_src.field_master_scan(i.aois, i.field_features)
 
 
-def field_master_validation(spark, root):
+def field_master_validation(spark, root, out_root=None):
+    """Bad field master rows with their reason, written to the quarantine."""
     i = load_inputs(spark, root)
-    return field_src.field_master_validation(i.aois, i.field_features)
+    bad = field_src.field_master_validation(i.aois, i.field_features)
+    out = _out(spark, out_root, "quarantine")
+    path = writers.write_quarantine(bad, out)
+    return spark.read.parquet(path)
 
 
 def scene_catalog_scan(spark, root):
@@ -195,14 +209,22 @@ def aoi_field_coverage(spark, root):
     return mask_ops.aoi_field_coverage(i.aois, i.field_features)
 
 
-def zonal_ndvi(spark, root):
+def _checked_mask(spark, root):
+    """The mask of every field passing the field checks, checkpointed and
+    wrapped for broadcast when its row count is within the bound."""
     i = load_inputs(spark, root)
-    return _zonal_ndvi(mask_ops.polygon_mask(i.aois, i.field_features), i.scene_pixels)
+    fields = checkpointed(field_src.valid_fields(i.aois, i.field_features))
+    return i, broadcast_if_small(checkpointed(mask_ops.polygon_mask_of(fields)))
+
+
+def zonal_ndvi(spark, root):
+    i, mask = _checked_mask(spark, root)
+    return _zonal_ndvi(mask, i.scene_pixels)
 
 
 def zonal_band_stats(spark, root):
-    i = load_inputs(spark, root)
-    return _zonal_band_stats(mask_ops.polygon_mask(i.aois, i.field_features), i.scene_pixels)
+    i, mask = _checked_mask(spark, root)
+    return _zonal_band_stats(mask, i.scene_pixels)
 
 
 # --- field-days ------------------------------------------------------------
@@ -364,3 +386,77 @@ def task_error_summary(spark, root):
 
 def retried_tasks(spark, root):
     return tasks.retried_tasks(load_inputs(spark, root).task_results)
+
+
+# --- runs that write -------------------------------------------------------
+
+def field_days_backfill(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    """Validate, then write landing records and the product for the range;
+    returns the stored product."""
+    out = _out(spark, out_root, "backfill")
+    result = runs.run_backfill(load_inputs(spark, root), out, start, end)
+    return _product_scan(spark, result.product_path)
+
+
+def field_days_single_date(spark, root, day=DEFAULT_DAY, out_root=None):
+    """The daily run for one date; returns the stored rows of that date."""
+    out = _out(spark, out_root, "single-date")
+    result = runs.run_single_date(load_inputs(spark, root), out, day)
+    return _product_scan(spark, result.product_path).where(F.col("date") == F.lit(day))
+
+
+def late_scene_rerun(spark, root, start=SEASON_START, end=SEASON_END, cutoff=DEFAULT_BUILT_AT,
+                     out_root=None):
+    """First build from entries received by ``cutoff``, then rebuild the dates
+    with later deliveries; returns the stored product."""
+    out = _out(spark, out_root, "rerun")
+    result = runs.run_late_scene_rerun(load_inputs(spark, root), out, start, end, cutoff)
+    return _product_scan(spark, result.product_path)
+
+
+def product_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    return field_days_backfill(spark, root, start, end, out_root)
+
+
+def product_scan(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    """Write the product of a backfill and read it back as ``field_days``."""
+    out = _out(spark, out_root, "product")
+    runs.run_backfill(load_inputs(spark, root), out, start, end)
+    return _product_scan(spark, writers.product_path(out))
+
+
+def landing_fields_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    """Snapshot the field master of every AOI passing the field checks."""
+    p = plan(spark, root, start, end)
+    keep = runs.field_check_passing(p)
+    rows = p.inputs.field_features.join(keep, "aoi_id", "left_semi")
+    out = _out(spark, out_root, "landing")
+    path = writers.write_landing_fields(rows, out)
+    back = spark.read.parquet(path)
+    return back.select("field_id", F.col("aoi_id").cast("bigint").alias("aoi_id"), "crop_type",
+                       "planting_date", "field_name", "geometry")
+
+
+def scene_metadata_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    """Write one scene record per AOI not rejected and date of the range."""
+    p = plan(spark, root, start, end)
+    rejected = p.rejections.select("aoi_id").distinct()
+    records = runs.scene_records(p.lookup).join(rejected, "aoi_id", "left_anti")
+    out = _out(spark, out_root, "scene-meta")
+    path = writers.write_scene_records(records, out)
+    from fieldpulse.schemas import SCENE_RECORD
+    back = spark.read.schema(SCENE_RECORD).json(path)
+    return back.select("aoi_id", "date", "status", "red", "nir")
+
+
+def daily_report_sink(spark, root, out_root=None):
+    """Store each date's report as JSON; rows carry their ``report_uri``."""
+    out = _out(spark, out_root, "reports")
+    return writers.write_daily_reports(daily_report(spark, root), out)
+
+
+def adhoc_sql(spark, root, sql=None, start=SEASON_START, end=SEASON_END):
+    """Run SQL over the product registered as ``field_days``; no text runs
+    the daily status rollup."""
+    from fieldpulse.plans.sql import run_sql
+    return run_sql(spark, field_days_product(spark, root, start, end), sql)

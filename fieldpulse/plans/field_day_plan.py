@@ -26,6 +26,7 @@ from fieldpulse.operators.scenes import known_status, scene_band_defaults, scene
 from fieldpulse.operators.zonal import field_pixels, zonal_ndvi_of
 from fieldpulse.schemas import (BAD_BAND, BAD_SCENE_STATUS, FIELD_DAYS_COLUMNS, OBSERVED,
                                 UNCOVERED_FIELD)
+from fieldpulse.session import broadcast_if_small, checkpointed
 from fieldpulse.sources.fields import field_check_rejections, valid_fields
 from fieldpulse.sources.tables import Inputs
 
@@ -62,17 +63,24 @@ class FieldDayPlan:
 
     @cached_property
     def fields(self) -> DataFrame:
-        """Typed fields of the AOIs passing the field checks, with their grid."""
-        return valid_fields(self.inputs.aois, self.inputs.field_features)
+        """Typed fields of the AOIs passing the field checks, with their grid
+        (checkpointed: every later step starts from them)."""
+        return checkpointed(valid_fields(self.inputs.aois, self.inputs.field_features))
 
     @cached_property
     def mask(self) -> DataFrame:
-        return polygon_mask_of(self.fields)
+        """Mask rows of the fields (checkpointed, so its exact size is known)."""
+        return checkpointed(polygon_mask_of(self.fields))
 
     @cached_property
     def zonal(self) -> DataFrame:
-        """Zonal NDVI statistics over the range (all fields passing the field checks)."""
-        return zonal_ndvi_of(field_pixels(self.mask, self.inputs.scene_pixels, self.start, self.end))
+        """Zonal NDVI statistics over the range (all fields passing the field
+        checks).  The mask is broadcast only when its row count is within the
+        broadcast bound; otherwise both sides meet in a shuffle join on the
+        pixel key, on which the pixel side is already partitioned."""
+        px = field_pixels(broadcast_if_small(self.mask), self.inputs.scene_pixels,
+                          self.start, self.end)
+        return checkpointed(zonal_ndvi_of(px))
 
     # --- field-days -------------------------------------------------------
     @cached_property
@@ -120,6 +128,39 @@ class FieldDayPlan:
         """The field-day product: one row per field per date of the range."""
         return self.product_with_aoi.select(*FIELD_DAYS_COLUMNS)
 
+    def materialize(self) -> "FieldDayPlan":
+        """Checkpoint the candidate field-days, so validation and every write
+        read one computed copy."""
+        self.candidates = checkpointed(self.candidates)
+        return self
+
+    # --- validation per date ------------------------------------------------
+    @cached_property
+    def daily_candidates(self) -> DataFrame:
+        """Field-days of every AOI passing the field checks, scene checks not
+        yet applied (they are applied per date)."""
+        return field_day_candidates(self.fields, self.lookup, self.zonal, self.start, self.end)
+
+    @cached_property
+    def daily_rejections(self) -> DataFrame:
+        """``(aoi_id, date)`` pairs that fail when each date is validated on
+        its own, as a daily run does: an unknown status or unusable bands on
+        that date, or an observed field-day of that date without pixels."""
+        lookup = self.lookup
+        bad_scene = lookup.where(
+            ~known_status(F.col("scene_status"))
+            | (F.col("scene_status").isin("present", "cloudy")
+               & ~F.coalesce(F.col("red").between(0, 65535) & F.col("nir").between(0, 65535),
+                             F.lit(False))))
+        uncovered = self.daily_candidates.where((F.col("status") == OBSERVED) & ~F.col("covered"))
+        return (bad_scene.select("aoi_id", "date")
+                .unionByName(uncovered.select("aoi_id", "date")).distinct())
+
+    @cached_property
+    def daily_product_with_aoi(self) -> DataFrame:
+        """Product rows with each date validated on its own."""
+        return self.daily_candidates.join(self.daily_rejections, ["aoi_id", "date"], "left_anti")
+
 
 # Reference SQL (DuckDB) of a build over the range in ``params``.  CTEs:
 # scene_rej, cand, cand_z, unc_rej, rejections, product (needs lookup,

@@ -119,3 +119,12 @@ FIELD_DAYS = T.StructType([
     T.StructField("planting_date", T.DateType()),
 ])
 FIELD_DAYS_COLUMNS = [f.name for f in FIELD_DAYS.fields]
+
+# Scene records of the landing area (the date comes from the folder name).
+SCENE_RECORD = T.StructType([
+    T.StructField("aoi_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("red", T.IntegerType()),
+    T.StructField("nir", T.IntegerType()),
+    T.StructField("date", T.DateType()),
+])

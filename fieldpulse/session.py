@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Settings the jobs are written for.  Adaptive execution lets Spark turn a
 # sort-merge join into a broadcast join when a side turns out small at run
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,21 +45,48 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages by checkpointing there, and jobs that need a
     scratch area put their run folders below it, so every executor can
-    reach the files.  Fails when the setting is absent: a machine-local
-    folder would not survive the loss of an executor.
+    reach the files.  On a cluster it fails when the setting is absent: a
+    machine-local folder would not survive the loss of an executor.
+    In local mode, where driver and executors share one machine, an unset
+    folder is replaced by a fresh temporary one.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example on HDFS or object storage)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (for example on HDFS or object storage)")
+        folder = tempfile.mkdtemp(prefix="fieldpulse-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/fieldpulse-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Later plans read the written copy, so a reused intermediate result is
+    not recomputed by every branch, lineage stays short, and a lost
+    executor re-reads files instead of rerunning the whole chain.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a (checkpointed) side only when its row count is within a
+    bound; beyond it the join stays a shuffle join."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
