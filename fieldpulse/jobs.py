@@ -460,3 +460,10 @@ def adhoc_sql(spark, root, sql=None, start=SEASON_START, end=SEASON_END):
     the daily status rollup."""
     from fieldpulse.plans.sql import run_sql
     return run_sql(spark, field_days_product(spark, root, start, end), sql)
+
+
+def raster_sink(spark, root, out_root=None):
+    """Write one four-band image per landed AOI scene; returns the manifest."""
+    from fieldpulse.sinks.rasters import write_scene_images
+    i = load_inputs(spark, root)
+    return write_scene_images(i.aois, i.scene_pixels, _out(spark, out_root, "rasters"))
