@@ -72,14 +72,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder.
+    """``df`` computed once and written as a Parquet table in the shared
+    checkpoint folder; returns the table read back.
 
     Later plans read the written copy, so a reused intermediate result is
     not recomputed by every branch, lineage stays short, and a lost
-    executor re-reads files instead of rerunning the whole chain.
+    executor re-reads files instead of rerunning the whole chain.  Unlike
+    an RDD checkpoint of an uncached DataFrame, the plan runs once, and the
+    planner sees the real file sizes of the result.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Largest number of rows a side may have to be broadcast to every executor.

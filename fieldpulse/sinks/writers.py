@@ -50,13 +50,14 @@ def _dynamic(writer):
 def write_product(product: DataFrame, root: str) -> str:
     """Store field-days as typed Parquet partitioned by date.
 
-    Rows are range-partitioned on (date, field_id) first, so each task
-    writes a contiguous slice of dates and a date is split over as many
-    files as its size needs, instead of every task writing a small file
-    for every date.  Only the dates present are replaced.
+    Rows are rebalanced on ``date`` first: adaptive execution sends each
+    date to one task and splits a date larger than the advisory partition
+    size over several, so a date becomes as many files as its size needs
+    instead of every task writing a small file for every date.  Only the
+    dates present are replaced.
     """
     path = product_path(root)
-    rows = product.select(*FIELD_DAYS_COLUMNS).repartitionByRange("date", "field_id")
+    rows = product.select(*FIELD_DAYS_COLUMNS).hint("rebalance", "date")
     _dynamic(rows.write.partitionBy("date")).parquet(path)
     return path
 
@@ -65,7 +66,7 @@ def write_landing_fields(features: DataFrame, root: str) -> str:
     """Snapshot field master rows, replacing each written AOI's last snapshot."""
     path = landing_fields_path(root)
     rows = features.select("field_id", "aoi_id", "crop_type", "planting_date",
-                           "field_name", "geometry").repartition("aoi_id")
+                           "field_name", "geometry").hint("rebalance", "aoi_id")
     _dynamic(rows.write.partitionBy("aoi_id")).parquet(path)
     return path
 
@@ -77,8 +78,7 @@ def write_scene_records(records: DataFrame, root: str) -> str:
     carries no bands.
     """
     path = scene_meta_path(root)
-    rows = (records.select("aoi_id", "date", "status", "red", "nir")
-            .repartitionByRange("date", "aoi_id"))
+    rows = records.select("aoi_id", "date", "status", "red", "nir").hint("rebalance", "date")
     _dynamic(rows.write.partitionBy("date")).option("ignoreNullFields", "true").json(path)
     return path
 
@@ -103,6 +103,6 @@ def write_daily_reports(report: DataFrame, root: str) -> DataFrame:
     """One JSON report per date under ``reports/date=D/``; returns the
     report rows with their ``report_uri``."""
     path = reports_path(root)
-    rows = report.repartition("date")
+    rows = report.hint("rebalance", "date")
     _dynamic(rows.write.partitionBy("date")).json(path)
     return report.withColumn("report_uri", report_uri(F.col("date")))
