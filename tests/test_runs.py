@@ -81,3 +81,29 @@ def test_empty_product_does_not_wipe_partitions(spark, out_dir):
     result = run_backfill(h.tiny_inputs(spark, bad), out_dir, "2024-04-05", "2024-04-16")
     assert [r.reason for r in result.rejections.collect()] == ["bad_scene_status"]
     assert product_scan(spark, writers.product_path(out_dir)).count() == 24
+
+
+def test_late_scene_rerun_equals_its_definition(spark, data_dir, out_dir):
+    """Rerun dates carry a full build's rows; other dates keep the first build's."""
+    from pyspark.sql import functions as F
+
+    from fieldpulse.jobs import SEASON_END, SEASON_START
+    from fieldpulse.operators.scenes import dates_to_rerun
+    from fieldpulse.plans.field_day_plan import FieldDayPlan
+    from fieldpulse.sources.tables import load_inputs
+    from tests.compare import diff_rows
+
+    root = os.path.join(data_dir, "sf0.001")
+    cutoff = "2024-07-01 00:00:00"
+    inputs = load_inputs(spark, root)
+    got = product_scan(spark, run_late_scene_rerun(inputs, out_dir, SEASON_START, SEASON_END,
+                                                   cutoff).product_path)
+    early = inputs.with_catalog(inputs.scene_catalog.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp")))
+    first = FieldDayPlan(early, SEASON_START, SEASON_END).product
+    full = FieldDayPlan(inputs, SEASON_START, SEASON_END).product
+    dates = dates_to_rerun(inputs.aois, inputs.scene_catalog, SEASON_START, SEASON_END, cutoff).select("date").distinct()
+    expected = (first.join(dates, "date", "left_anti")
+                .unionByName(full.join(dates, "date", "left_semi"))
+                .select(*FIELD_DAYS_COLUMNS))
+    assert dates.count() > 0
+    assert diff_rows(got.collect(), expected.collect()) == []
