@@ -31,13 +31,19 @@ def status_rollup_path(data_root: str) -> str:
     return f"{data_root.rstrip('/')}/stream/status_rollup"
 
 
-def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, touched: DataFrame, start, end):
-    """Rebuild the touched in-range dates from the whole arrival log."""
+def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, touched: DataFrame, start, end,
+             fields: DataFrame, mask: DataFrame):
+    """Rebuild the touched in-range dates from the whole arrival log.
+
+    ``fields`` and ``mask`` are built once when the stream starts; only the
+    touched dates' scenes and pixels are read per batch.
+    """
     bounds = touched.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
     log = spark.read.schema(SCENE_CATALOG).parquet(catalog_log_path(data_root))
-    plan = FieldDayPlan(inputs.with_catalog(log), bounds["lo"], bounds["hi"])
+    plan = FieldDayPlan(inputs.with_catalog(log), bounds["lo"], bounds["hi"],
+                        fields=fields, mask=mask)
     received = (canonical_entries(log).join(touched, "date", "left_semi")
                 .select("aoi_id", "date").distinct())
     rows = plan.daily_product_with_aoi.join(received, ["aoi_id", "date"], "left_semi")
@@ -59,6 +65,8 @@ def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_p
     stream processes what has landed and stops; otherwise it keeps running.
     """
     s, e = check_range(start, end)
+    static = FieldDayPlan(inputs, s, e)
+    fields, mask = static.fields, static.mask
     reader = spark.readStream.schema(SCENE_CATALOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -70,7 +78,7 @@ def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_p
         touched = (canonical_entries(batch)
                    .where(F.col("date").between(F.lit(s), F.lit(e)))
                    .select("date").distinct())
-        _rebuild(batch.sparkSession, inputs, data_root, touched, s, e)
+        _rebuild(batch.sparkSession, inputs, data_root, touched, s, e, fields, mask)
 
     writer = (feed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location))
