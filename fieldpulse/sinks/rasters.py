@@ -1,10 +1,21 @@
 """Scene images: one four-band 16-bit GeoTIFF per AOI and scene date.
 
-Distinct pixel rows are grouped by (AOI, scene date) - one group is one
-image - and each group is encoded and written by the task holding it,
-through Arrow's file-system layer (local paths, HDFS or object storage).
-Grid pixels without a row are written as 0, the no-data value.  The job
-returns a manifest row per image.
+An image is written in two Spark stages so that no task holds a whole
+image, however large an AOI grid grows:
+
+1. Distinct pixel rows are grouped by (AOI, scene date, strip), a strip
+   being a band of whole image rows of at most ``STRIP_MAX_PIXELS``
+   pixels.  Each group encodes its strip and stores the bytes in the run's
+   scratch folder below the shared checkpoint folder.
+2. The strip list (one small row per strip) is grouped by image; the task
+   holding an image writes the header and then copies the strips in
+   order, one at a time, writing no-data (0) samples for strips without
+   any pixel row.
+
+Files go through Arrow's file-system layer (local paths, HDFS or object
+storage).  Both stages rewrite the same paths when a task is retried, and
+the strip list is written once, so a lost executor costs only its tasks.
+The job returns a manifest row per image.
 """
 
 from __future__ import annotations
@@ -12,55 +23,113 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from fieldpulse.functions.geotiff import STRIP_MAX_PIXELS
 from fieldpulse.schemas import BAND_NAMES
-from fieldpulse.session import broadcast_if_small, checkpointed, ship_library
+from fieldpulse.session import broadcast_if_small, checkpointed, scratch_folder, ship_library
 from fieldpulse.sources.aois import aoi_grids
 from fieldpulse.sources.pixels import distinct_pixels
 
 MANIFEST_SCHEMA = ("aoi_id long, date date, path string, n_bytes long, width int, height int, "
                    "n_pixels long")
+STRIP_SCHEMA = "aoi_id long, date date, strip int, path string, n_pixels long"
+BANDS = ("b02", "b03", "b04", "b08")
+_COPY_CHUNK = 1 << 22
 
 
 def scenes_path(root: str) -> str:
     return f"{root.rstrip('/')}/landing/scenes"
 
 
-def _writer(base: str):
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _open_output(path: str):
+    import pyarrow.fs as pafs
+
+    fs, rel = pafs.FileSystem.from_uri(path)
+    fs.create_dir(rel.rsplit("/", 1)[0], recursive=True)
+    return fs.open_output_stream(rel)
+
+
+def _strip_writer(parts: str):
+    """Encode one strip group and store its bytes."""
+    def write_strip(pdf: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
-        import pyarrow.fs as pafs
 
-        from fieldpulse.functions.geotiff import encode
+        from fieldpulse.functions.geotiff import strip_bytes
 
         first = pdf.iloc[0]
         width, height = int(first["width"]), int(first["height"])
-        bands = np.zeros((4, height, width), dtype=np.uint16)
-        rows = pdf["px_row"].to_numpy()
+        strip_rows, strip = int(first["strip_rows"]), int(first["strip"])
+        top = strip * strip_rows
+        rows_here = min(strip_rows, height - top)
+        block = np.zeros((len(BANDS), rows_here, width), dtype=np.uint16)
+        rows = pdf["px_row"].to_numpy() - top
         cols = pdf["px_col"].to_numpy()
-        inside = (rows >= 0) & (rows < height) & (cols >= 0) & (cols < width)
-        for k, name in enumerate(("b02", "b03", "b04", "b08")):
-            bands[k, rows[inside], cols[inside]] = pdf[name].to_numpy()[inside]
-        data = encode(bands, float(first["west"]), float(first["north"]),
-                      float(first["dx"]), float(first["dy"]), BAND_NAMES)
+        for k, name in enumerate(BANDS):
+            block[k, rows, cols] = pdf[name].to_numpy()
         day = pd.Timestamp(first["scene_date"]).date().isoformat()
-        path = f"{base}/date={day}/aoi_id={int(first['aoi_id'])}/scene.tif"
-        fs, rel = pafs.FileSystem.from_uri(path)
-        fs.create_dir(rel.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(rel) as out:
-            out.write(data)
+        path = f"{parts}/aoi_id={int(first['aoi_id'])}/date={day}/strip={strip}.bin"
+        with _open_output(path) as out:
+            out.write(strip_bytes(block))
         return pd.DataFrame([{"aoi_id": int(first["aoi_id"]), "date": first["scene_date"],
-                              "path": path, "n_bytes": len(data), "width": width,
-                              "height": height, "n_pixels": int(inside.sum())}])
-    return write_group
+                              "strip": strip, "path": path, "n_pixels": len(pdf)}])
+    return write_strip
+
 
+def _image_writer(base: str):
+    """Write the header of one image, then its strips in order."""
+    def write_image(pdf: pd.DataFrame) -> pd.DataFrame:
+        import pyarrow.fs as pafs
+
+        from fieldpulse.functions.geotiff import header, strip_byte_counts
+
+        first = pdf.iloc[0]
+        width, height = int(first["width"]), int(first["height"])
+        strip_rows = int(first["strip_rows"])
+        head = header(width, height, len(BANDS), strip_rows, float(first["west"]),
+                      float(first["north"]), float(first["dx"]), float(first["dy"]), BAND_NAMES)
+        counts = strip_byte_counts(width, height, len(BANDS), strip_rows)
+        stored = dict(zip(pdf["strip"].astype(int), pdf["strip_path"]))
+        day = pd.Timestamp(first["date"]).date().isoformat()
+        path = f"{base}/date={day}/aoi_id={int(first['aoi_id'])}/scene.tif"
+        with _open_output(path) as out:
+            out.write(head)
+            for strip, size in enumerate(counts):
+                part = stored.get(strip)
+                if part is None:
+                    out.write(bytes(size))
+                    continue
+                fs, rel = pafs.FileSystem.from_uri(part)
+                with fs.open_input_stream(rel) as src:
+                    while chunk := src.read(_COPY_CHUNK):
+                        out.write(chunk)
+        return pd.DataFrame([{"aoi_id": int(first["aoi_id"]), "date": first["date"],
+                              "path": path, "n_bytes": len(head) + sum(counts), "width": width,
+                              "height": height, "n_pixels": int(pdf["n_pixels"].sum())}])
+    return write_image
 
-def write_scene_images(aois: DataFrame, pixels: DataFrame, root: str) -> DataFrame:
+
+def write_scene_images(aois: DataFrame, pixels: DataFrame, root: str,
+                       max_strip_pixels: int = STRIP_MAX_PIXELS) -> DataFrame:
     """Write every landed scene as an image; returns the manifest (computed
-    once and checkpointed, so the files are written exactly once)."""
-    ship_library(pixels.sparkSession)
+    once and checkpointed, so the files are written exactly once).
+
+    Pixel rows outside their AOI grid are not part of any image.
+    """
+    spark = pixels.sparkSession
+    ship_library(spark)
     base = scenes_path(root)
+    parts = scratch_folder(spark, "image-strips")
+    strip_rows = F.greatest(F.lit(1), F.least(
+        F.greatest(F.col("height"), F.lit(1)),
+        F.floor(F.lit(max_strip_pixels) / F.greatest(F.col("width"), F.lit(1))).cast("int")))
     grids = broadcast_if_small(checkpointed(aoi_grids(aois).select(
-        "aoi_id", "west", "north", "dx", "dy", "width", "height")))
-    px = distinct_pixels(pixels, bands=("b02", "b03", "b04", "b08")).join(grids, "aoi_id")
-    manifest = px.groupBy("aoi_id", "scene_date").applyInPandas(_writer(base), MANIFEST_SCHEMA)
-    return checkpointed(manifest)
+        "aoi_id", "west", "north", "dx", "dy", "width", "height",
+        strip_rows.alias("strip_rows"))))
+    px = (distinct_pixels(pixels, bands=BANDS).join(grids, "aoi_id")
+          .where(F.col("px_row").between(0, F.col("height") - 1)
+                 & F.col("px_col").between(0, F.col("width") - 1))
+          .withColumn("strip", F.floor(F.col("px_row") / F.col("strip_rows")).cast("int")))
+    strips = checkpointed(px.groupBy("aoi_id", "scene_date", "strip")
+                          .applyInPandas(_strip_writer(parts), STRIP_SCHEMA))
+    images = (strips.withColumnRenamed("path", "strip_path").join(grids, "aoi_id")
+              .groupBy("aoi_id", "date").applyInPandas(_image_writer(base), MANIFEST_SCHEMA))
+    return checkpointed(images)
