@@ -332,6 +332,18 @@ def peak_ndvi_date(spark, root, start=SEASON_START, end=SEASON_END):
     return timeline.peak_ndvi_date(field_days_product(spark, root, start, end))
 
 
+def field_ndvi_season_summary(spark, root, start=SEASON_START, end=SEASON_END):
+    """Per field: observed share of eligible days, first and last observed
+    date and the observed NDVI range, for season reports."""
+    return rollups.field_ndvi_season_summary(field_days_product(spark, root, start, end))
+
+
+def rejected_field_days(spark, root, start=SEASON_START, end=SEASON_END):
+    """Field-days a backfill leaves out because their AOI was rejected, with
+    the reasons, to audit what a run did not build."""
+    return plan(spark, root, start, end).rejected_field_days
+
+
 def observation_gaps(spark, root, start=SEASON_START, end=SEASON_END):
     return timeline.observation_gaps(field_days_product(spark, root, start, end))
 

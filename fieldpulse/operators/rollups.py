@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fieldpulse.schemas import OBSERVED
+from fieldpulse.schemas import INELIGIBLE, OBSERVED
 
 
 def round_half_away(x: Column, places: int = 4) -> Column:
@@ -86,6 +86,30 @@ def weekly_field_ndvi(product: DataFrame) -> DataFrame:
         F.min("ndvi").alias("min_ndvi"), F.max("ndvi").alias("max_ndvi"))
 
 
+def field_ndvi_season_summary(product: DataFrame) -> DataFrame:
+    """One row per field of the product: eligible and observed days, the
+    observed share of eligible days, the first and last observed date and
+    the range and mean of the observed NDVI (NULL when never observed).
+
+    Only algebraic aggregates, so each task combines its rows before the
+    shuffle and one field with many rows costs no more than others.
+    """
+    obs = F.col("status") == OBSERVED
+    eligible = F.col("status") != INELIGIBLE
+    out = product.groupBy("field_id", "crop_type").agg(
+        F.count_if(eligible).alias("eligible_days"),
+        F.count_if(obs).alias("observed_days"),
+        F.min(F.when(obs, F.col("date"))).alias("first_observed"),
+        F.max(F.when(obs, F.col("date"))).alias("last_observed"),
+        F.min(F.when(obs, F.col("ndvi"))).alias("min_ndvi"),
+        F.max(F.when(obs, F.col("ndvi"))).alias("max_ndvi"),
+        F.avg(F.when(obs, F.col("ndvi"))).alias("mean_ndvi"))
+    share = F.when(F.col("eligible_days") > 0, F.col("observed_days") / F.col("eligible_days"))
+    return out.select("field_id", "crop_type", "eligible_days", "observed_days",
+                      share.alias("observed_share"), "first_observed", "last_observed",
+                      "min_ndvi", "max_ndvi", "mean_ndvi")
+
+
 # Reference SQL (DuckDB) over the ``product`` CTE of a build.
 DAILY_STATUS_ROLLUP_SQL = """
 SELECT date, status, count(*) AS field_days, round(avg(ndvi) * 10000) / 10000 AS mean_ndvi
@@ -141,3 +165,16 @@ SELECT t.field_id, t.eligible_days, t.observed_days, CAST(coalesce(b.len, 0) AS
 FROM (SELECT field_id, count(*) AS eligible_days, count(*) FILTER (WHERE status = 'observed') AS observed_days
       FROM e GROUP BY field_id) t
 LEFT JOIN best b ON b.field_id = t.field_id"""
+FIELD_NDVI_SEASON_SUMMARY_SQL = """
+SELECT field_id, crop_type,
+       count(*) FILTER (WHERE status <> 'ineligible') AS eligible_days,
+       count(*) FILTER (WHERE status = 'observed') AS observed_days,
+       CASE WHEN count(*) FILTER (WHERE status <> 'ineligible') > 0
+            THEN (count(*) FILTER (WHERE status = 'observed'))::DOUBLE
+                 / count(*) FILTER (WHERE status <> 'ineligible') END AS observed_share,
+       min(date) FILTER (WHERE status = 'observed') AS first_observed,
+       max(date) FILTER (WHERE status = 'observed') AS last_observed,
+       min(ndvi) FILTER (WHERE status = 'observed') AS min_ndvi,
+       max(ndvi) FILTER (WHERE status = 'observed') AS max_ndvi,
+       avg(ndvi) FILTER (WHERE status = 'observed') AS mean_ndvi
+FROM product GROUP BY field_id, crop_type"""

@@ -19,7 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, functions as F
 
-from fieldpulse.functions.dates import check_range
+from fieldpulse.functions.dates import check_range, date_sequence
 from fieldpulse.operators.field_days import field_day_candidates
 from fieldpulse.operators.mask import polygon_mask_of
 from fieldpulse.operators.scenes import known_status, scene_band_defaults, scene_lookup
@@ -119,6 +119,22 @@ class FieldDayPlan:
                 .unionByName(self.uncovered_rejections)
                 .select(*REJECTION_COLUMNS))
 
+    @cached_property
+    def rejected_field_days(self) -> DataFrame:
+        """Field-days the build leaves out because their AOI was rejected:
+        ``(aoi_id, field_id, date, reasons)``, one row per distinct field id
+        of a rejected AOI's master and date of the range, with the AOI's
+        sorted reasons.  The rows are generated per field, after the small
+        per-AOI reason lists are joined at field grain."""
+        reasons = self.rejections.groupBy("aoi_id").agg(
+            F.array_sort(F.collect_set("reason")).alias("reasons"))
+        fields = (self.inputs.field_features.select("aoi_id", "field_id").distinct()
+                  .join(self.inputs.aois.select("aoi_id"), "aoi_id", "left_semi")
+                  .join(reasons, "aoi_id"))
+        days = fields.select("aoi_id", "field_id", "reasons",
+                             F.explode(date_sequence(self.start, self.end)).alias("date"))
+        return days.select("aoi_id", "field_id", "date", "reasons")
+
     def product_of(self, candidates: DataFrame) -> DataFrame:
         """The product rows of candidates whose AOI has no uncovered field-day."""
         bad = (candidates.where((F.col("status") == OBSERVED) & ~F.col("covered"))
@@ -232,3 +248,10 @@ SELECT a.aoi_id,
   (SELECT count(*) FROM product p WHERE p.aoi_id = a.aoi_id) AS n_rows,
   (SELECT count(*) FROM product p WHERE p.aoi_id = a.aoi_id AND p.status = 'observed') AS n_observed
 FROM aois a"""
+REJECTED_FIELD_DAYS_SQL = """
+SELECT f.aoi_id, f.field_id, d.date, r.reasons
+FROM (SELECT DISTINCT aoi_id, field_id FROM field_features
+      WHERE aoi_id IN (SELECT aoi_id FROM aois)) f
+JOIN (SELECT aoi_id, list_sort(list(DISTINCT reason)) AS reasons FROM rejections GROUP BY aoi_id) r
+  ON r.aoi_id = f.aoi_id
+CROSS JOIN days d"""

@@ -63,6 +63,7 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "eligible_fields": _with(scene + field, fdp.ELIGIBLE_FIELDS_SQL),
         "days_since_planting": _with(scene + field, fdp.DAYS_SINCE_PLANTING_SQL),
         "multi_aoi_backfill_summary": _with(build, fdp.MULTI_AOI_BACKFILL_SUMMARY_SQL),
+        "rejected_field_days": _with(build, fdp.REJECTED_FIELD_DAYS_SQL),
         "latest_task_results": _with([tasks.LATEST_TASKS_CTE], tasks.LATEST_TASK_RESULTS_SQL),
         "daily_report": _with([tasks.LATEST_TASKS_CTE], tasks.DAILY_REPORT_SQL),
         "fields_by_crop": _with([tasks.LATEST_TASKS_CTE], tasks.FIELDS_BY_CROP_SQL),
@@ -82,6 +83,7 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "peak_ndvi_date": rollups.PEAK_NDVI_DATE_SQL,
         "latest_observation": rollups.LATEST_OBSERVATION_SQL,
         "observation_gaps": rollups.OBSERVATION_GAPS_SQL,
+        "field_ndvi_season_summary": rollups.FIELD_NDVI_SEASON_SUMMARY_SQL,
     }.items():
         out[name] = _with(build, sql)
     return out

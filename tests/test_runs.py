@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from fieldpulse import jobs
 from fieldpulse.plans.backfill import run_backfill, run_late_scene_rerun, run_single_date
 from fieldpulse.plans.sql import query_product
 from fieldpulse.sinks import writers
@@ -107,3 +108,23 @@ def test_late_scene_rerun_equals_its_definition(spark, data_dir, out_dir):
                 .select(*FIELD_DAYS_COLUMNS))
     assert dates.count() > 0
     assert diff_rows(got.collect(), expected.collect()) == []
+
+
+def test_rejected_field_days_complement_the_product(spark, data_dir):
+    """Every field-day of an AOI in the tables is either built or listed as
+    rejected, never both."""
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, "odd")
+    p = jobs.plan(spark, root)
+    built = p.product_with_aoi.select("aoi_id", "field_id", "date")
+    rejected = p.rejected_field_days
+    assert rejected.count() > 0
+    assert built.join(rejected, ["aoi_id", "field_id"], "left_semi").count() == 0
+    known = (p.inputs.field_features.select("aoi_id", "field_id").distinct()
+             .join(p.inputs.aois.select("aoi_id"), "aoi_id", "left_semi"))
+    n_days = (jobs.SEASON_END - jobs.SEASON_START).days + 1
+    covered = built.unionByName(rejected.select("aoi_id", "field_id", "date"))
+    no_fields = rejected.where(F.size("reasons") == 0).count()
+    assert no_fields == 0
+    assert covered.count() == known.count() * n_days
