@@ -53,3 +53,14 @@ def overlap_groups(pairs: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("field_id"), F.col("label").alias("group_id"), "group_size"))
+
+
+# Reference SQL (DuckDB): components as the transitive closure of the links
+# (needs the overlap pairs as ``pairs(field_a, field_b)``).
+OVERLAP_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT field_a AS a, field_b AS b FROM pairs UNION SELECT field_b, field_a FROM pairs
+), reach(a, b) AS (
+  SELECT a, a FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b
+), groups AS (SELECT a AS field_id, min(b) AS group_id FROM reach GROUP BY a)
+SELECT field_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

@@ -78,3 +78,13 @@ zonal AS (
 )"""
 
 ZONAL_NDVI_SQL = "SELECT field_id, date, mean_ndvi, n_pixels, n_valid FROM zonal"
+ZONAL_BAND_STATS_SQL = """
+SELECT m.field_id, u.scene_date AS date, count(*) AS n_pixels,
+       min(u.b04) AS red_min, max(u.b04) AS red_max, avg(u.b04) AS red_mean, stddev_pop(u.b04) AS red_std,
+       min(u.b08) AS nir_min, max(u.b08) AS nir_max, avg(u.b08) AS nir_mean, stddev_pop(u.b08) AS nir_std,
+       min(n.ndvi) AS ndvi_min, max(n.ndvi) AS ndvi_max, coalesce(avg(n.ndvi), 0.0) AS ndvi_mean,
+       stddev_pop(n.ndvi) AS ndvi_std
+FROM mask m JOIN upix u ON u.aoi_id = m.aoi_id AND u.px_row = m.px_row AND u.px_col = m.px_col,
+     LATERAL (SELECT CASE WHEN u.b04 + u.b08 <> 0
+                          THEN (u.b08 - u.b04)::DOUBLE / (u.b08 + u.b04) END AS ndvi) n
+GROUP BY m.field_id, u.scene_date"""

@@ -9,10 +9,10 @@ the same result as the query of the same name.  Tests compare the two.
 
 from __future__ import annotations
 
-from fieldpulse.jobs import DEFAULT_BUILT_AT, SEASON_END, SEASON_START
-from fieldpulse.operators import mask, rollups, scenes, tasks, zonal
+from fieldpulse.jobs import DEFAULT_BUILT_AT, DEFAULT_DAY, SEASON_END, SEASON_START
+from fieldpulse.operators import components, mask, rollups, scenes, tasks, zonal
 from fieldpulse.plans import field_day_plan as fdp
-from fieldpulse.sources import aois, catalog, fields
+from fieldpulse.sources import aois, catalog, fields, pixels
 
 
 def _params(start, end) -> str:
@@ -71,8 +71,20 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "task_error_summary": _with([tasks.LATEST_TASKS_CTE], tasks.TASK_ERROR_SUMMARY_SQL),
         "retried_tasks": _with([], tasks.RETRIED_TASKS_SQL),
     }
+    out["pixel_ndvi"] = _with([], pixels.PIXEL_NDVI_SQL)
+    out["raster_scan"] = _with([], pixels.RASTER_SCAN_SQL)
+    out["zonal_band_stats"] = _with(masked + [zonal.ZONAL_CTE], zonal.ZONAL_BAND_STATS_SQL)
+    pairs = "pairs AS (SELECT field_a, field_b FROM (" + mask.OVERLAPPING_FIELDS_SQL.strip() + "))"
+    out["overlap_groups"] = _with(masked + [pairs], components.OVERLAP_GROUPS_SQL)
+    # The stored product read back equals the product of the build.
+    out["product_scan"] = out["field_days_backfill"]
+    out["product_sink"] = out["field_days_backfill"]
+    # A daily run is a build of its one date, validated on that date alone.
+    day = [_params(DEFAULT_DAY, DEFAULT_DAY)] + build[1:]
+    out["field_days_single_date"] = _with(day, fdp.FIELD_DAYS_BACKFILL_SQL)
     for name, sql in {
         "daily_status_rollup": rollups.DAILY_STATUS_ROLLUP_SQL,
+        "adhoc_sql": rollups.DAILY_STATUS_ROLLUP_SQL,
         "field_ndvi_ranking": rollups.FIELD_NDVI_RANKING_SQL,
         "status_counts": rollups.STATUS_COUNTS_SQL,
         "crop_status_rollup": rollups.CROP_STATUS_ROLLUP_SQL,

@@ -54,3 +54,14 @@ def pixel_ndvi_table(pixels: DataFrame) -> DataFrame:
     uniq = distinct_pixels(pixels)
     return uniq.select("aoi_id", "scene_date", "px_row", "px_col",
                        pixel_ndvi(F.col("b08"), F.col("b04")).alias("ndvi"))
+
+
+# Reference SQL (DuckDB) of the pixel scans: copies count once.
+PIXEL_NDVI_SQL = """
+SELECT DISTINCT aoi_id, scene_date, px_row, px_col,
+       CASE WHEN b04 + b08 <> 0 THEN (b08 - b04)::DOUBLE / (b08 + b04) END AS ndvi
+FROM scene_pixels"""
+RASTER_SCAN_SQL = """
+SELECT DISTINCT aoi_id, scene_date AS date, px_row, px_col, b02 AS blue, b03 AS green,
+       b04 AS red, b08 AS nir
+FROM scene_pixels"""
