@@ -60,3 +60,15 @@ def date_sequence(start, end) -> Column:
 def range_days(start, end) -> int:
     s, e = check_range(start, end)
     return (e - s).days + 1
+
+
+# Reference SQL (DuckDB) of the strict date parsing over every date text.
+ISO_DATES_SQL = """
+SELECT text, parsed, strftime(parsed, '%Y-%m-%d') AS canonical,
+       'date=' || strftime(parsed, '%Y-%m-%d') AS partition
+FROM (
+  SELECT text, CASE WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN CAST(try_strptime(text, '%Y-%m-%d') AS DATE) END AS parsed
+  FROM (SELECT date_key AS text FROM scene_catalog UNION SELECT planting_date FROM field_features)
+  WHERE text IS NOT NULL
+)"""

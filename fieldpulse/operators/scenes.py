@@ -337,3 +337,19 @@ SELECT aoi_id, count(*) AS n_entries, avg(h) AS mean_latency_hours, max(h) AS ma
 FROM (SELECT aoi_id, (epoch_us(received_at) - epoch_us(CAST(date AS TIMESTAMP))) / 3.6e9 AS h
       FROM (SELECT DISTINCT aoi_id, entry_seq, received_at, date FROM entries))
 GROUP BY aoi_id"""
+
+# Reference SQL (DuckDB) of the late-delivery queries (needs entries,
+# winners, params and ``built(built_at)``).
+CATALOG_REDELIVERIES_SQL = """
+SELECT aoi_id, date, first(status ORDER BY entry_seq) AS first_status,
+       last(status ORDER BY entry_seq) AS final_status, count(*) AS n_entries,
+       last(received_at ORDER BY entry_seq) AS last_received
+FROM entries GROUP BY aoi_id, date
+HAVING count(DISTINCT row(status, red, nir, cloud_cover)) > 1"""
+DATES_TO_RERUN_SQL = """
+SELECT e.aoi_id, e.date, count(*) AS n_new, any_value(w.status) AS new_status
+FROM entries e JOIN winners w ON w.aoi_id = e.aoi_id AND w.date = e.date
+WHERE e.received_at > (SELECT built_at FROM built)
+  AND e.date BETWEEN (SELECT start_d FROM params) AND (SELECT end_d FROM params)
+  AND e.aoi_id IN (SELECT aoi_id FROM aois)
+GROUP BY e.aoi_id, e.date"""

@@ -255,3 +255,19 @@ FROM (SELECT DISTINCT aoi_id, field_id FROM field_features
 JOIN (SELECT aoi_id, list_sort(list(DISTINCT reason)) AS reasons FROM rejections GROUP BY aoi_id) r
   ON r.aoi_id = f.aoi_id
 CROSS JOIN days d"""
+FIELD_RESULTS_SQL = """
+SELECT c.field_id, c.date, c.crop_type, CAST(c.date - c.planting_date AS INTEGER) AS days_since_planting,
+       CASE WHEN c.status = 'observed' AND c.covered THEN 'processed' ELSE 'failed' END AS status,
+       CASE WHEN c.status = 'observed' AND c.covered THEN NULL
+            WHEN c.status = 'observed' THEN 'no pixels' ELSE c.status END AS error,
+       CASE WHEN c.status = 'observed' AND c.covered THEN c.mean_ndvi END AS ndvi_mean,
+       CASE WHEN c.status = 'observed' AND c.covered THEN s.lo END AS ndvi_min,
+       CASE WHEN c.status = 'observed' AND c.covered THEN s.hi END AS ndvi_max
+FROM cand_z c LEFT JOIN (
+  SELECT m.field_id, u.scene_date AS date,
+         min(CASE WHEN u.b04 + u.b08 <> 0 THEN (u.b08 - u.b04)::DOUBLE / (u.b08 + u.b04) END) AS lo,
+         max(CASE WHEN u.b04 + u.b08 <> 0 THEN (u.b08 - u.b04)::DOUBLE / (u.b08 + u.b04) END) AS hi
+  FROM mask m JOIN upix u ON u.aoi_id = m.aoi_id AND u.px_row = m.px_row AND u.px_col = m.px_col
+  GROUP BY ALL
+) s ON s.field_id = c.field_id AND s.date = c.date
+WHERE c.date >= c.planting_date"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from fieldpulse.jobs import DEFAULT_BUILT_AT, DEFAULT_DAY, SEASON_END, SEASON_START
 from fieldpulse.operators import components, mask, rollups, scenes, tasks, zonal
 from fieldpulse.plans import field_day_plan as fdp
+from fieldpulse.functions.dates import ISO_DATES_SQL
 from fieldpulse.sources import aois, catalog, fields, pixels
 
 
@@ -72,6 +73,11 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "retried_tasks": _with([], tasks.RETRIED_TASKS_SQL),
     }
     out["pixel_ndvi"] = _with([], pixels.PIXEL_NDVI_SQL)
+    out["iso_dates"] = _with([], ISO_DATES_SQL)
+    out["catalog_redeliveries"] = _with([catalog.CATALOG_CTE], scenes.CATALOG_REDELIVERIES_SQL)
+    built = f"built AS (SELECT TIMESTAMP '{DEFAULT_BUILT_AT}' AS built_at)"
+    out["dates_to_rerun"] = _with([p, catalog.CATALOG_CTE, built], scenes.DATES_TO_RERUN_SQL)
+    out["field_results"] = _with(build, fdp.FIELD_RESULTS_SQL)
     out["raster_scan"] = _with([], pixels.RASTER_SCAN_SQL)
     out["zonal_band_stats"] = _with(masked + [zonal.ZONAL_CTE], zonal.ZONAL_BAND_STATS_SQL)
     pairs = "pairs AS (SELECT field_a, field_b FROM (" + mask.OVERLAPPING_FIELDS_SQL.strip() + "))"
