@@ -353,3 +353,34 @@ WHERE e.received_at > (SELECT built_at FROM built)
   AND e.date BETWEEN (SELECT start_d FROM params) AND (SELECT end_d FROM params)
   AND e.aoi_id IN (SELECT aoi_id FROM aois)
 GROUP BY e.aoi_id, e.date"""
+
+# Reference SQL (DuckDB) of the scene listings (needs lookup and winners;
+# aoi_tiles also ``tiling(size)``).
+SCENE_PIXELS_SQL = """
+SELECT l.aoi_id, l.date, CAST(r.px_row AS INTEGER) AS px_row, CAST(c.px_col AS INTEGER) AS px_col,
+       1200 AS blue, 1400 AS green, l.red, l.nir
+FROM lookup l JOIN aois a ON a.aoi_id = l.aoi_id,
+     LATERAL (SELECT unnest(range(a.height)) AS px_row) r,
+     LATERAL (SELECT unnest(range(a.width)) AS px_col) c
+WHERE l.scene_status IN ('present', 'cloudy')
+  AND l.red BETWEEN 0 AND 65535 AND l.nir BETWEEN 0 AND 65535"""
+INGESTION_MANIFEST_SQL = """
+SELECT p.aoi_id, p.date, 'AOI_' || coalesce(a.aoi_name, 'aoi') AS tile_id, a.bbox,
+       ['B02', 'B03', 'B04', 'B08'] AS bands, 'EPSG:4326' AS crs,
+       coalesce(w.cloud_cover, 0.0) AS cloud_cover, p.n_pixels, 'ingested' AS status
+FROM (SELECT aoi_id, scene_date AS date, count(*) AS n_pixels
+      FROM (SELECT DISTINCT aoi_id, scene_date, px_row, px_col FROM scene_pixels) GROUP BY ALL) p
+JOIN aois a ON a.aoi_id = p.aoi_id
+LEFT JOIN winners w ON w.aoi_id = p.aoi_id AND w.date = p.date"""
+AOI_TILES_SQL = """
+SELECT l.aoi_id, l.date, l.aoi_id || '_' || i.i || '_' || j.j AS tile_id,
+       b.w + i.i * t.size AS west, b.n - least(b.n - b.s, (j.j + 1) * t.size) AS south,
+       least(b.e, b.w + (i.i + 1) * t.size) AS east, b.n - j.j * t.size AS north,
+       coalesce(l.cloud_cover, 0.0) AS cloud_cover
+FROM lookup l
+JOIN (SELECT aoi_id, bbox[1] AS w, bbox[2] AS s, bbox[3] AS e, bbox[4] AS n FROM aois) b
+  ON b.aoi_id = l.aoi_id
+CROSS JOIN tiling t,
+LATERAL (SELECT unnest(range(CAST(ceil((b.e - b.w) / t.size) AS BIGINT))) AS i) i,
+LATERAL (SELECT unnest(range(CAST(ceil((b.n - b.s) / t.size) AS BIGINT))) AS j) j
+WHERE l.scene_status IS DISTINCT FROM 'missing'"""

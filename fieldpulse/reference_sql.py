@@ -9,7 +9,8 @@ the same result as the query of the same name.  Tests compare the two.
 
 from __future__ import annotations
 
-from fieldpulse.jobs import DEFAULT_BUILT_AT, DEFAULT_DAY, SEASON_END, SEASON_START
+from fieldpulse.jobs import (DEFAULT_BUILT_AT, DEFAULT_DAY, DEFAULT_TILE_SIZE, SEASON_END,
+                             SEASON_START)
 from fieldpulse.operators import components, mask, rollups, scenes, tasks, zonal
 from fieldpulse.plans import field_day_plan as fdp
 from fieldpulse.functions.dates import ISO_DATES_SQL
@@ -74,6 +75,10 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
     }
     out["pixel_ndvi"] = _with([], pixels.PIXEL_NDVI_SQL)
     out["iso_dates"] = _with([], ISO_DATES_SQL)
+    out["scene_pixels"] = _with(scene, scenes.SCENE_PIXELS_SQL)
+    out["ingestion_manifest"] = _with(scene, scenes.INGESTION_MANIFEST_SQL)
+    tiling = f"tiling AS (SELECT CAST({DEFAULT_TILE_SIZE!r} AS DOUBLE) AS size)"
+    out["aoi_tiles"] = _with(scene + [tiling], scenes.AOI_TILES_SQL)
     out["catalog_redeliveries"] = _with([catalog.CATALOG_CTE], scenes.CATALOG_REDELIVERIES_SQL)
     built = f"built AS (SELECT TIMESTAMP '{DEFAULT_BUILT_AT}' AS built_at)"
     out["dates_to_rerun"] = _with([p, catalog.CATALOG_CTE, built], scenes.DATES_TO_RERUN_SQL)
