@@ -4,27 +4,26 @@ Labels start as the field's own id; each round every field takes the
 smallest label among itself and its neighbours, then jumps to the label of
 its label (pointer jumping), which halves long chains every round.  Rounds
 repeat until no label changes, however long the chains are.  Each round's
-labels are checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor only recomputes one round.
+labels are written as a table in the shared checkpoint folder and read
+back, so every round is computed once, lineage stays short and a lost
+executor only recomputes one round.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from fieldpulse.session import checkpoint_dir
+from fieldpulse.session import checkpointed
 
 
 def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, label)`` for every node of ``links(a, b)``; the label is the
     smallest node id of its component (binary string order)."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    edges = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    edges = checkpointed(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
              .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-             .distinct()).checkpoint()
-    labels = (edges.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))).checkpoint()
+             .distinct())
+    labels = checkpointed(edges.groupBy("src").agg(F.min("dst").alias("m"))
+                          .select(F.col("src").alias("node"), F.least("src", "m").alias("label")))
     for _ in range(max_rounds):
         # Smallest label among the node and its neighbours.
         neighbour = (edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
@@ -33,8 +32,8 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
         # Pointer jumping: take the label of the current label.
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
+        jumped = checkpointed(hooked.join(parent, "label", "left")
+                              .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
