@@ -38,6 +38,7 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "aoi_scan": _with([], aois.AOI_SCAN_SQL),
         "pixel_grid": _with([], aois.PIXEL_GRID_SQL),
         "field_master_scan": _with(field, fields.FIELD_MASTER_SCAN_SQL),
+        "field_master_validation": _with(field, fields.FIELD_MASTER_VALIDATION_SQL),
         "scene_catalog_scan": _with([catalog.CATALOG_CTE], catalog.SCENE_CATALOG_SCAN_SQL),
         "scene_lookup": _with(scene, scenes.SCENE_LOOKUP_SQL),
         "invalid_scenes": _with(scene, scenes.INVALID_SCENES_SQL),

@@ -187,3 +187,16 @@ SELECT field_id, aoi_id, crop_type, planting_date, gtype AS geom_type,
        CAST(list_sum(list_transform(parts, lambda p: len(p))) AS INTEGER) AS n_rings,
        CAST(list_sum(list_transform(parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS INTEGER) AS n_vertices
 FROM vfields"""
+FIELD_MASTER_VALIDATION_SQL = """
+SELECT field_id, aoi_id, reason,
+       count(*) OVER (PARTITION BY field_id, aoi_id, crop_type, planting_date, field_name, geometry) AS row_count
+FROM (
+  SELECT *,
+    CASE WHEN aoi_id NOT IN (SELECT aoi_id FROM aois) THEN 'missing_aoi'
+         WHEN field_id IS NULL THEN 'null_field_id'
+         WHEN crop_type IS NULL THEN 'null_crop_type'
+         WHEN planting IS NULL THEN 'bad_planting_date'
+         WHEN NOT geom_ok THEN 'bad_geometry'
+         WHEN dup THEN 'duplicate_field_id' END AS reason
+  FROM fchk
+) WHERE reason IS NOT NULL"""
