@@ -42,6 +42,10 @@ def build_session(master: str = "local[*]", app_name: str = "fieldpulse",
     return spark
 
 
+# Scratch folders made by this process and not yet deleted.
+_SCRATCH: set[str] = set()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -68,12 +72,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/fieldpulse-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/fieldpulse-{purpose}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made (see :func:`scratch_folder`)."""
+    if path not in _SCRATCH:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _SCRATCH.discard(path)
+
+
+def drop_all_scratch(spark: SparkSession) -> None:
+    """Delete every scratch folder this run made.  Call it when the results
+    have been written: DataFrames that read intermediate tables end with it."""
+    for path in sorted(_SCRATCH):
+        drop_scratch(spark, path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:
     """``df`` computed once and written as a Parquet table in the shared
-    checkpoint folder; returns the table read back.
+    checkpoint folder (``path``, a scratch folder, if given); returns the
+    table read back.
 
     Later plans read the written copy, so a reused intermediate result is
     not recomputed by every branch, lineage stays short, and a lost
@@ -82,7 +105,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     planner sees the real file sizes of the result.
     """
     spark = df.sparkSession
-    path = scratch_folder(spark, "table")
+    path = path or scratch_folder(spark, "table")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
