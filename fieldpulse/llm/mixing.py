@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from fieldpulse.llm.words import n_words
+from fieldpulse.llm.words import n_words, restored, set_aside
 from fieldpulse.session import checkpointed
 
 WEIGHTS = (5, 2, 1)
@@ -144,5 +144,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     often as it is taken.  No text is shuffled: a document needs only its
     source's row of the plan."""
     copies = n_copies(F.col("doc_id"), n_words(F.col("text")), F.col("_plan"))
-    repeated = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-    return with_plan(docs, checkpointed(mixing_plan(docs))).select(*docs.columns, repeated.alias("_copy")).drop("_copy")
+    rows = with_plan(set_aside(docs, "doc_id", "text", "source"), checkpointed(mixing_plan(docs)))
+    return restored(rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))), docs)

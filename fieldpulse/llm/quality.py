@@ -18,7 +18,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from fieldpulse.llm.words import WORD
+from fieldpulse.llm.words import WORD, restored, set_aside
 from fieldpulse.session import checkpointed
 
 SYMBOLS = "#*$%&|<>"
@@ -188,4 +188,5 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.  Texts are
     described a second time rather than shuffled to meet their verdicts."""
     described = checkpointed(_with_statistics(docs.select("lang", "source", "text")).select("lang", "source", "_x"))
-    return _of_group(_with_statistics(docs), robust_limits(described)).where(_kept()).select(*docs.columns)
+    rows = _with_statistics(set_aside(docs, "text", "lang", "source"))
+    return restored(_of_group(rows, robust_limits(described)).where(_kept()), docs)
