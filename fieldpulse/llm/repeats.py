@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,11 @@ class Passages:
     def __init__(self, documents: list[list[bytes]]):
         from xxhash import xxh64_intdigest
 
-        known: dict[bytes, int] = {}
         counts = np.fromiter(map(len, documents), np.int64, len(documents))
         self.starts = offsets_of(counts)
-        self.codes = np.fromiter((known.setdefault(w, len(known)) for words in documents for w in words), np.int64, self.starts[-1])
-        words = np.fromiter(map(xxh64_intdigest, known), np.uint64, len(known))[self.codes]
+        coded = pa.array(list(chain.from_iterable(documents)), pa.binary()).dictionary_encode()
+        self.codes = coded.indices.to_numpy()
+        words = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))[self.codes]
         self.phrases, self.windows = _run_hashes(words, PHRASE), _run_hashes(words, WINDOW)
         self.whole = np.arange(len(words)) + WINDOW <= np.repeat(self.starts[1:], counts)
         self.standing = _least(self.phrases, WINDOW - PHRASE + 1)
@@ -95,18 +96,28 @@ class Passages:
         return largest == self.phrases
 
     def located(self, confirmed: np.ndarray) -> np.ndarray:
-        """Where the phrases with these hashes occur, by an automaton of them."""
+        """Where the phrases with these hashes occur, by an automaton of them.
+
+        A word is spelled with a few letters of a small alphabet: the automaton
+        looks through a state's successors one by one.
+        """
         import ahocorasick
 
-        _, first = np.unique(np.where(np.isin(self.phrases, confirmed), self.phrases, _LAST), return_index=True)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        places = np.flatnonzero(np.isin(self.phrases, confirmed))
+        first = places[np.unique(self.phrases[places], return_index=True)[1]]
+        letters = 1
+        while self.codes.max(initial=0) >= 1 << 7 * letters:
+            letters += 1
+        digits = self.codes[:, None] >> np.arange(0, 7 * letters, 7) & 127
+        spelled = digits.astype(np.uint8).tobytes().decode("ascii")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for at in first.tolist():
-            automaton.add_word(tuple(self.codes[at:at + PHRASE].tolist()), 1)
+            automaton.add_word(spelled[letters * at:letters * (at + PHRASE)])
         found = np.zeros(len(self.codes), bool)
         if len(automaton):
             automaton.make_automaton()
-            ends = np.fromiter((end for end, _ in automaton.iter(tuple(self.codes.tolist()))), np.int64)
-            found[ends - PHRASE + 1] = True
+            starts = np.fromiter((end + 1 - length for end, length in automaton.iter(spelled)), np.int64)
+            found[starts[starts % letters == 0] // letters] = True
         return found
 
 
