@@ -143,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ship_library(spark)
     fs, root = _filesystem(folder)
     fs.create_dir(root, recursive=True)
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     written = ordered.mapInArrow(_write_shards(folder, tokenizer, end_id), MANIFEST).collect()  # a row per file
     return spark.createDataFrame(sorted(written), MANIFEST)
 
