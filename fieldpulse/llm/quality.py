@@ -156,7 +156,7 @@ def robust_limits(described: DataFrame) -> DataFrame:
     near_mean = vectors.join(_estimate(vectors, ["group"]), "group").select("group", "_x", F.lit(1).alias("start"), _distance().alias("d"))
     measured, by = near_median.unionByName(near_mean), ["group", "start"]
     for _ in range(STEPS):
-        nearest = measured.groupBy(*by).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("most"))
+        nearest = checkpointed(measured.groupBy(*by).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("most")))
         estimates = checkpointed(_estimate(measured.join(nearest, by).where("d <= most"), by))
         measured = vectors.join(estimates, "group").withColumn("d", _distance())
     scales = measured.groupBy(*by).agg(F.greatest(F.lit(1.0), F.percentile_approx("d", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
