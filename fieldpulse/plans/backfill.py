@@ -10,6 +10,7 @@ with per-partition overwrite so only the dates built are replaced.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -41,21 +42,25 @@ def field_snapshot(inputs: Inputs, rejected: DataFrame) -> DataFrame:
             .join(inputs.aois.select("aoi_id"), "aoi_id", "left_semi"))
 
 
-def _write(plan: FieldDayPlan, data_root: str, dates: DataFrame | None = None) -> RunResult:
-    rejections = checkpointed(plan.rejections)
-    rejected = rejections.select("aoi_id").distinct()
-    product = plan.product_of(plan.candidates)
-    records = scene_records(plan.lookup).join(rejected, "aoi_id", "left_anti")
-    if dates is not None:
-        product = product.join(dates, "date", "left_semi")
-        records = records.join(dates, "date", "left_semi")
+def _write(inputs: Inputs, data_root: str, rejections: DataFrame, records: DataFrame, product: DataFrame,
+           dates: list[date]) -> RunResult:
+    rejections = checkpointed(rejections)
     writers.write_rejections(rejections, data_root)
-    writers.write_landing_fields(field_snapshot(plan.inputs, rejected), data_root)
+    writers.write_landing_fields(field_snapshot(inputs, rejections.select("aoi_id").distinct()), data_root)
     writers.write_scene_records(records, data_root)
-    path = writers.write_product(product, data_root)
+    path = writers.write_product(product, data_root, dates)
     return RunResult(data_root, path, rejections)
 
 
+def _records(plan: FieldDayPlan) -> DataFrame:
+    return scene_records(plan.lookup).join(plan.rejections.select("aoi_id").distinct(), "aoi_id", "left_anti")
+
+
+def _write_plan(plan: FieldDayPlan, data_root: str) -> RunResult:
+    days = [plan.start + timedelta(k) for k in range((plan.end - plan.start).days + 1)]
+    return _write(plan.inputs, data_root, plan.rejections, _records(plan), plan.product_with_aoi, days)
+
+
 def run_backfill(inputs: Inputs, data_root: str, start, end) -> RunResult:
     """Build and write the product for ``[start, end]`` (both included).
 
@@ -63,8 +68,7 @@ def run_backfill(inputs: Inputs, data_root: str, start, end) -> RunResult:
     field-days are checkpointed once; validation and all writes read them.
     """
     check_range(start, end)
-    plan = FieldDayPlan(inputs, start, end).materialize()
-    return _write(plan, data_root)
+    return _write_plan(FieldDayPlan(inputs, start, end).materialize(), data_root)
 
 
 def run_single_date(inputs: Inputs, data_root: str, day) -> RunResult:
@@ -75,19 +79,28 @@ def run_single_date(inputs: Inputs, data_root: str, day) -> RunResult:
 
 def run_late_scene_rerun(inputs: Inputs, data_root: str, start, end, cutoff) -> RunResult:
     """A first build from the entries received by ``cutoff``, then a rebuild
-    of exactly the dates that received entries after it.
+    of exactly the AOIs and dates that received entries after it.
 
-    The rebuilt dates' partitions are replaced with rows built from the
-    whole catalog; every other partition keeps the first build's files.
+    A date's partition holds all AOIs, so the first build's rows of its other
+    AOIs are written again with the rebuilt ones; the partitions of all other
+    dates keep the first build's files.  Fields, masks and zonal NDVI do not
+    depend on the catalog and are built once.
     """
     s, e = check_range(start, end)
     cutoff_ts = F.lit(cutoff).cast("timestamp")
     early = inputs.with_catalog(inputs.scene_catalog.where(F.col("received_at") <= cutoff_ts))
-    run_backfill(early, data_root, s, e)
-    late = dates_to_rerun(inputs.aois, inputs.scene_catalog, s, e, cutoff)
-    dates = checkpointed(late.select("date").distinct())
-    plan = FieldDayPlan(inputs, s, e).materialize()
-    return _write(plan, data_root, dates)
+    first = FieldDayPlan(early, s, e).materialize()
+    _write_plan(first, data_root)
+    full = FieldDayPlan(inputs, s, e, fields=first.fields, mask=first.mask, zonal=first.zonal).materialize()
+    pairs = checkpointed(dates_to_rerun(inputs.aois, inputs.scene_catalog, s, e, cutoff).select("aoi_id", "date"))
+    dates = pairs.select("date").distinct()
+
+    def rerun(old: DataFrame, new: DataFrame) -> DataFrame:
+        kept = old.join(dates, "date", "left_semi").join(pairs, ["aoi_id", "date"], "left_anti")
+        return kept.unionByName(new.join(pairs, ["aoi_id", "date"], "left_semi"))
+
+    return _write(inputs, data_root, full.rejections, rerun(_records(first), _records(full)),
+                  checkpointed(rerun(first.product_with_aoi, full.product_with_aoi)), [r.date for r in dates.collect()])
 
 
 def field_check_passing(plan: FieldDayPlan) -> DataFrame:

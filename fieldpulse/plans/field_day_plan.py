@@ -37,15 +37,17 @@ class FieldDayPlan:
     """Lazy DataFrames of one build over ``[start, end]``."""
 
     def __init__(self, inputs: Inputs, start, end, fields: DataFrame | None = None,
-                 mask: DataFrame | None = None):
-        """``fields`` and ``mask`` may be passed in when already built (they
-        depend only on the AOIs and the field master, not on the range)."""
+                 mask: DataFrame | None = None, zonal: DataFrame | None = None):
+        """``fields``, ``mask`` and ``zonal`` may be passed in when already
+        built: none depends on the catalog.  ``zonal`` must cover the range."""
         self.start, self.end = check_range(start, end)
         self.inputs = inputs
         if fields is not None:
             self.fields = fields
         if mask is not None:
             self.mask = mask
+        if zonal is not None:
+            self.zonal = zonal
 
     # --- scenes -----------------------------------------------------------
     @cached_property

@@ -7,12 +7,15 @@ Layout below a data root:
 * ``landing/scenes/``              four-band scene images (see ``rasters``)
 * ``product/field_days/date=D/``   the field-day product (Parquet)
 * ``reports/date=D/``              daily task reports (JSON)
-* ``reports/rejections/``          AOIs rejected by the last build
+* ``rejections/``                  AOIs rejected by the last build
 * ``quarantine/field_master/``      field master rows failing their checks
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, functions as F
 
 from fieldpulse.functions.dates import partition_key
@@ -36,7 +39,7 @@ def reports_path(root: str) -> str:
 
 
 def rejections_path(root: str) -> str:
-    return f"{root.rstrip('/')}/reports/rejections"
+    return f"{root.rstrip('/')}/rejections"
 
 
 def quarantine_path(root: str) -> str:
@@ -47,18 +50,30 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_product(product: DataFrame, root: str) -> str:
+def replace_without_rows(rows: DataFrame, path: str, dates: Iterable[date]) -> None:
+    """Replace the partitions of those ``dates`` that have no row in ``rows``
+    by empty ones: an overwrite alone leaves them as they were.  The list of
+    dates is one build's, at most one entry per day of its range."""
+    filled = {r["date"] for r in rows.select("date").distinct().collect()}
+    empty = rows.limit(0).drop("date")
+    for day in sorted(set(dates) - filled):
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
+def write_product(product: DataFrame, root: str, dates: Iterable[date] = ()) -> str:
     """Store field-days as typed Parquet partitioned by date.
 
     Rows are rebalanced on ``date`` first: adaptive execution sends each
     date to one task and splits a date larger than the advisory partition
     size over several, so a date becomes as many files as its size needs
     instead of every task writing a small file for every date.  Only the
-    dates present are replaced.
+    dates present and those in ``dates``, the dates that were built, are
+    replaced.
     """
     path = product_path(root)
     rows = product.select(*FIELD_DAYS_COLUMNS).hint("rebalance", "date")
     _dynamic(rows.write.partitionBy("date")).parquet(path)
+    replace_without_rows(product.select(*FIELD_DAYS_COLUMNS), path, dates)
     return path
 
 

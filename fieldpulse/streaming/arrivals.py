@@ -1,38 +1,42 @@
-"""Hourly catalog arrivals per AOI, as a windowed streaming aggregation.
-
-Entries are counted per AOI and one-hour window of ``received_at``.  A
-watermark on ``received_at`` bounds the state: replayed copies of an entry
-are dropped within the watermark, and windows still open accept entries
-that arrive out of order.  The stream runs in update mode; each batch's
-updated windows are written under ``batch_id=N``, and the current value of
-a window is the one from its latest batch.
+"""Hourly catalog arrivals per AOI, kept current by a stream.
+
+Every batch's entries are logged under its id, by day of arrival; then the
+days it touched are counted anew from the log.  So an entry counts however
+late it comes, and replayed files, restarts and repeated batches change
+nothing.  Hours and days are those of UTC.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldpulse.functions.dates import strict_date
 from fieldpulse.schemas import SCENE_CATALOG
 
-# Entries this late (in event time) behind the newest one may still arrive.
-DEFAULT_LATENESS = "2 days"
+SECONDS_PER_DAY = 86_400
+LOG_COLUMNS = "aoi_id long, date_key string, received_at timestamp, entry_seq long"
 
 
-def hourly_updates_path(data_root: str) -> str:
+def hourly_counts_path(data_root: str) -> str:
     return f"{data_root.rstrip('/')}/stream/arrivals_hourly"
 
 
-def arrivals_hourly(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The windowed aggregation over a (streaming or static) catalog feed."""
-    if feed.isStreaming:
-        entries = (feed.withWatermark("received_at", lateness)
-                   .dropDuplicatesWithinWatermark(["aoi_id", "entry_seq"]))
-    else:
-        entries = feed.dropDuplicates(["aoi_id", "entry_seq"])
-    key_date = strict_date(F.col("date_key"))
-    late = F.coalesce(F.datediff(F.to_date("received_at"), key_date) > 2, F.lit(False))
+def arrivals_log_path(data_root: str) -> str:
+    return f"{data_root.rstrip('/')}/stream/arrivals_log"
+
+
+def _utc_day(moment: Column) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY)
+
+
+def arrivals_hourly(entries: DataFrame) -> DataFrame:
+    """Entries per AOI and hour of arrival, copies counted once; ``n_late``
+    counts those whose date lies more than two days before they arrived."""
+    entries = entries.dropDuplicates(["aoi_id", "entry_seq"])
+    key_day = F.datediff(strict_date(F.col("date_key")), F.lit("1970-01-01").cast("date"))
+    late = F.coalesce(_utc_day(F.col("received_at")) - key_day > 2, F.lit(False))
     return (entries.groupBy("aoi_id", F.window("received_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_entries"), F.count_if(late).alias("n_late"))
             .select("aoi_id", F.col("w.start").alias("window_start"), "n_entries", "n_late"))
@@ -40,27 +44,27 @@ def arrivals_hourly(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
 
 def start_arrivals_hourly(spark: SparkSession, arrivals_path: str, data_root: str,
                           checkpoint_location: str, files_per_batch: int | None = None,
-                          available_now: bool = True,
-                          lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+                          available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(SCENE_CATALOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    counts = arrivals_hourly(reader.parquet(arrivals_path), lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{hourly_updates_path(data_root)}/batch_id={batch_id}"))
+        log = arrivals_log_path(data_root)
+        (batch.withColumn("day", _utc_day(F.col("received_at"))).write.mode("overwrite")
+         .partitionBy("day").parquet(f"{log}/batch_id={batch_id}"))
+        days = batch.select(_utc_day(F.col("received_at")).alias("day")).distinct()
+        logged = batch.sparkSession.read.schema(f"{LOG_COLUMNS}, batch_id long, day long").parquet(log)
+        counts = arrivals_hourly(logged.join(days, "day", "left_semi"))
+        (counts.withColumn("day", _utc_day(F.col("window_start"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_counts_path(data_root)))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
+    writer = (reader.parquet(arrivals_path).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_arrivals_hourly(spark: SparkSession, data_root: str) -> DataFrame:
-    """Current counts: the latest update of every (AOI, window)."""
-    updates = spark.read.parquet(hourly_updates_path(data_root))
-    latest = updates.groupBy("aoi_id", "window_start").agg(
-        F.max_by(F.struct("n_entries", "n_late"), "batch_id").alias("v"))
-    return latest.select("aoi_id", "window_start", F.col("v.n_entries").alias("n_entries"),
-                         F.col("v.n_late").alias("n_late"))
+    """Current counts of every AOI and hour with an entry."""
+    return spark.read.parquet(hourly_counts_path(data_root)).select("aoi_id", "window_start", "n_entries", "n_late")

@@ -31,27 +31,29 @@ def status_rollup_path(data_root: str) -> str:
     return f"{data_root.rstrip('/')}/stream/status_rollup"
 
 
-def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, touched: DataFrame, start, end,
-             fields: DataFrame, mask: DataFrame):
+def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, touched: DataFrame,
+             static: FieldDayPlan):
     """Rebuild the touched in-range dates from the whole arrival log.
 
-    ``fields`` and ``mask`` are built once when the stream starts; only the
-    touched dates' scenes and pixels are read per batch.
+    Fields, masks and zonal NDVI are built once when the stream starts, so a
+    batch reads scenes only.  A touched date that ends without rows replaces
+    its old partition too.
     """
-    bounds = touched.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    dates = sorted(r["date"] for r in touched.collect())  # at most one per day of the range
+    if not dates:
         return
     log = spark.read.schema(SCENE_CATALOG).parquet(catalog_log_path(data_root))
-    plan = FieldDayPlan(inputs.with_catalog(log), bounds["lo"], bounds["hi"],
-                        fields=fields, mask=mask)
+    plan = FieldDayPlan(inputs.with_catalog(log), dates[0], dates[-1],
+                        fields=static.fields, mask=static.mask, zonal=static.zonal)
     received = (canonical_entries(log).join(touched, "date", "left_semi")
                 .select("aoi_id", "date").distinct())
     rows = plan.daily_product_with_aoi.join(received, ["aoi_id", "date"], "left_semi")
     rows = checkpointed(rows.select(*FIELD_DAYS_COLUMNS))
-    writers.write_product(rows, data_root)
+    writers.write_product(rows, data_root, dates)
     rollup = daily_status_rollup(rows)
     (rollup.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(status_rollup_path(data_root)))
+    writers.replace_without_rows(rollup, status_rollup_path(data_root), dates)
 
 
 def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_path: str,
@@ -66,7 +68,7 @@ def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_p
     """
     s, e = check_range(start, end)
     static = FieldDayPlan(inputs, s, e)
-    fields, mask = static.fields, static.mask
+    static.zonal  # built here, not in the first batch
     reader = spark.readStream.schema(SCENE_CATALOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -78,7 +80,7 @@ def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_p
         touched = (canonical_entries(batch)
                    .where(F.col("date").between(F.lit(s), F.lit(e)))
                    .select("date").distinct())
-        _rebuild(batch.sparkSession, inputs, data_root, touched, s, e, fields, mask)
+        _rebuild(batch.sparkSession, inputs, data_root, touched, static)
 
     writer = (feed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location))

@@ -1,7 +1,7 @@
 """Small hand-built inputs for the tests.
 
-All AOIs, fields, catalog entries, pixels and task log lines here are made
-up for the tests.
+AOIs, fields, catalog entries, pixels and task log lines are made up for the
+tests; none describes a real place.
 """
 
 from __future__ import annotations
@@ -77,22 +77,25 @@ def inputs(spark, aois, features, catalog, pixels=None, tasks=None):
                   tasks if tasks is not None else empty(spark, TASK_RESULTS))
 
 
-# Two square fields on a 32 x 32 grid over [2.0, 48.0, 2.4, 48.4].
-TINY_AOI = (1, "tiny-aoi", [2.0, 48.0, 2.4, 48.4], 32, 32)
-TINY_FIELDS = [
-    ("F001", 1, "wheat", "2024-04-10", polygon(square(2.05, 48.05, 2.15, 48.15))),
-    ("F002", 1, "corn", "2024-03-01", polygon(square(2.25, 48.25, 2.35, 48.35))),
+# Three plots on a grid of 20 x 10 cells of a tenth of a degree: 32, 16 and 4
+# cells.  In the first six days of July two scenes are clear and two cloudy.
+PLOTS_AOI = (1, "delta plots", [12.0, 44.0, 14.0, 45.0], 20, 10)
+PLOTS = [
+    ("rice", 1, "rice", "2024-06-20", polygon(square(12.5, 44.2, 13.3, 44.6))),
+    ("vines", 1, "grape", "2023-11-05", polygon(square(13.5, 44.5, 13.9, 44.9))),
+    ("hay", 1, "clover", "2024-07-03", polygon(square(12.1, 44.7, 12.3, 44.9))),
 ]
-TINY_CATALOG = [
-    (1, "2024-04-05", "present", None, None),
-    (1, "2024-04-12", "missing", None, None),
-    (1, "2024-04-15", "cloudy", None, None),
-    (1, "2024-04-16", "present", None, None),
+PLOTS_CATALOG = [
+    (1, "2024-07-01", "cloudy", None, None),
+    (1, "2024-07-02", "present", None, None),
+    (1, "2024-07-04", "present", None, None),
+    (1, "2024-07-05", "cloudy", None, None),
+    (1, "2024-07-06", "missing", None, None),
 ]
 
 
-def tiny_inputs(spark, catalog_rows=TINY_CATALOG):
-    aois = aois_df(spark, [TINY_AOI])
+def plots_inputs(spark, catalog_rows=PLOTS_CATALOG):
+    aois = aois_df(spark, [PLOTS_AOI])
     catalog = catalog_df(spark, catalog_rows)
-    pixels = burnt_pixels(aois, catalog, "2024-04-01", "2024-04-30")
-    return inputs(spark, aois, features_df(spark, TINY_FIELDS), catalog, pixels)
+    pixels = burnt_pixels(aois, catalog, "2024-07-01", "2024-07-31")
+    return inputs(spark, aois, features_df(spark, PLOTS), catalog, pixels)

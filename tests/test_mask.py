@@ -96,28 +96,15 @@ def test_overlapping_fields_count_shared_pixels(spark):
     assert got == {("A", "B"): 4, ("A", "C"): 1, ("B", "C"): 4}
 
 
-def test_corner_square_ndvi(spark):
-    """A 10 x 10 raster over (0, 0, 10, 10): every sample is 1000 except NIR
-    3000 in rows 7 to 9, columns 0 to 2 (the south-west corner)."""
-    aois = h.aois_df(spark, [(9, "mask", [0.0, 0.0, 10.0, 10.0], 10, 10)])
-    rows = []
-    for r in range(10):
-        for c in range(10):
-            nir = 3000 if r >= 7 and c <= 2 else 1000
-            rows.append((9, dt.date(2024, 5, 1), r, c, 1000, 1000, 1000, nir))
-    px = h.pixels_df(spark, rows)
-    feats = h.features_df(spark, [
-        ("corner", 9, "corn", "2024-01-01", h.polygon(h.square(0, 0, 3, 3))),
-        ("background", 9, "corn", "2024-01-01", h.polygon(h.square(6, 6, 9, 9))),
-        ("whole", 9, "corn", "2024-01-01", h.polygon(h.square(0, 0, 10, 10))),
-    ])
-    got = {r.field_id: r for r in zonal_ndvi(polygon_mask(aois, feats), px).collect()}
-    assert got["corner"].mean_ndvi == pytest.approx(0.5)
-    assert got["corner"].n_pixels == 9
-    assert got["background"].mean_ndvi == pytest.approx(0.0)
-    assert got["whole"].mean_ndvi == pytest.approx(0.045)
-    # Mean of ratios, not the ratio of mean bands.
-    assert got["whole"].mean_ndvi != pytest.approx((1180 - 1000) / (1180 + 1000))
+def test_ndvi_is_the_mean_of_ratios(spark):
+    """On a raster of 6 x 4 cells NIR grows with the column c, so that the NDVI
+    of a cell is c / (c + 2)."""
+    aois = h.aois_df(spark, [(9, "slope", [0.0, 0.0, 6.0, 4.0], 6, 4)])
+    px = h.pixels_df(spark, [(9, dt.date(2024, 8, 9), r, c, 70, 80, 500, 500 * (c + 1)) for r in range(4) for c in range(6)])
+    fields = h.features_df(spark, [("west", 9, "rye", "2024-01-01", h.polygon(h.square(0, 0, 2, 4))),
+                                   ("north-east", 9, "rye", "2024-01-01", h.polygon(h.square(3, 2, 6, 4)))])
+    got = {r.field_id: (r.n_pixels, r.mean_ndvi) for r in zonal_ndvi(polygon_mask(aois, fields), px).collect()}
+    assert got == {"west": (8, pytest.approx(1 / 6)), "north-east": (6, pytest.approx((3 / 5 + 4 / 6 + 5 / 7) / 3))}
 
 
 def test_duplicate_pixel_rows_count_once(spark):

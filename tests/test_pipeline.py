@@ -15,110 +15,83 @@ def product_rows(plan):
     return {(r.field_id, r.date): r for r in plan.product.collect()}
 
 
-def test_status_grain_and_ndvi(spark):
-    plan = FieldDayPlan(h.tiny_inputs(spark), "2024-04-05", "2024-04-16")
-    rows = product_rows(plan)
-    assert len(rows) == 24
-    counts = {}
-    for r in rows.values():
-        counts[r.status] = counts.get(r.status, 0) + 1
-    assert counts == {"ineligible": 5, "missing-scene": 14, "cloudy": 2, "observed": 3}
-    assert rows[("F001", D(2024, 4, 5))].status == "ineligible"
-    assert rows[("F002", D(2024, 4, 5))].status == "observed"
-    assert rows[("F002", D(2024, 4, 6))].status == "missing-scene"
-    assert rows[("F001", D(2024, 4, 12))].status == "missing-scene"
-    assert rows[("F001", D(2024, 4, 15))].status == "cloudy"
-    assert rows[("F001", D(2024, 4, 16))].status == "observed"
-    for r in rows.values():
-        if r.status == "observed":
-            assert r.ndvi == pytest.approx(0.5)
-        else:
-            assert r.ndvi is None
-    assert rows[("F001", D(2024, 4, 16))].planting_date == D(2024, 4, 10)
+def test_statuses_and_ndvi(spark):
+    rows = product_rows(FieldDayPlan(h.plots_inputs(spark), "2024-07-01", "2024-07-06"))
+    grown = ["cloudy", "observed", "missing-scene", "observed", "cloudy", "missing-scene"]
+    for field, statuses in {"rice": grown, "vines": grown, "hay": ["ineligible"] * 2 + grown[2:]}.items():
+        assert [rows.pop((field, D(2024, 7, day + 1))).status for day in range(6)] == statuses
+    assert not rows
+
+
+def test_ndvi_only_where_observed(spark):
+    for r in FieldDayPlan(h.plots_inputs(spark), "2024-07-01", "2024-07-06").product.collect():
+        assert r.ndvi == (pytest.approx(0.5) if r.status == "observed" else None)
 
 
 def test_planting_day_is_eligible(spark):
-    cat = [(1, "2024-04-10", "present", None, None)]
-    plan = FieldDayPlan(h.tiny_inputs(spark, cat), "2024-04-10", "2024-04-10")
-    assert product_rows(plan)[("F001", D(2024, 4, 10))].status == "observed"
+    plan = FieldDayPlan(h.plots_inputs(spark, [(1, "2024-07-03", "present", None, None)]), "2024-07-03", "2024-07-03")
+    row = product_rows(plan)["hay", D(2024, 7, 3)]
+    assert (row.status, row.planting_date) == ("observed", D(2024, 7, 3))
 
 
 def test_reversed_range_fails_before_work(spark):
     with pytest.raises(ValueError):
-        FieldDayPlan(h.tiny_inputs(spark), "2024-04-16", "2024-04-05")
+        FieldDayPlan(h.plots_inputs(spark), "2024-07-06", "2024-07-01")
 
 
 def test_unknown_status_rejects_only_when_in_range(spark):
-    cat = h.TINY_CATALOG + [(1, "2024-04-14", "Present", None, None),
-                            (1, "2024-09-01", "hazy", None, None)]
-    inside = FieldDayPlan(h.tiny_inputs(spark, cat), "2024-04-05", "2024-04-16")
+    catalog = h.PLOTS_CATALOG + [(1, "2024-07-03", "Present", None, None), (1, "2024-10-11", "hazy", None, None)]
+    inside = FieldDayPlan(h.plots_inputs(spark, catalog), "2024-07-01", "2024-07-06")
     assert [(r.reason, r.n_items) for r in inside.rejections.collect()] == [("bad_scene_status", 1)]
     assert inside.product.count() == 0
-    outside = FieldDayPlan(h.tiny_inputs(spark, cat), "2024-04-15", "2024-04-16")
-    assert outside.rejections.count() == 0
-    assert outside.product.count() == 4
+    outside = FieldDayPlan(h.plots_inputs(spark, catalog), "2024-07-04", "2024-07-06")
+    assert (outside.rejections.count(), outside.product.count()) == (0, 9)
 
 
 def test_latest_entry_wins_and_bands_parse(spark):
-    cat = [(1, "2024-04-16", "missing", None, None, None, 1),
-           (1, "2024-04-16", "present", " 1000.9 ", None, 5.0, 3),
-           (1, "2024-04-16", "cloudy", None, None, None, 2),
-           (1, "2024-4-17", "present", None, None, None, 4)]
-    plan = FieldDayPlan(h.tiny_inputs(spark, cat), "2024-04-16", "2024-04-17")
-    lookup = {(r.date): r for r in plan.lookup.collect()}
-    assert lookup[D(2024, 4, 16)].scene_status == "present"
-    assert lookup[D(2024, 4, 16)].red == 1000
-    assert lookup[D(2024, 4, 16)].nir == 6000
-    assert lookup[D(2024, 4, 16)].cloud_cover == 5.0
-    # A key that is not canonical is ignored: the date has no entry.
-    assert lookup[D(2024, 4, 17)].scene_status == "missing"
-    ndvi = product_rows(plan)[("F002", D(2024, 4, 16))].ndvi
-    assert ndvi == pytest.approx((6000 - 1000) / 7000)
-
-
-def test_bad_band_rejects(spark):
-    cat = [(1, "2024-04-16", "present", "70000", None), (1, "2024-04-15", "cloudy", "abc", None)]
-    plan = FieldDayPlan(h.tiny_inputs(spark, cat), "2024-04-15", "2024-04-16")
+    catalog = [(1, "2024-07-08", "cloudy", None, None, None, 7), (1, "2024-07-08", "present", " 1500.7 ", None, 12.5, 9),
+               (1, "2024-07-08", "missing", None, None, None, 8), (1, "2024-7-09", "present", None, None, None, 10)]
+    plan = FieldDayPlan(h.plots_inputs(spark, catalog), "2024-07-08", "2024-07-09")
+    found = {r.date.day: (r.scene_status, r.red, r.nir, r.cloud_cover) for r in plan.lookup.collect()}
+    assert found[8] == ("present", 1500, 6000, 12.5)
+    assert found[9][0] == "missing"  # the key is not canonical, so the date has no entry
+    assert product_rows(plan)["vines", D(2024, 7, 8)].ndvi == pytest.approx(4500 / 7500)
+
+
+def test_bad_bands_reject(spark):
+    catalog = [(1, "2024-07-08", "present", None, "65536"), (1, "2024-07-09", "cloudy", "n/a", None)]
+    plan = FieldDayPlan(h.plots_inputs(spark, catalog), "2024-07-08", "2024-07-09")
     assert [(r.reason, r.n_items) for r in plan.rejections.collect()] == [("bad_band", 2)]
 
 
-def test_zero_sum_pixels_give_zero_not_null(spark):
-    aois = h.aois_df(spark, [h.TINY_AOI])
-    cat = h.catalog_df(spark, [(1, "2024-04-16", "present", None, None)])
-    # Every pixel of the raster has red + nir = 0.
-    px = h.burnt_pixels(aois, cat, "2024-04-16", "2024-04-16").withColumn("b04", F.lit(0)).withColumn("b08", F.lit(0))
-    plan = FieldDayPlan(h.inputs(spark, aois, h.features_df(spark, h.TINY_FIELDS), cat, px),
-                        "2024-04-16", "2024-04-16")
-    rows = product_rows(plan)
-    assert rows[("F001", D(2024, 4, 16))].ndvi == 0.0
-    zonal = {r.field_id: r for r in plan.zonal.collect()}
-    assert zonal["F001"].n_pixels == 64 and zonal["F001"].n_valid == 0
+def _one_scene(spark, pixels=None):
+    aois = h.aois_df(spark, [h.PLOTS_AOI])
+    catalog = h.catalog_df(spark, [(1, "2024-07-20", "present", None, None)])
+    if pixels:
+        pixels = pixels(h.burnt_pixels(aois, catalog, "2024-07-20", "2024-07-20"))
+    return FieldDayPlan(h.inputs(spark, aois, h.features_df(spark, h.PLOTS), catalog, pixels), "2024-07-20", "2024-07-20")
+
+
+def test_pixels_without_light_give_zero_not_null(spark):
+    plan = _one_scene(spark, lambda px: px.withColumns({"b04": F.lit(0), "b08": F.lit(0)}))
+    assert {r.ndvi for r in plan.product.collect()} == {0.0}
+    assert {r.field_id: (r.n_pixels, r.n_valid) for r in plan.zonal.collect()} == {"rice": (32, 0), "vines": (16, 0), "hay": (4, 0)}
 
 
 def test_observed_day_without_pixels_rejects_aoi(spark):
-    aois = h.aois_df(spark, [h.TINY_AOI])
-    cat = h.catalog_df(spark, [(1, "2024-04-16", "present", None, None)])
-    plan = FieldDayPlan(h.inputs(spark, aois, h.features_df(spark, h.TINY_FIELDS), cat),
-                        "2024-04-16", "2024-04-16")
-    assert [(r.reason, r.n_items) for r in plan.rejections.collect()] == [("uncovered_field", 2)]
-    assert plan.product.count() == 0
-    # Validated per date, only the failing date is dropped.
-    assert plan.daily_product_with_aoi.count() == 0
+    plan = _one_scene(spark)
+    assert [(r.reason, r.n_items) for r in plan.rejections.collect()] == [("uncovered_field", 3)]
+    assert plan.product.count() == plan.daily_product_with_aoi.count() == 0
 
 
 def test_field_checks(spark):
-    aois = h.aois_df(spark, [h.TINY_AOI, (2, None, [0.0, 0.0, 1.0, 1.0], 4, 4),
-                             (3, "empty", [0.0, 0.0, 1.0, 1.0], 4, 4)])
-    sq = h.polygon(h.square(0.1, 0.1, 0.9, 0.9))
-    feats = h.features_df(spark, h.TINY_FIELDS + [
-        ("G1", 2, "wheat", "2024-4-1", sq),
-        ("G2", 2, None, "2024-04-01", sq),
-        ("G3", 2, "corn", "2024-04-01", '{"type":"Point","coordinates":[0.5,0.5]}'),
-        ("F001", 2, "corn", "2024-04-01", sq),
-    ])
-    plan = FieldDayPlan(h.inputs(spark, aois, feats, h.catalog_df(spark, h.TINY_CATALOG)),
-                        "2024-04-05", "2024-04-16")
-    got = sorted((r.aoi_id, r.reason, r.n_items) for r in plan.field_rejections.collect())
-    assert got == [(1, "duplicate_field", 1), (2, "bad_field", 3), (2, "duplicate_field", 1),
-                   (3, "no_fields", 0)]
+    unit = [0.0, 0.0, 1.0, 1.0]
+    aois = h.aois_df(spark, [h.PLOTS_AOI, (2, None, unit, 4, 4), (3, "bare", unit, 4, 4)])
+    whole = h.polygon(h.square(0.1, 0.1, 0.9, 0.9))
+    fields = h.features_df(spark, h.PLOTS + [
+        ("a", 2, "oats", "07/01/2024", whole), ("b", 2, None, "2024-07-01", whole),
+        ("c", 2, "oats", "2024-07-01", '{"type":"Point","coordinates":[0.5,0.5]}'), ("hay", 2, "oats", "2024-07-01", whole)])
+    plan = FieldDayPlan(h.inputs(spark, aois, fields, h.catalog_df(spark, h.PLOTS_CATALOG)), "2024-07-01", "2024-07-06")
+    assert sorted((r.aoi_id, r.reason, r.n_items) for r in plan.field_rejections.collect()) == [
+        (1, "duplicate_field", 1), (2, "bad_field", 3), (2, "duplicate_field", 1), (3, "no_fields", 0)]
     assert plan.fields.count() == 0

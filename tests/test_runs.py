@@ -16,47 +16,41 @@ from tests import helpers as h
 D = dt.date
 
 
+def _stored(spark, root):
+    return {(r.field_id, r.date.day): r.status for r in product_scan(spark, writers.product_path(root)).collect()}
+
+
 def test_backfill_writes_partitions_and_landing(spark, out_dir):
-    result = run_backfill(h.tiny_inputs(spark), out_dir, "2024-04-05", "2024-04-16")
-    df = product_scan(spark, result.product_path)
-    assert df.columns == FIELD_DAYS_COLUMNS
-    assert df.count() == 24
-    parts = sorted(p for p in os.listdir(result.product_path) if p.startswith("date="))
-    assert len(parts) == 12
-    fields = spark.read.parquet(writers.landing_fields_path(out_dir))
-    assert fields.count() == 2
-    records = {r.date: r for r in spark.read.schema(SCENE_RECORD).json(writers.scene_meta_path(out_dir)).collect()}
-    assert len(records) == 12
-    assert records[D(2024, 4, 12)].status == "missing" and records[D(2024, 4, 12)].red is None
-    assert records[D(2024, 4, 15)].red == 2000 and records[D(2024, 4, 15)].nir == 6000
-    raw = spark.read.text(f"{writers.scene_meta_path(out_dir)}/date=2024-04-12").first().value
-    assert "red" not in raw
-
-
-def test_rerun_replaces_only_its_date(spark, out_dir):
-    run_backfill(h.tiny_inputs(spark), out_dir, "2024-04-05", "2024-04-16")
-    before = {(r.field_id, r.date): r.status for r in product_scan(spark, writers.product_path(out_dir)).collect()}
-    late = [(1, "2024-04-12", "present", None, None)] + [c for c in h.TINY_CATALOG if c[1] != "2024-04-12"]
-    run_single_date(h.tiny_inputs(spark, late), out_dir, "2024-04-12")
-    after = {(r.field_id, r.date): r.status for r in product_scan(spark, writers.product_path(out_dir)).collect()}
-    assert len(after) == 24
-    assert after[("F002", D(2024, 4, 12))] == "observed"
-    assert after[("F001", D(2024, 4, 12))] == "observed"
-    changed = {k for k in after if after[k] != before[k]}
-    assert changed == {("F001", D(2024, 4, 12)), ("F002", D(2024, 4, 12))}
-
-
-def test_late_scene_rerun(spark, out_dir):
-    t0 = dt.datetime(2024, 4, 20)
-    cat = [(1, "2024-04-05", "present", None, None, None, 1, t0),
-           (1, "2024-04-12", "missing", None, None, None, 2, t0),
-           (1, "2024-04-12", "present", None, None, None, 3, t0 + dt.timedelta(days=3))]
-    result = run_late_scene_rerun(h.tiny_inputs(spark, cat), out_dir, "2024-04-05", "2024-04-16",
-                                  "2024-04-21 00:00:00")
-    rows = {(r.field_id, r.date): r.status for r in product_scan(spark, result.product_path).collect()}
-    assert len(rows) == 24
-    assert rows[("F002", D(2024, 4, 12))] == "observed"
-    assert rows[("F002", D(2024, 4, 5))] == "observed"
+    result = run_backfill(h.plots_inputs(spark), out_dir, "2024-07-01", "2024-07-06")
+    stored = product_scan(spark, result.product_path)
+    assert (stored.columns, stored.count()) == (FIELD_DAYS_COLUMNS, 18)
+    assert len([p for p in os.listdir(result.product_path) if p.startswith("date=")]) == 6
+    assert spark.read.parquet(writers.landing_fields_path(out_dir)).count() == 3
+    records = {r.date.day: (r.status, r.red, r.nir) for r in spark.read.schema(SCENE_RECORD).json(writers.scene_meta_path(out_dir)).collect()}
+    assert records[5] == ("cloudy", 2000, 6000) and records[6] == ("missing", None, None) and len(records) == 6
+    assert "red" not in spark.read.text(f"{writers.scene_meta_path(out_dir)}/date=2024-07-06").first().value
+
+
+def test_single_date_replaces_only_its_date(spark, out_dir):
+    run_backfill(h.plots_inputs(spark), out_dir, "2024-07-01", "2024-07-06")
+    before = _stored(spark, out_dir)
+    run_single_date(h.plots_inputs(spark, [(1, "2024-07-06", "present", None, None)]), out_dir, "2024-07-06")
+    assert _stored(spark, out_dir) == before | {(f, 6): "observed" for f in ("rice", "vines", "hay")}
+
+
+def test_rerun_covers_late_aois_and_dates_alone(spark, out_dir):
+    """The first area gets a scene for 3 July late; the second gets an unusable
+    entry for 5 July late, which leaves it without rows on that date only."""
+    early, late = dt.datetime(2024, 7, 10), dt.datetime(2024, 7, 12)
+    aois = h.aois_df(spark, [h.PLOTS_AOI, (2, "hill", [0.0, 0.0, 4.0, 4.0], 4, 4)])
+    fields = h.features_df(spark, h.PLOTS[:1] + [("slope", 2, "oats", "2024-03-09", h.polygon(h.square(1, 1, 3, 3)))])
+    catalog = h.catalog_df(spark, [(2, "2024-07-03", "present", None, None, None, 1, early), (1, "2024-07-03", "present", None, None, None, 2, late),
+                                   (2, "2024-07-05", "hazy", None, None, None, 3, late)])
+    pixels = h.burnt_pixels(aois, catalog, "2024-07-03", "2024-07-03")
+    run_late_scene_rerun(h.inputs(spark, aois, fields, catalog, pixels), out_dir, "2024-07-03", "2024-07-05", "2024-07-11 00:00:00")
+    assert _stored(spark, out_dir) == {
+        ("rice", 3): "observed", ("rice", 4): "missing-scene", ("rice", 5): "missing-scene",
+        ("slope", 3): "observed", ("slope", 4): "missing-scene"}
 
 
 def test_missing_product_is_an_error(spark, out_dir):
@@ -68,24 +62,27 @@ def test_missing_product_is_an_error(spark, out_dir):
 
 
 def test_adhoc_sql_default_and_custom(spark, out_dir):
-    result = run_backfill(h.tiny_inputs(spark), out_dir, "2024-04-05", "2024-04-16")
+    result = run_backfill(h.plots_inputs(spark), out_dir, "2024-07-01", "2024-07-06")
     rollup = query_product(spark, result.product_path).collect()
-    assert sum(r.field_days for r in rollup) == 24
-    assert [r for r in rollup if r.status == "observed"][0].mean_ndvi == pytest.approx(0.5)
-    n = query_product(spark, result.product_path, "SELECT count(DISTINCT field_id) AS n FROM field_days").first().n
-    assert n == 2
+    assert sum(r.field_days for r in rollup) == 18
+    assert {r.mean_ndvi for r in rollup if r.status == "observed"} == {0.5}
+    assert query_product(spark, result.product_path, "SELECT count(DISTINCT field_id) AS n FROM field_days").first().n == 3
 
 
-def test_empty_product_does_not_wipe_partitions(spark, out_dir):
-    run_backfill(h.tiny_inputs(spark), out_dir, "2024-04-05", "2024-04-16")
-    bad = h.TINY_CATALOG + [(1, "2024-04-10", None, None, None)]
-    result = run_backfill(h.tiny_inputs(spark, bad), out_dir, "2024-04-05", "2024-04-16")
+def test_dates_built_without_rows_are_emptied(spark, out_dir):
+    """A build whose AOIs are all rejected leaves no row, on a new root and on
+    one that held rows; other dates stay."""
+    bad = h.plots_inputs(spark, h.PLOTS_CATALOG + [(1, "2024-07-03", None, None, None)])
+    result = run_backfill(bad, f"{out_dir}/new", "2024-07-02", "2024-07-04")
     assert [r.reason for r in result.rejections.collect()] == ["bad_scene_status"]
-    assert product_scan(spark, writers.product_path(out_dir)).count() == 24
+    assert _stored(spark, f"{out_dir}/new") == {}
+    run_backfill(h.plots_inputs(spark), out_dir, "2024-07-01", "2024-07-06")
+    run_backfill(bad, out_dir, "2024-07-02", "2024-07-04")
+    assert {day for _, day in _stored(spark, out_dir)} == {1, 5, 6}
 
 
 def test_late_scene_rerun_equals_its_definition(spark, data_dir, out_dir):
-    """Rerun dates carry a full build's rows; other dates keep the first build's."""
+    """AOIs and dates with late entries carry a full build's rows; all others keep the first build's."""
     from pyspark.sql import functions as F
 
     from fieldpulse.jobs import SEASON_END, SEASON_START
@@ -100,13 +97,13 @@ def test_late_scene_rerun_equals_its_definition(spark, data_dir, out_dir):
     got = product_scan(spark, run_late_scene_rerun(inputs, out_dir, SEASON_START, SEASON_END,
                                                    cutoff).product_path)
     early = inputs.with_catalog(inputs.scene_catalog.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp")))
-    first = FieldDayPlan(early, SEASON_START, SEASON_END).product
-    full = FieldDayPlan(inputs, SEASON_START, SEASON_END).product
-    dates = dates_to_rerun(inputs.aois, inputs.scene_catalog, SEASON_START, SEASON_END, cutoff).select("date").distinct()
-    expected = (first.join(dates, "date", "left_anti")
-                .unionByName(full.join(dates, "date", "left_semi"))
+    first = FieldDayPlan(early, SEASON_START, SEASON_END).product_with_aoi
+    full = FieldDayPlan(inputs, SEASON_START, SEASON_END).product_with_aoi
+    pairs = dates_to_rerun(inputs.aois, inputs.scene_catalog, SEASON_START, SEASON_END, cutoff).select("aoi_id", "date")
+    expected = (first.join(pairs, ["aoi_id", "date"], "left_anti")
+                .unionByName(full.join(pairs, ["aoi_id", "date"], "left_semi"))
                 .select(*FIELD_DAYS_COLUMNS))
-    assert dates.count() > 0
+    assert pairs.count() > 0
     assert diff_rows(got.collect(), expected.collect()) == []
 
 
