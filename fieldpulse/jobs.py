@@ -70,12 +70,12 @@ def field_master_scan(spark, root):
 
 
 def field_master_validation(spark, root, out_root=None):
-    """Bad field master rows with their reason, written to the quarantine."""
+    """Bad field master rows, written whole to the quarantine, with their reason."""
     i = load_inputs(spark, root)
     bad = field_src.field_master_validation(i.aois, i.field_features)
     out = _out(spark, out_root, "quarantine")
     path = writers.write_quarantine(bad, out)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("field_id", "aoi_id", "reason", "row_count")
 
 
 def scene_catalog_scan(spark, root):
@@ -407,7 +407,7 @@ def field_days_backfill(spark, root, start=SEASON_START, end=SEASON_END, out_roo
     returns the stored product."""
     out = _out(spark, out_root, "backfill")
     result = runs.run_backfill(load_inputs(spark, root), out, start, end)
-    return _product_scan(spark, result.product_path)
+    return _product_scan(spark, result.product_path).where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
 def field_days_single_date(spark, root, day=DEFAULT_DAY, out_root=None):
@@ -423,7 +423,7 @@ def late_scene_rerun(spark, root, start=SEASON_START, end=SEASON_END, cutoff=DEF
     with later deliveries; returns the stored product."""
     out = _out(spark, out_root, "rerun")
     result = runs.run_late_scene_rerun(load_inputs(spark, root), out, start, end, cutoff)
-    return _product_scan(spark, result.product_path)
+    return _product_scan(spark, result.product_path).where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
 def product_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):

@@ -106,7 +106,8 @@ def field_master_validation(aois: DataFrame, features: DataFrame) -> DataFrame:
 
     Checks in order: missing_aoi, null_field_id, null_crop_type,
     bad_planting_date, bad_geometry, duplicate_field_id.  Identical copies
-    of a row are listed once per copy, with ``row_count`` copies.
+    of a row are listed once per copy, with ``row_count`` copies.  All columns
+    of the row are kept beside ``reason`` and ``row_count``.
     """
     copies = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("row_count"))
     checked = (with_checks(copies, features)
@@ -118,7 +119,7 @@ def field_master_validation(aois: DataFrame, features: DataFrame) -> DataFrame:
               .when(~F.col("geometry_ok"), "bad_geometry")
               .when(F.col("duplicated"), "duplicate_field_id"))
     bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return bad.select("field_id", "aoi_id", "reason", "row_count",
+    return bad.select(*features.columns, "reason", "row_count",
                       F.explode(F.sequence(F.lit(1), F.col("row_count"))).alias("_copy")
                       ).drop("_copy")
 
