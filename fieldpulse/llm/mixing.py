@@ -143,6 +143,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs`` with all their columns, each as
     often as it is taken.  No text is shuffled: a document needs only its
     source's row of the plan."""
-    copies = n_copies(F.col("doc_id"), n_words(F.col("text")), F.col("_plan"))
-    rows = with_plan(set_aside(docs, "doc_id", "text", "source"), checkpointed(mixing_plan(docs)))
+    copies = n_copies(F.col("doc_id"), F.col("_size"), F.col("_plan"))
+    # Words are counted before the join, once for each document.
+    sized = set_aside(docs, "doc_id", "text", "source").withColumn("_size", n_words(F.col("text")))
+    rows = with_plan(sized, checkpointed(mixing_plan(docs)))
     return restored(rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))), docs)
