@@ -19,20 +19,25 @@ from fieldpulse.operators import rollups, scenes, tasks, timeline
 from fieldpulse.operators.field_days import days_since_planting as _days_since_planting
 from fieldpulse.operators.field_days import eligible_fields as _eligible_fields
 from fieldpulse.operators.field_days import field_date_grid as _field_date_grid
+from fieldpulse.operators.field_days import field_day_statuses
+from fieldpulse.operators.zonal import field_pixels
+from fieldpulse.operators.zonal import within_field_variation as _within_field_variation
 from fieldpulse.operators.zonal import zonal_band_stats as _zonal_band_stats
 from fieldpulse.operators.zonal import zonal_ndvi as _zonal_ndvi
 from fieldpulse.plans.field_day_plan import FieldDayPlan
 from fieldpulse.schemas import OBSERVED
 from fieldpulse.sources import aois as aoi_src
 from fieldpulse.sources import fields as field_src
+from fieldpulse.sources import files as file_src
 from fieldpulse.sources import pixels as pixel_src
 from fieldpulse.sources.catalog import scene_catalog_scan as _scene_catalog_scan
 from fieldpulse.plans import backfill as runs
+from fieldpulse.plans.file_build import build_from_files
 from fieldpulse.session import broadcast_if_small, checkpointed, scratch_folder
 from fieldpulse.sinks import writers
 from fieldpulse.sources.product import product_scan as _product_scan
-from fieldpulse.sources.tables import load_inputs
-from fieldpulse.functions.dates import strict_date
+from fieldpulse.sources.tables import load_inputs, read_files
+from fieldpulse.functions.dates import range_days, strict_date
 
 # The growing season the monitoring tables cover.
 SEASON_START = dt.date(2024, 3, 1)
@@ -138,6 +143,15 @@ def dates_to_rerun(spark, root, start=SEASON_START, end=SEASON_END, built_at=DEF
     return scenes.dates_to_rerun(i.aois, i.scene_catalog, start, end, built_at)
 
 
+def aoi_scene_quality_trend(spark, root, start=SEASON_START, end=SEASON_END):
+    return scenes.aoi_scene_quality_trend(plan(spark, root, start, end).lookup)
+
+
+def monthly_ndvi_composite(spark, root, start=SEASON_START, end=SEASON_END):
+    i = load_inputs(spark, root)
+    return scenes.monthly_ndvi_composite(i.aois, i.scene_catalog, i.scene_pixels, start, end)
+
+
 def ready_dates(spark, root, start=SEASON_START, end=SEASON_END):
     i = load_inputs(spark, root)
     return scenes.ready_dates(i.aois, i.scene_pixels, start, end)
@@ -163,7 +177,7 @@ def duplicate_pixel_rows(spark, root):
 
 def aoi_tiles(spark, root, start=SEASON_START, end=SEASON_END, tile_size=DEFAULT_TILE_SIZE):
     p = plan(spark, root, start, end)
-    return scenes.aoi_tiles(p.inputs.aois, p.lookup, tile_size)
+    return scenes.aoi_tiles(p.inputs.aois, p.lookup, tile_size, range_days(start, end))
 
 
 def ingestion_manifest(spark, root):
@@ -174,7 +188,7 @@ def ingestion_manifest(spark, root):
 def scene_pixels(spark, root, start=SEASON_START, end=SEASON_END):
     """Constant stand-in rasters burnt from the catalog's band values."""
     p = plan(spark, root, start, end)
-    return scenes.burn_scene_pixels(p.inputs.aois, p.lookup)
+    return scenes.burn_scene_pixels(p.inputs.aois, p.lookup, range_days(start, end))
 
 
 # --- masks and zonal statistics -------------------------------------------
@@ -211,7 +225,7 @@ def aoi_field_coverage(spark, root):
 
 def _checked_mask(spark, root):
     """The mask of every field passing the field checks, checkpointed and
-    wrapped for broadcast when its row count is within the bound."""
+    wrapped for broadcast when its size is within the bound."""
     i = load_inputs(spark, root)
     fields = checkpointed(field_src.valid_fields(i.aois, i.field_features))
     return i, broadcast_if_small(checkpointed(mask_ops.polygon_mask_of(fields)))
@@ -239,7 +253,8 @@ def field_date_grid(spark, root, start=SEASON_START, end=SEASON_END):
 
 
 def field_day_status(spark, root, start=SEASON_START, end=SEASON_END):
-    return plan(spark, root, start, end).candidates.select("field_id", "date", "status")
+    p = plan(spark, root, start, end)
+    return field_day_statuses(p.scene_valid_fields, p.lookup, start, end)
 
 
 def observed_ndvi(spark, root, start=SEASON_START, end=SEASON_END):
@@ -312,6 +327,21 @@ def crop_ndvi_curve(spark, root, start=SEASON_START, end=SEASON_END):
     return rollups.crop_ndvi_curve(field_days_product(spark, root, start, end))
 
 
+def crop_ndvi_anomalies(spark, root, start=SEASON_START, end=SEASON_END):
+    return rollups.crop_ndvi_anomalies(field_days_product(spark, root, start, end))
+
+
+def growing_season_metrics(spark, root, start=SEASON_START, end=SEASON_END):
+    return timeline.growing_season_metrics(field_days_product(spark, root, start, end))
+
+
+def within_field_variation(spark, root, start=SEASON_START, end=SEASON_END):
+    """Which parts of each field stay behind or ahead of the field's own NDVI."""
+    p = plan(spark, root, start, end)
+    px = field_pixels(broadcast_if_small(p.mask), p.inputs.scene_pixels, start, end)
+    return _within_field_variation(px, p.product)
+
+
 def approx_ndvi_quantiles(spark, root, start=SEASON_START, end=SEASON_END):
     return rollups.approx_ndvi_quantiles(field_days_product(spark, root, start, end))
 
@@ -400,6 +430,11 @@ def retried_tasks(spark, root):
     return tasks.retried_tasks(load_inputs(spark, root).task_results)
 
 
+def task_log_reconciliation(spark, root, start=SEASON_START, end=SEASON_END):
+    """What moving from the per-field tasks to these jobs changes."""
+    return tasks.task_log_reconciliation(_latest(spark, root), field_results(spark, root, start, end), start, end)
+
+
 # --- runs that write -------------------------------------------------------
 
 def field_days_backfill(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
@@ -426,6 +461,43 @@ def late_scene_rerun(spark, root, start=SEASON_START, end=SEASON_END, cutoff=DEF
     return _product_scan(spark, result.product_path).where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
+def _master_files(spark, root, out):
+    """Parse field master files; store the areas and quarantine rejected files."""
+    files = read_files(spark, root, "field_master_files")
+    rows = checkpointed(file_src.parse_field_masters(files))
+    areas = rows.where(F.col("reason").isNull() & F.col("field_id").isNull())
+    writers.write_areas(areas.select("aoi_id", "aoi_name", "bbox"), out)
+    writers.write_quarantine(file_src.rejected_files(rows, files), out, "field_master_files")
+    return rows
+
+
+def _catalog_files(spark, root, out):
+    """Parse scene catalog files; quarantine rejected ones."""
+    files = read_files(spark, root, "scene_catalog_files")
+    rows = checkpointed(file_src.parse_scene_catalogs(files))
+    writers.write_quarantine(file_src.rejected_files(rows, files), out, "scene_catalog_files")
+    return rows
+
+
+def field_master_file_load(spark, root, out_root=None):
+    """Typed field rows of delivered GeoJSON field master files."""
+    rows = _master_files(spark, root, _out(spark, out_root, "field-masters"))
+    return file_src.accepted(rows, "field_id").select(
+        "aoi_id", "aoi_name", "field_id", "crop_type", "planting_date", "geom_type", "n_vertices", "geometry")
+
+
+def scene_catalog_file_load(spark, root, out_root=None):
+    """One entry per date of delivered date-keyed JSON scene catalogs."""
+    rows = _catalog_files(spark, root, _out(spark, out_root, "scene-catalogs"))
+    return file_src.accepted(rows, "date").select("aoi_id", "date", "status", "red", "nir")
+
+
+def field_days_from_files(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
+    """The field-day product straight from delivered files, an area at a time."""
+    out = _out(spark, out_root, "file-build")
+    return build_from_files(_master_files(spark, root, out), _catalog_files(spark, root, out), out, start, end)
+
+
 def product_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
     return field_days_backfill(spark, root, start, end, out_root)
 
@@ -440,8 +512,7 @@ def product_scan(spark, root, start=SEASON_START, end=SEASON_END, out_root=None)
 def landing_fields_sink(spark, root, start=SEASON_START, end=SEASON_END, out_root=None):
     """Snapshot the field master of every AOI passing the field checks."""
     p = plan(spark, root, start, end)
-    keep = runs.field_check_passing(p)
-    rows = p.inputs.field_features.join(keep, "aoi_id", "left_semi")
+    rows = runs.field_snapshot(p.inputs, p.field_rejections.select("aoi_id"))
     out = _out(spark, out_root, "landing")
     path = writers.write_landing_fields(rows, out)
     back = spark.read.parquet(path)
@@ -475,7 +546,10 @@ def adhoc_sql(spark, root, sql=None, start=SEASON_START, end=SEASON_END):
 
 
 def raster_sink(spark, root, out_root=None):
-    """Write one four-band image per landed AOI scene; returns the manifest."""
+    """Write one four-band image per landed AOI scene that the catalog calls
+    present or cloudy; returns the manifest."""
     from fieldpulse.sinks.rasters import write_scene_images
     i = load_inputs(spark, root)
-    return write_scene_images(i.aois, i.scene_pixels, _out(spark, out_root, "rasters"))
+    known = broadcast_if_small(checkpointed(scenes.raster_scenes(i.scene_catalog)))
+    pixels = i.scene_pixels.join(known, ["aoi_id", "scene_date"], "left_semi")
+    return write_scene_images(i.aois, pixels, _out(spark, out_root, "rasters"))

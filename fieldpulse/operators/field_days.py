@@ -79,6 +79,14 @@ def field_day_candidates(fields: DataFrame, lookup: DataFrame, zonal: DataFrame,
     )
 
 
+def field_day_statuses(fields: DataFrame, lookup: DataFrame, start, end) -> DataFrame:
+    """``(field_id, date, status)`` of the given fields; needs no pixels."""
+    days = (fields.select(*FIELD_COLUMNS).join(scene_maps(lookup), "aoi_id")
+            .withColumn("date", F.explode(date_sequence(start, end))))
+    status = classify(F.col("date"), F.col("planting_date"), F.col("scenes")[F.col("date")])
+    return days.select("field_id", "date", status.alias("status"))
+
+
 def eligible_fields(fields: DataFrame, start, end) -> DataFrame:
     """Fields planted on or before each date, with the crop age in days."""
     grid = field_date_grid(fields, start, end).where(F.col("planting_date") <= F.col("date"))

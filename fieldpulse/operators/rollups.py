@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fieldpulse.schemas import INELIGIBLE, OBSERVED
+from fieldpulse.session import checkpointed
 
 
 def round_half_away(x: Column, places: int = 4) -> Column:
@@ -60,6 +61,26 @@ def crop_ndvi_curve(product: DataFrame) -> DataFrame:
         F.avg("ndvi").alias("mean_ndvi"))
 
 
+def crop_ndvi_anomalies(product: DataFrame, deviations: float = 2.0) -> DataFrame:
+    """Observed field-days whose NDVI lies more than ``deviations`` standard
+    deviations below the mean of their peers: all observed field-days of the
+    same crop and week of crop age.
+
+    Peers are added up first and joined back (a row per crop and week), so a
+    common crop is never gathered in one task.
+    """
+    obs = checkpointed(observed(product).select(
+        "field_id", "date", "crop_type", "ndvi",
+        F.floor(F.datediff("date", "planting_date") / 7).cast("int").alias("age_week")))
+    peers = obs.groupBy("crop_type", "age_week").agg(
+        F.count(F.lit(1)).alias("n_peers"), F.avg("ndvi").alias("peer_mean"),
+        F.stddev_pop("ndvi").alias("peer_std"), (F.min("ndvi") < F.max("ndvi")).alias("differ"))
+    z = F.try_divide(F.col("ndvi") - F.col("peer_mean"), F.col("peer_std"))
+    return (obs.join(peers.where("differ"), ["crop_type", "age_week"]).withColumn("z_score", z)
+            .where(F.col("z_score") < -deviations)
+            .select("field_id", "date", "crop_type", "age_week", "ndvi", "n_peers", "peer_mean", "peer_std", "z_score"))
+
+
 def approx_ndvi_quantiles(product: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of observed NDVI per crop and
     month.  ``percentile_approx`` keeps a bounded sketch per group (rank error
@@ -125,6 +146,32 @@ CROP_NDVI_CURVE_SQL = """
 SELECT crop_type, CAST(floor((date - planting_date) / 7) AS INTEGER) AS age_week,
        count(*) AS n_field_days, count(DISTINCT field_id) AS n_fields, avg(ndvi) AS mean_ndvi
 FROM product WHERE status = 'observed' GROUP BY ALL"""
+CROP_NDVI_ANOMALIES_SQL = """
+SELECT field_id, date, crop_type, age_week, ndvi, n_peers, peer_mean, peer_std,
+       (ndvi - peer_mean) / peer_std AS z_score
+FROM (SELECT *, count(*) OVER p AS n_peers, avg(ndvi) OVER p AS peer_mean, stddev_pop(ndvi) OVER p AS peer_std,
+             min(ndvi) OVER p AS lo, max(ndvi) OVER p AS hi
+      FROM (SELECT *, CAST(floor((date - planting_date) / 7) AS INTEGER) AS age_week
+            FROM product WHERE status = 'observed')
+      WINDOW p AS (PARTITION BY crop_type, age_week))
+WHERE lo < hi AND ndvi < peer_mean - 2 * peer_std"""
+GROWING_SEASON_METRICS_SQL = """
+WITH o AS (
+  SELECT *, lead(date) OVER w AS d2, lead(ndvi) OVER w AS n2, min(ndvi) OVER f AS lo, max(ndvi) OVER f AS hi
+  FROM product WHERE status = 'observed' WINDOW w AS (PARTITION BY field_id ORDER BY date), f AS (PARTITION BY field_id)
+), curve AS (
+  SELECT field_id, crop_type, (lo + hi) / 2 AS half_level, k, date + CAST(k AS INTEGER) AS day,
+         CASE WHEN k = 0 THEN ndvi ELSE ndvi + (n2 - ndvi) * k / (d2 - date) END AS v
+  FROM o, LATERAL (SELECT unnest(range(coalesce(d2 - date, 1))) AS k)
+), seasons AS (
+  SELECT field_id, crop_type, half_level, count(*) FILTER (WHERE k = 0) AS observed_days,
+         min(day) FILTER (WHERE v >= half_level - 1e-9) AS up, max(day) FILTER (WHERE v >= half_level - 1e-9) AS down
+  FROM curve GROUP BY ALL
+)
+SELECT s.field_id, s.crop_type, observed_days, s.half_level, up AS greenup_date, down AS fade_date,
+       CAST(down - up AS INTEGER) AS season_days,
+       (SELECT sum(v) FROM curve c WHERE c.field_id = s.field_id AND c.day BETWEEN s.up AND s.down) AS ndvi_sum
+FROM seasons s"""
 WEEKLY_FIELD_NDVI_SQL = """
 SELECT field_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS observed_days,
        avg(ndvi) AS mean_ndvi, min(ndvi) AS min_ndvi, max(ndvi) AS max_ndvi

@@ -16,8 +16,10 @@ from fieldpulse.functions.dates import check_range, date_sequence, range_days
 from fieldpulse.schemas import (BAND_NAMES, DEFAULT_AOI_NAME, DEFAULT_NIR, DEFAULT_RED,
                                 GRID_CRS, SCENE_CLOUDY, SCENE_MISSING, SCENE_PRESENT,
                                 SCENE_STATUSES, STANDIN_BLUE, STANDIN_GREEN)
+from fieldpulse.session import broadcast_if_small, checkpointed, spread
+from fieldpulse.sources.aois import grid_cells
 from fieldpulse.sources.catalog import canonical_entries, scene_catalog_scan
-from fieldpulse.sources.pixels import distinct_pixels
+from fieldpulse.sources.pixels import distinct_pixels, pixel_rows
 
 HAS_RASTER = (SCENE_PRESENT, SCENE_CLOUDY)
 
@@ -88,6 +90,19 @@ def cloud_cover_summary(lookup: DataFrame) -> DataFrame:
     )
 
 
+def aoi_scene_quality_trend(lookup: DataFrame) -> DataFrame:
+    """Weekly share of cloudy or missing scenes and mean cloud cover per AOI;
+    weeks start on Monday."""
+    weeks = lookup.groupBy("aoi_id", F.trunc("date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count_if(F.col("scene_status") == SCENE_CLOUDY).alias("n_cloudy"),
+        F.count_if(F.col("scene_status") == SCENE_MISSING).alias("n_missing"),
+        F.avg("cloud_cover").alias("mean_cloud_cover"))
+    unusable = (F.col("n_cloudy") + F.col("n_missing")) / F.col("n_dates")
+    return weeks.select("aoi_id", "week_start", "n_dates", "n_cloudy", "n_missing",
+                        unusable.alias("unusable_share"), "mean_cloud_cover")
+
+
 def distinct_entries(catalog: DataFrame) -> DataFrame:
     """Canonical feed entries with replayed copies removed."""
     return canonical_entries(catalog).dropDuplicates(["aoi_id", "entry_seq"])
@@ -156,6 +171,12 @@ def missing_rasters(lookup: DataFrame, pixels: DataFrame, start, end) -> DataFra
             .select("aoi_id", "date", "scene_status"))
 
 
+def raster_scenes(catalog: DataFrame, statuses: tuple[str, ...] = HAS_RASTER) -> DataFrame:
+    """``(aoi_id, scene_date)`` of the scenes resolved to one of ``statuses``."""
+    return (scene_catalog_scan(catalog).where(F.col("status").isin(*statuses))
+            .select("aoi_id", F.col("date").alias("scene_date")))
+
+
 def orphan_rasters(catalog: DataFrame, pixels: DataFrame) -> DataFrame:
     """Landed rasters whose resolved catalog status is not present or cloudy."""
     landed = raster_dates(pixels).select("aoi_id", "date")
@@ -177,6 +198,27 @@ def scene_ndvi_summary(pixels: DataFrame) -> DataFrame:
     )
 
 
+def monthly_ndvi_composite(aois: DataFrame, catalog: DataFrame, pixels: DataFrame, start, end) -> DataFrame:
+    """The greenest sample of every pixel and month from clear scenes.
+
+    Samples are compared by NDVI, then by the earlier date.  The days of a
+    month are gathered as bits of one number, so copies of a row count once and
+    partial aggregates stay a few bytes, whatever the number of scenes.
+    """
+    clear = (raster_scenes(catalog, (SCENE_PRESENT,)).where(F.col("scene_date").between(*map(F.lit, check_range(start, end))))
+             .join(aois.select("aoi_id"), "aoi_id", "left_semi"))
+    rows = (pixel_rows(pixels, start, end, ("b02", "b03", "b04", "b08")).where(F.col("b04") + F.col("b08") > 0)
+            .join(broadcast_if_small(checkpointed(clear)), ["aoi_id", "scene_date"], "left_semi"))
+    sample = F.struct(pixel_ndvi(F.col("b08"), F.col("b04")).alias("ndvi"), (-F.unix_date("scene_date")).alias("before"),
+                      "scene_date", "b02", "b03", "b04", "b08")
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("scene_date") - 1)
+    best = rows.groupBy("aoi_id", F.trunc("scene_date", "month").alias("month"), "px_row", "px_col").agg(
+        F.max(sample).alias("s"), F.bit_count(F.bit_or(day)).cast("long").alias("n_samples"))
+    return best.select("aoi_id", "month", "px_row", "px_col", F.col("s.ndvi").alias("max_ndvi"), F.col("s.scene_date").alias("best_date"),
+                       F.col("s.b02").alias("blue"), F.col("s.b03").alias("green"), F.col("s.b04").alias("red"),
+                       F.col("s.b08").alias("nir"), "n_samples")
+
+
 def duplicate_pixel_rows(pixels: DataFrame) -> DataFrame:
     """Pixels delivered more than once, per AOI and scene date."""
     per_pixel = (pixels.groupBy("aoi_id", "scene_date", "px_row", "px_col")
@@ -188,11 +230,12 @@ def duplicate_pixel_rows(pixels: DataFrame) -> DataFrame:
     )
 
 
-def aoi_tiles(aois: DataFrame, lookup: DataFrame, tile_size: float) -> DataFrame:
+def aoi_tiles(aois: DataFrame, lookup: DataFrame, tile_size: float, n_dates: int = 1) -> DataFrame:
     """Tiles of ``tile_size`` degrees per AOI and date with a scene.
 
     Tile ``(i, j)`` counts columns from the west edge and rows from the
-    north edge; the last tile of each axis is clipped to the AOI.
+    north edge; the last tile of each axis is clipped to the AOI.  Tile columns
+    are spread over tasks before their tiles are generated.
     """
     if not tile_size > 0:
         raise ValueError("tile_size must be positive")
@@ -205,7 +248,9 @@ def aoi_tiles(aois: DataFrame, lookup: DataFrame, tile_size: float) -> DataFrame
     n_rows = F.ceil((F.col("n") - F.col("s")) / size).cast("int")
     t = (t.withColumn("n_cols", n_cols).withColumn("n_rows", n_rows)
          .where((F.col("n_cols") > 0) & (F.col("n_rows") > 0)))
+    n_tiles = boxes.agg(F.sum(n_cols.cast("long") * n_rows)).first()[0] or 0
     t = t.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n_cols") - 1)))
+    t = spread(t, n_tiles * n_dates, "aoi_id", "date", "i")
     t = t.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
     return t.select(
         "aoi_id", "date",
@@ -239,18 +284,20 @@ def ingestion_manifest(aois: DataFrame, catalog: DataFrame, pixels: DataFrame) -
     )
 
 
-def burn_scene_pixels(aois: DataFrame, lookup: DataFrame) -> DataFrame:
+def burn_scene_pixels(aois: DataFrame, lookup: DataFrame, n_dates: int = 1) -> DataFrame:
     """Constant stand-in rasters: each valid present / cloudy scene's bands
     burnt onto every pixel of its AOI grid.
 
     The scene rows meet the grid size by a join on ``aoi_id`` against one row
-    per AOI, then pixels are generated by exploding rows and columns, so a
-    large grid never becomes one array or one join key group.
+    per AOI.  Image rows are generated first and spread over tasks, which
+    then generate their pixels.  ``n_dates`` is the number of dates in
+    ``lookup``, from which the number of tasks follows.
     """
     scenes = scene_band_defaults(lookup).where(F.col("valid")).select("aoi_id", "date", "red", "nir")
     sized = scenes.join(aois.select("aoi_id", "width", "height"), "aoi_id")
     sized = sized.where((F.col("width") > 0) & (F.col("height") > 0))
     rows = sized.withColumn("px_row", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
+    rows = spread(rows, grid_cells(aois) * n_dates, "aoi_id", "date", "px_row")
     cells = rows.withColumn("px_col", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     return cells.select("aoi_id", "date", "px_row", "px_col",
                         F.lit(STANDIN_BLUE).alias("blue"), F.lit(STANDIN_GREEN).alias("green"),
@@ -305,6 +352,25 @@ SELECT aoi_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_s
        count(*) FILTER (WHERE scene_status = 'cloudy') AS n_cloudy
 FROM lookup WHERE cloud_cover IS NOT NULL GROUP BY ALL"""
 
+AOI_SCENE_QUALITY_TREND_SQL = """
+SELECT aoi_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS n_dates,
+       count(*) FILTER (WHERE scene_status = 'cloudy') AS n_cloudy,
+       count(*) FILTER (WHERE scene_status = 'missing') AS n_missing,
+       (count(*) FILTER (WHERE scene_status IN ('cloudy', 'missing')))::DOUBLE / count(*) AS unusable_share,
+       avg(cloud_cover) AS mean_cloud_cover
+FROM lookup GROUP BY ALL"""
+
+MONTHLY_NDVI_COMPOSITE_SQL = """
+SELECT aoi_id, month, px_row, px_col, ndvi AS max_ndvi, scene_date AS best_date, b02 AS blue, b03 AS green,
+       b04 AS red, b08 AS nir, n_samples
+FROM (SELECT *, count(*) OVER (PARTITION BY aoi_id, month, px_row, px_col) AS n_samples,
+             row_number() OVER (PARTITION BY aoi_id, month, px_row, px_col ORDER BY ndvi DESC, scene_date) AS rn
+      FROM (SELECT DISTINCT p.*, CAST(date_trunc('month', scene_date) AS DATE) AS month,
+                   (b08 - b04)::DOUBLE / (b08 + b04) AS ndvi
+            FROM scene_pixels p JOIN lookup l ON l.aoi_id = p.aoi_id AND l.date = p.scene_date
+            WHERE l.scene_status = 'present' AND b04 + b08 > 0))
+WHERE rn = 1"""
+
 MISSING_RASTERS_SQL = """
 SELECT l.aoi_id, l.date, l.scene_status FROM lookup l
 WHERE l.scene_status IN ('present', 'cloudy')

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from fieldpulse.functions.dates import check_range
+
 UNKNOWN_ERROR = "Unknown error"
 UNKNOWN_CROP = "unknown"
 PROCESSED = "processed"
@@ -77,7 +79,37 @@ def retried_tasks(tasks: DataFrame) -> DataFrame:
                     "first_status", "final_status"))
 
 
+def task_log_reconciliation(latest: DataFrame, results: DataFrame, start, end) -> DataFrame:
+    """The task log's final results against results rebuilt from the scenes, on
+    every date of the range that the log covers: who processed which field, and
+    how far the mean NDVI moves."""
+    s, e = check_range(start, end)
+    old = (latest.where(F.col("run_date").between(F.lit(s), F.lit(e)))
+           .select(F.col("run_date").alias("date"), "field_id", F.col("status").alias("old_status"),
+                   F.col("ndvi_mean").alias("old_ndvi"), F.lit(True).alias("in_old")))
+    new = (results.join(old.select("date").distinct(), "date", "left_semi")
+           .select("date", "field_id", F.col("status").alias("new_status"),
+                   F.col("ndvi_mean").alias("new_ndvi"), F.lit(True).alias("in_new")))
+    old_ok, new_ok = F.col("old_status").eqNullSafe(PROCESSED), F.col("new_status").eqNullSafe(PROCESSED)
+    verdict = (F.when(F.col("in_new").isNull(), "old_only").when(F.col("in_old").isNull(), "new_only")
+               .when(old_ok & new_ok, "both_processed").when(old_ok, "lost").when(new_ok, "gained")
+               .otherwise("both_failed"))
+    return old.join(new, ["date", "field_id"], "full").select(
+        "date", "field_id", "old_status", "new_status", verdict.alias("verdict"),
+        F.when(old_ok & new_ok, F.col("new_ndvi") - F.col("old_ndvi")).alias("ndvi_diff"))
+
+
 # Reference SQL (DuckDB).  CTE: latest (final attempt per field-day).
+TASK_LOG_RECONCILIATION_SQL = """
+SELECT coalesce(o.run_date, n.date) AS date, coalesce(o.field_id, n.field_id) AS field_id,
+       o.status AS old_status, n.status AS new_status,
+       CASE WHEN n.field_id IS NULL THEN 'old_only' WHEN o.field_id IS NULL THEN 'new_only'
+            WHEN coalesce(o.status = 'processed', false) THEN CASE WHEN n.status = 'processed' THEN 'both_processed' ELSE 'lost' END
+            WHEN n.status = 'processed' THEN 'gained' ELSE 'both_failed' END AS verdict,
+       CASE WHEN o.status = 'processed' AND n.status = 'processed' THEN n.ndvi_mean - o.ndvi_mean END AS ndvi_diff
+FROM (SELECT * FROM latest WHERE run_date BETWEEN (SELECT start_d FROM params) AND (SELECT end_d FROM params)) o
+FULL JOIN (SELECT * FROM results WHERE date IN (SELECT run_date FROM latest)) n
+  ON n.field_id = o.field_id AND n.date = o.run_date"""
 LATEST_TASKS_CTE = """
 latest AS (
   SELECT run_date, field_id, crop_type, status, error, days_since_planting, attempt,

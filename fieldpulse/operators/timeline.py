@@ -13,7 +13,6 @@ from fieldpulse.operators.rollups import observed
 from fieldpulse.schemas import INELIGIBLE, OBSERVED
 
 
-
 def _by_field():
     return Window.partitionBy("field_id").orderBy("date")
 
@@ -29,6 +28,37 @@ def ndvi_change(product: DataFrame) -> DataFrame:
                       F.datediff("date", "prev_date").alias("days_between"))
 
 
+def growing_season_metrics(product: DataFrame) -> DataFrame:
+    """When each field turned green and faded, from its daily NDVI curve.
+
+    The curve joins the observed days by straight lines.  A field is green from
+    the first to the last day that reaches ``half_level``, the middle between
+    its lowest and highest observed NDVI; ``ndvi_sum`` adds the curve over
+    these days.  A value less than 1e-9 below the level counts as reaching it.
+    """
+    w, whole = _by_field(), Window.partitionBy("field_id")
+    obs = observed(product).select(
+        "field_id", "crop_type", "date", "ndvi",
+        F.lead("date").over(w).alias("next_date"), F.lead("ndvi").over(w).alias("next_ndvi"),
+        ((F.min("ndvi").over(whole) + F.max("ndvi").over(whole)) / 2).alias("half_level"))
+    gap = F.coalesce(F.datediff("next_date", "date"), F.lit(1))
+    days = obs.select("*", gap.alias("gap"), F.explode(F.sequence(F.lit(0), gap - 1)).alias("k"))
+    value = F.when(F.col("k") == 0, F.col("ndvi")).otherwise(
+        F.col("ndvi") + (F.col("next_ndvi") - F.col("ndvi")) * F.col("k") / F.col("gap"))
+    curve = days.withColumn("day", F.date_add("date", F.col("k"))).withColumn("value", value)
+    green = F.when(F.col("value") >= F.col("half_level") - 1e-9, F.col("day"))
+    # One field's curve has at most one entry per day of the range.
+    fields = curve.groupBy("field_id", "crop_type", "half_level").agg(
+        F.count_if(F.col("k") == 0).alias("observed_days"),
+        F.min(green).alias("greenup_date"), F.max(green).alias("fade_date"),
+        F.array_sort(F.collect_list(F.struct("day", "value"))).alias("curve"))
+    season = F.filter("curve", lambda d: d["day"].between(F.col("greenup_date"), F.col("fade_date")))
+    return fields.select(
+        "field_id", "crop_type", "observed_days", "half_level", "greenup_date", "fade_date",
+        F.datediff("fade_date", "greenup_date").alias("season_days"),
+        F.aggregate(season, F.lit(0.0), lambda total, d: total + d["value"]).alias("ndvi_sum"))
+
+
 def peak_ndvi_date(product: DataFrame) -> DataFrame:
     """Highest observed NDVI per field and the earliest date reaching it."""
     obs = observed(product)

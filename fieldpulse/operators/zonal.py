@@ -1,11 +1,11 @@
 """Zonal statistics: NDVI and band statistics over each field's mask pixels.
 
-Distinct pixel rows (hash-partitioned by pixel position) are joined to the
-mask on ``(aoi_id, px_row, px_col)``; Spark picks a broadcast join when the
-mask turns out small at run time and a shuffle join otherwise.  The
-aggregation per (field, date) uses only algebraic aggregates, so partial
-aggregates are combined before the shuffle and a large field costs no more
-than a small one.
+Pixel rows are joined to the mask on ``(aoi_id, px_row, px_col)`` first, so
+pixels outside every field are dropped before anything else; with a broadcast
+mask they never leave the task that read them.  Copies are then removed among
+the rows left, partitioned by field, date and pixel row: a field's pixels stay
+together enough for partial aggregates to shrink them, and a large field is
+still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from fieldpulse.functions.bands import pixel_ndvi
-from fieldpulse.sources.pixels import PIXEL_KEY, distinct_pixels
+from fieldpulse.schemas import OBSERVED
+from fieldpulse.sources.pixels import PIXEL_KEY, pixel_rows
 
 
 def field_pixels(mask: DataFrame, pixels: DataFrame, start=None, end=None) -> DataFrame:
-    """Mask pixels with a raster row: field_id, aoi_id, date, red, nir, ndvi."""
-    uniq = distinct_pixels(pixels, start, end)
-    joined = uniq.join(mask.select("field_id", *PIXEL_KEY), PIXEL_KEY)
-    return joined.select("field_id", "aoi_id", F.col("scene_date").alias("date"),
-                         F.col("b04").alias("red"), F.col("b08").alias("nir"),
-                         pixel_ndvi(F.col("b08"), F.col("b04")).alias("ndvi"))
+    """Mask pixels with a raster row, copies removed: field_id, aoi_id, date,
+    px_row, px_col, red, nir, ndvi."""
+    inside = pixel_rows(pixels, start, end).join(mask.select("field_id", *PIXEL_KEY), PIXEL_KEY)
+    uniq = (inside.repartition("field_id", "scene_date", "px_row")
+            .dropDuplicates(["field_id", "scene_date", *PIXEL_KEY]))
+    return uniq.select("field_id", "aoi_id", F.col("scene_date").alias("date"), "px_row", "px_col",
+                       F.col("b04").alias("red"), F.col("b08").alias("nir"),
+                       pixel_ndvi(F.col("b08"), F.col("b04")).alias("ndvi"))
 
 
 ZONAL_COLUMNS = ["field_id", "date", "mean_ndvi", "n_pixels", "n_valid"]
@@ -65,6 +68,19 @@ def zonal_band_stats(mask: DataFrame, pixels: DataFrame, start=None, end=None) -
     )
 
 
+def within_field_variation(field_px: DataFrame, product: DataFrame) -> DataFrame:
+    """How each pixel of a field compares with the field itself: the pixel's
+    mean NDVI over its valid observed dates, the field's mean over the same
+    dates, and their ratio.  A pixel shared by fields has a row for each."""
+    days = (product.where(F.col("status") == OBSERVED)
+            .select("field_id", "date", F.col("ndvi").alias("field_ndvi")))
+    valid = field_px.where(F.col("ndvi").isNotNull()).join(days, ["field_id", "date"])
+    return valid.groupBy("field_id", "px_row", "px_col").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.avg("ndvi").alias("pixel_mean"),
+        F.avg("field_ndvi").alias("field_mean"),
+    ).withColumn("relative_ndvi", F.try_divide("pixel_mean", "field_mean"))
+
+
 # Reference SQL (DuckDB).  CTEs: upix, zonal (needs mask).
 ZONAL_CTE = """
 upix AS (SELECT DISTINCT aoi_id, scene_date, px_row, px_col, b04, b08 FROM scene_pixels),
@@ -78,6 +94,13 @@ zonal AS (
 )"""
 
 ZONAL_NDVI_SQL = "SELECT field_id, date, mean_ndvi, n_pixels, n_valid FROM zonal"
+WITHIN_FIELD_VARIATION_SQL = """
+SELECT m.field_id, m.px_row, m.px_col, count(*) AS n_dates, avg((b08 - b04)::DOUBLE / (b08 + b04)) AS pixel_mean,
+       avg(p.ndvi) AS field_mean,
+       CASE WHEN avg(p.ndvi) <> 0 THEN avg((b08 - b04)::DOUBLE / (b08 + b04)) / avg(p.ndvi) END AS relative_ndvi
+FROM product p JOIN mask m ON m.field_id = p.field_id
+JOIN upix u ON u.aoi_id = m.aoi_id AND u.px_row = m.px_row AND u.px_col = m.px_col AND u.scene_date = p.date
+WHERE p.status = 'observed' AND b04 + b08 <> 0 GROUP BY ALL"""
 ZONAL_BAND_STATS_SQL = """
 SELECT m.field_id, u.scene_date AS date, count(*) AS n_pixels,
        min(u.b04) AS red_min, max(u.b04) AS red_max, avg(u.b04) AS red_mean, stddev_pop(u.b04) AS red_std,

@@ -18,7 +18,6 @@ from fieldpulse.functions.dates import check_range
 from fieldpulse.operators.scenes import scene_lookup
 from fieldpulse.operators.scenes import dates_to_rerun
 from fieldpulse.plans.field_day_plan import FieldDayPlan
-from fieldpulse.schemas import FIELD_CHECK_REASONS
 from fieldpulse.session import checkpointed
 from fieldpulse.sinks import writers
 from fieldpulse.sources.tables import Inputs
@@ -103,11 +102,5 @@ def run_late_scene_rerun(inputs: Inputs, data_root: str, start, end, cutoff) ->
                   checkpointed(rerun(first.product_with_aoi, full.product_with_aoi)), [r.date for r in dates.collect()])
 
 
-def field_check_passing(plan: FieldDayPlan) -> DataFrame:
-    """AOI ids passing the field checks (scene checks ignored)."""
-    bad = plan.rejections.where(F.col("reason").isin(*FIELD_CHECK_REASONS)).select("aoi_id")
-    return plan.inputs.aois.select("aoi_id").join(bad, "aoi_id", "left_anti")
-
-
 __all__ = ["run_backfill", "run_single_date", "run_late_scene_rerun", "scene_records",
            "field_snapshot", "scene_lookup", "RunResult"]

@@ -84,9 +84,9 @@ class FieldDayPlan:
     @cached_property
     def zonal(self) -> DataFrame:
         """Zonal NDVI statistics over the range (all fields passing the field
-        checks).  The mask is broadcast only when its row count is within the
+        checks).  The mask is broadcast only when its size is within the
         broadcast bound; otherwise both sides meet in a shuffle join on the
-        pixel key, on which the pixel side is already partitioned."""
+        pixel key."""
         px = field_pixels(broadcast_if_small(self.mask), self.inputs.scene_pixels,
                           self.start, self.end)
         return checkpointed(zonal_ndvi_of(px))

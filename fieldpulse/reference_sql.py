@@ -74,6 +74,11 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "task_error_summary": _with([tasks.LATEST_TASKS_CTE], tasks.TASK_ERROR_SUMMARY_SQL),
         "retried_tasks": _with([], tasks.RETRIED_TASKS_SQL),
     }
+    out["aoi_scene_quality_trend"] = _with(scene, scenes.AOI_SCENE_QUALITY_TREND_SQL)
+    out["monthly_ndvi_composite"] = _with(scene, scenes.MONTHLY_NDVI_COMPOSITE_SQL)
+    out["within_field_variation"] = _with(build, zonal.WITHIN_FIELD_VARIATION_SQL)
+    results = f"results AS ({fdp.FIELD_RESULTS_SQL.strip()})"
+    out["task_log_reconciliation"] = _with(build + [tasks.LATEST_TASKS_CTE, results], tasks.TASK_LOG_RECONCILIATION_SQL)
     out["pixel_ndvi"] = _with([], pixels.PIXEL_NDVI_SQL)
     out["iso_dates"] = _with([], ISO_DATES_SQL)
     out["scene_pixels"] = _with(scene, scenes.SCENE_PIXELS_SQL)
@@ -102,6 +107,8 @@ def all_reference_sql(start=SEASON_START, end=SEASON_END) -> dict[str, str]:
         "crop_status_rollup": rollups.CROP_STATUS_ROLLUP_SQL,
         "product_row_count": rollups.PRODUCT_ROW_COUNT_SQL,
         "crop_ndvi_curve": rollups.CROP_NDVI_CURVE_SQL,
+        "crop_ndvi_anomalies": rollups.CROP_NDVI_ANOMALIES_SQL,
+        "growing_season_metrics": rollups.GROWING_SEASON_METRICS_SQL,
         "weekly_field_ndvi": rollups.WEEKLY_FIELD_NDVI_SQL,
         "ndvi_change": rollups.NDVI_CHANGE_SQL,
         "peak_ndvi_date": rollups.PEAK_NDVI_DATE_SQL,

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 # Settings the jobs are written for.  Adaptive execution lets Spark turn a
 # sort-merge join into a broadcast join when a side turns out small at run
@@ -110,16 +111,36 @@ def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in memory of a side that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a (checkpointed) side only when its row count is within a
+def bytes_in_memory(df: DataFrame) -> int:
+    """Size of a table of numbers, dates and texts as Spark's joins hold it: a
+    row header and eight bytes a column, with the texts' own bytes."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    row = sum(texts, F.lit(16 + 8 * len(df.columns)))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a (checkpointed) side only when its measured size is within a
     bound; beyond it the join stays a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if bytes_in_memory(df) <= max_bytes else df
+
+
+# Rows that one task generates when tables are expanded (grids, rasters, tiles).
+GENERATED_ROWS = 1 << 16
+
+
+def spread(df: DataFrame, rows_to_generate: int, *keys: str) -> DataFrame:
+    """``df`` over as many tasks as the rows that are about to be generated from
+    it need.  A small table sits in one task, which would otherwise generate
+    them all.  Beyond the session's number of shuffle partitions tasks grow
+    first, up to 256 times as many rows each."""
+    wanted = -(-rows_to_generate // GENERATED_ROWS)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(1, min(wanted, usual), wanted >> 8), *keys)
 
 
 _SHIPPED: set[str] = set()

@@ -9,6 +9,8 @@ Layout below a data root:
 * ``reports/date=D/``              daily task reports (JSON)
 * ``rejections/``                  AOIs rejected by the last build
 * ``quarantine/field_master/``      field master rows failing their checks
+* ``quarantine/<table>/``           rejected files of a table, whole
+* ``landing/areas/``               name and bounding box of loaded field masters
 """
 
 from __future__ import annotations
@@ -42,8 +44,12 @@ def rejections_path(root: str) -> str:
     return f"{root.rstrip('/')}/rejections"
 
 
-def quarantine_path(root: str) -> str:
-    return f"{root.rstrip('/')}/quarantine/field_master"
+def quarantine_path(root: str, name: str = "field_master") -> str:
+    return f"{root.rstrip('/')}/quarantine/{name}"
+
+
+def areas_path(root: str) -> str:
+    return f"{root.rstrip('/')}/landing/areas"
 
 
 def _dynamic(writer):
@@ -60,7 +66,7 @@ def replace_without_rows(rows: DataFrame, path: str, dates: Iterable[date]) -> N
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/date={day}")
 
 
-def write_product(product: DataFrame, root: str, dates: Iterable[date] = ()) -> str:
+def write_product(product: DataFrame, root: str, dates: Iterable[date] = (), keys: tuple[str, ...] = ()) -> str:
     """Store field-days as typed Parquet partitioned by date.
 
     Rows are rebalanced on ``date`` first: adaptive execution sends each
@@ -68,12 +74,12 @@ def write_product(product: DataFrame, root: str, dates: Iterable[date] = ()) ->
     size over several, so a date becomes as many files as its size needs
     instead of every task writing a small file for every date.  Only the
     dates present and those in ``dates``, the dates that were built, are
-    replaced.
+    replaced.  ``keys`` are columns to store beside the product's own.
     """
     path = product_path(root)
-    rows = product.select(*FIELD_DAYS_COLUMNS).hint("rebalance", "date")
-    _dynamic(rows.write.partitionBy("date")).parquet(path)
-    replace_without_rows(product.select(*FIELD_DAYS_COLUMNS), path, dates)
+    rows = product.select(*keys, *FIELD_DAYS_COLUMNS)
+    _dynamic(rows.hint("rebalance", "date").write.partitionBy("date")).parquet(path)
+    replace_without_rows(rows, path, dates)
     return path
 
 
@@ -104,8 +110,14 @@ def write_rejections(rejections: DataFrame, root: str) -> str:
     return path
 
 
-def write_quarantine(bad_rows: DataFrame, root: str) -> str:
-    path = quarantine_path(root)
+def write_areas(areas: DataFrame, root: str) -> str:
+    path = areas_path(root)
+    areas.write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_quarantine(bad_rows: DataFrame, root: str, name: str = "field_master") -> str:
+    path = quarantine_path(root, name)
     bad_rows.write.mode("overwrite").parquet(path)
     return path
 

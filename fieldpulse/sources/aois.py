@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fieldpulse.schemas import DEFAULT_AOI_NAME, GRID_CRS
+from fieldpulse.session import spread
 
 
 def aoi_scan(aois: DataFrame) -> DataFrame:
@@ -40,15 +41,21 @@ def pixel_y(north: Column, dy: Column, px_row: Column) -> Column:
     return north - (px_row.cast("double") + 0.5) * dy
 
 
+def grid_cells(aois: DataFrame) -> int:
+    """Number of pixels of all AOI grids."""
+    return aois.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
+
+
 def pixel_grid(aois: DataFrame) -> DataFrame:
     """Every pixel of every AOI grid with its centre coordinates.
 
-    Rows are generated per AOI row and then per pixel, so one large grid is
-    spread over many output rows without building an array of its size.
+    Grid rows are generated first and spread over tasks; each task then
+    generates their pixels, so one large grid is the work of many tasks.
     """
     grids = aoi_grids(aois).where((F.col("width") > 0) & (F.col("height") > 0))
     by_row = grids.select("aoi_id", "west", "north", "dx", "dy", "width",
                           F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("px_row"))
+    by_row = spread(by_row, grid_cells(aois), "aoi_id", "px_row")
     cells = by_row.select("aoi_id", "px_row", "west", "north", "dx", "dy",
                           F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("px_col"))
     return cells.select(

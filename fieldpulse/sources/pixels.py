@@ -2,12 +2,10 @@
 
 ``scene_pixels`` is by far the largest table.  A pixel row delivered twice
 is an identical copy, so removing copies is a shuffle keyed by the pixel.
-The shuffle is hashed on ``(aoi_id, px_row, px_col)`` only: that one
-exchange both groups the copies (the date is an extra grouping key inside
-the same partition) and already satisfies the partitioning of the later
-join to the polygon mask, so the big table crosses the network once.
-Keying on the pixel, not on ``(aoi_id, date)``, also spreads a large AOI
-over every task.
+The shuffle is hashed on ``(aoi_id, px_row, px_col)``, not on ``(aoi_id,
+date)``, which spreads a large AOI over every task.  Jobs that need only the
+pixels of some fields start from ``pixel_rows`` and remove copies after the
+join that drops the others (see ``operators/zonal.py``).
 """
 
 from __future__ import annotations
@@ -27,16 +25,20 @@ def _in_range(pixels: DataFrame, start, end) -> DataFrame:
     return pixels.where(F.col("scene_date").between(F.lit(s), F.lit(e)))
 
 
-def distinct_pixels(pixels: DataFrame, start=None, end=None,
-                    bands: tuple[str, ...] = ("b04", "b08")) -> DataFrame:
-    """One row per (aoi_id, scene_date, px_row, px_col) with the given bands.
+def pixel_rows(pixels: DataFrame, start=None, end=None,
+               bands: tuple[str, ...] = ("b04", "b08")) -> DataFrame:
+    """Pixel rows as delivered, copies included, with the given bands.
 
     Only the requested bands are read from Parquet, and a date range is
     pushed into the scan.
     """
-    cols = ["aoi_id", "scene_date", "px_row", "px_col", *bands]
-    picked = _in_range(pixels, start, end).select(*cols)
-    return (picked.repartition(*PIXEL_KEY)
+    return _in_range(pixels, start, end).select("scene_date", *PIXEL_KEY, *bands)
+
+
+def distinct_pixels(pixels: DataFrame, start=None, end=None,
+                    bands: tuple[str, ...] = ("b04", "b08")) -> DataFrame:
+    """One row per (aoi_id, scene_date, px_row, px_col) with the given bands."""
+    return (pixel_rows(pixels, start, end, bands).repartition(*PIXEL_KEY)
             .dropDuplicates(["aoi_id", "scene_date", "px_row", "px_col"]))
 
 

@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of delivered files: ``aoi_id`` and the file's ``content``."""
+    return spark.read.schema("aoi_id long, content string").parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The five monitoring tables of one data folder (lazily read)."""
