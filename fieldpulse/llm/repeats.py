@@ -22,9 +22,9 @@ for each block.  Windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cached_property
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +85,21 @@ class Passages:
         self.starts = offsets_of(counts)
         coded = pa.array(list(chain.from_iterable(documents)), pa.binary()).dictionary_encode()
         self.codes = coded.indices.to_numpy()
-        words = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))[self.codes]
-        self.phrases, self.windows = _run_hashes(words, PHRASE), _run_hashes(words, WINDOW)
-        self.whole = np.arange(len(words)) + WINDOW <= np.repeat(self.starts[1:], counts)
-        self.standing = _least(self.phrases, WINDOW - PHRASE + 1)
+        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+        self.words = hashes[self.codes]
+        self.whole = np.arange(len(self.codes)) + WINDOW <= np.repeat(self.starts[1:], counts)
+
+    @cached_property
+    def phrases(self) -> np.ndarray:
+        return _run_hashes(self.words, PHRASE)
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        return _run_hashes(self.words, WINDOW)
+
+    @cached_property
+    def standing(self) -> np.ndarray:
+        return _least(self.phrases, WINDOW - PHRASE + 1)
 
     def chosen(self) -> np.ndarray:
         """Where a phrase lies that stands for a window around it."""
@@ -168,14 +179,15 @@ def _without_repeats(documents, earlier):
     text = Passages(words)
     at = np.flatnonzero(text.whole)
     _, first = np.unique(text.windows[at], return_index=True)
-    again = np.isin(text.windows[at], earlier.column("window").to_numpy().view(np.uint64))
-    again[np.setdiff1d(np.arange(len(at)), first)] = True
+    again = np.ones(len(at), bool)
+    again[first] = np.isin(text.windows[at[first]], earlier.column("window").to_numpy().view(np.uint64))
     change = np.zeros(len(text.codes) + 1, np.int64)
     change[at[again]] += 1
     change[at[again] + WINDOW] -= 1
     kept = np.cumsum(change)[:-1] == 0
-    texts = [b" ".join(w for w, k in zip(own, kept[a:a + len(own)].tolist()) if k) for own, a in zip(words, text.starts.tolist())]
     removed = offsets_of(~kept)[text.starts]
+    texts = [b" ".join(compress(own, kept[a:a + len(own)].tolist()) if n else own)
+             for own, a, n in zip(words, text.starts.tolist(), np.diff(removed).tolist())]
     return pa.table({"doc_id": documents.column("doc_id"), "text": pa.array(texts, pa.binary()).cast(pa.string()),
                      "n_words": pa.array(np.diff(text.starts)), "n_removed": pa.array(np.diff(removed))})
 
