@@ -111,7 +111,7 @@ def distinct_entries(catalog: DataFrame) -> DataFrame:
 def scene_arrival_latency(catalog: DataFrame) -> DataFrame:
     """Hours from midnight UTC of the scene date to arrival, per AOI."""
     e = distinct_entries(catalog)
-    hours = (F.unix_micros("received_at") - F.unix_micros(F.col("date").cast("timestamp"))) / 3.6e9
+    hours = (F.unix_micros("received_at") - F.unix_date("date") * F.lit(86_400_000_000)) / 3.6e9
     e = e.withColumn("latency_hours", hours)
     return e.groupBy("aoi_id").agg(
         F.count(F.lit(1)).alias("n_entries"),
