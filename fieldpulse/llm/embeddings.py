@@ -2,8 +2,12 @@
 
 Every vector is described by its nearest reference points in order (as in
 Chavez et al., 2008).  Each reference point has an inverted list of the vectors
-that name it (Tellez et al., 2013); vectors that meet in a list and share enough
-reference points are candidates, and their cosine decides.
+that name it (Tellez et al., 2013); vectors that meet in a list are candidates,
+and their cosine decides.
+
+Reference points lie at least twice the linking angle apart, so that a dense
+group has few of them and its members name the same.  A vector names no point
+that none of its possible links has as its nearest.
 
 Equal vectors are one entry with a count, so copies are never paired.  A long
 list is cut into chunks, and each two chunks meet in a task of their own.  Tasks
@@ -23,8 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from fieldpulse.operators.components import connected_components
 from fieldpulse.session import checkpointed, ship_library
 
-NAMED = 12        # reference points that describe a vector
-SHARED = 3        # of them that candidates have in common
+NAMED = 12        # most reference points that describe a vector
 MAX_PIVOTS = 4096
 CHUNK = 1500
 
@@ -38,21 +41,51 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _describe(pivots: np.ndarray):
+def _apart(sample: np.ndarray, min_cosine: float, most: int) -> np.ndarray:
+    """Vectors of a sample, in its order, of which no two lie within twice the
+    angle of ``min_cosine``."""
+    limit = math.cos(min(math.pi, 2 * math.acos(min_cosine)))
+    free, chosen = np.ones(len(sample), bool), []
+    while free.any() and len(chosen) < most:
+        chosen.append(int(free.argmax()))
+        free &= sample @ sample[chosen[-1]] < limit
+        free[chosen[-1]] = False
+    return sample[chosen]
+
+
+def _describe(pivots: np.ndarray, min_cosine: float):
+    # If a vector is nearest to q, and one that it links with to p, then it lies
+    # at most this far on the side of q of the plane between the two.
+    reach = math.sqrt(1 - min_cosine ** 2) + 1e-9 if min_cosine > 0 else math.inf
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = min(NAMED, len(pivots))
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 near = _matrix(part.column("embedding"), pivots.shape[1]) @ pivots.T
-                order = np.argsort(-near, axis=1, kind="stable")[:, :named].astype(np.int32)
-                lists = pa.ListArray.from_arrays(np.arange(0, order.size + 1, named, dtype=np.int32), order.ravel())
+                order = np.argsort(-near, axis=1, kind="stable")[:, :NAMED].astype(np.int32)
+                near = np.take_along_axis(near, order, axis=1)
+                named = np.empty(order.shape, bool)
+                for k in range(order.shape[1]):
+                    between = np.linalg.norm(pivots[order[:, 0]] - pivots[order[:, k]], axis=1)
+                    named[:, k] = near[:, 0] - near[:, k] <= reach * between
+                offsets = np.concatenate([[0], named.sum(axis=1).cumsum()]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, order[named])
                 yield pa.record_batch([*part.columns, lists], names=[*part.schema.names, "pivots"])
     return describe
 
 
-def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest member that links a-b join each of n members with."""
+def _joined(hit: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """Smallest member that links join each of n members with; ``hit`` has the
+    links between the members ``left`` and ``right``, both in order."""
+    # Each member follows its smallest link, which leaves few links of a dense group.
+    tree = np.arange(n)
+    tree[left] = np.where(hit.any(axis=1), np.minimum(left, right[hit.argmax(axis=1)]), left)
+    tree[right] = np.minimum(tree[right], np.where(hit.any(axis=0), left[hit.argmax(axis=0)], right))
+    while (tree[tree] != tree).any():
+        tree = tree[tree]
+    a, b = np.nonzero(hit & (tree[left][:, None] != tree[right]))
+    a, b = tree[left[a]], tree[right[b]]
     label = np.arange(n)
     while True:
         before = label.copy()
@@ -61,7 +94,7 @@ def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         np.minimum.at(label, b, least)
         label = label[label]
         if (label == before).all():
-            return label
+            return label[tree]
 
 
 def _compare(min_cosine: float):
@@ -72,28 +105,25 @@ def _compare(min_cosine: float):
         table = {c: group.column(c).combine_chunks() for c in ("first", "copies", "chunk", "embedding", "pivots")}
         first, copies, chunk = (table[c].to_numpy() for c in ("first", "copies", "chunk"))
         unit = _matrix(table["embedding"], int(np.diff(table["embedding"].offsets.to_numpy()).max()))
-        named = table["pivots"].flatten().to_numpy().reshape(len(first), -1)
         left, right = np.flatnonzero(chunk == one), np.flatnonzero(chunk == two)
-        points, place = np.unique(named, return_inverse=True)
-        names = np.zeros((len(first), len(points)), np.float32)
-        names[np.arange(len(first))[:, None], place.reshape(named.shape)] = 1
-        enough = names[left] @ names[right].T >= min(SHARED, named.shape[1])
-        a, b = np.nonzero(enough & (unit[left] @ unit[right].T >= min_cosine))
-        a, b = left[a], right[b]
+        hit = unit[left] @ unit[right].T >= min_cosine
         if one == two:
-            a, b = a[a < b], b[a < b]
-        links = np.zeros(len(first), np.int64)
-        for part in range(0, len(a), 100_000):
-            i, j = a[part:part + 100_000], b[part:part + 100_000]
-            # A pair counts in the list of the smallest reference point it shares.
-            shared = names[i] * names[j] > 0
-            own = points[shared.argmax(axis=1)] == pivot
-            np.add.at(links, i[own], copies[j[own]])
-            np.add.at(links, j[own], copies[i[own]])
-        root = _joined(a, b, len(first))
+            hit = np.triu(hit, 1)
+        # A pair counts in the list of the smallest reference point it shares.
+        named = table["pivots"].flatten().to_numpy()
+        owner = np.repeat(np.arange(len(first)), np.diff(table["pivots"].offsets.to_numpy()))
+        points, place = np.unique(named[named < pivot], return_inverse=True)
+        earlier = np.zeros((len(first), len(points)), np.float32)
+        earlier[owner[named < pivot], place] = 1
+        own = (hit & (earlier[left] @ earlier[right].T == 0)).astype(float)
+        links = np.zeros(len(first))
+        links[left] += own @ copies[right]
+        links[right] += copies[left] @ own
         seen = np.zeros(len(first), bool)
-        seen[a] = seen[b] = True
-        return pa.table({"first": first[seen], "links": links[seen], "root": first[root][seen]})
+        seen[left] |= hit.any(axis=1)
+        seen[right] |= hit.any(axis=0)
+        root = _joined(hit, left, right, len(first))
+        return pa.table({"first": first[seen], "links": links[seen].astype(np.int64), "root": first[root][seen]})
     return compare
 
 
@@ -108,8 +138,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     with nothing; so do vectors of different lengths.  No link is below
     ``min_cosine``; the index finds nearly all above.
 
-    Reference points are a sample of the vectors, by a hash of their ids: twice
-    the square root of their number, from 64 to ``MAX_PIVOTS``.
+    Reference points are taken from a sample of the vectors, by a hash of their
+    ids: at most twice the square root of their number, from 64 to ``MAX_PIVOTS``.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -119,12 +149,12 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     entries = checkpointed(rows.where("entry IS NOT NULL").groupBy("entry", "label").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")))
     n = entries.count()
-    sample = min(MAX_PIVOTS, max(64, 2 * math.isqrt(n)))
-    chosen = entries.select("embedding", F.xxhash64("first").alias("h")).orderBy("h").limit(sample).toArrow()
+    most = min(MAX_PIVOTS, max(64, 2 * math.isqrt(n)))
+    chosen = entries.select("embedding", F.xxhash64("first").alias("h")).orderBy("h").limit(2 * most).toArrow()
     if n:
         width = entries.agg(F.max(F.size("embedding"))).first()[0]
-        pivots = _matrix(chosen.column("embedding").combine_chunks(), width)
-        found = checkpointed(_lists(entries, pivots).applyInArrow(_compare(min_cosine), "first long, links long, root long"))
+        pivots = _apart(_matrix(chosen.column("embedding").combine_chunks(), width), min_cosine, most)
+        found = checkpointed(_lists(entries, pivots, min_cosine).applyInArrow(_compare(min_cosine), "first long, links long, root long"))
         labels = connected_components(found.where("first != root").select(F.col("first").alias("a"), F.col("root").alias("b")))
         links = found.groupBy("first").agg(F.sum("links").alias("links"))
         entries = entries.join(links, "first", "left").join(labels, F.col("first") == F.col("node"), "left")
@@ -138,11 +168,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
-def _lists(entries: DataFrame, pivots: np.ndarray):
+def _lists(entries: DataFrame, pivots: np.ndarray, min_cosine: float):
     """The inverted lists, long ones as pairs of chunks."""
     fields = "first long, copies long, label string, embedding array<double>"
     plain = entries.select("first", "copies", F.concat_ws(":", "label", F.size("embedding")).alias("label"), F.col("embedding").cast("array<double>"))
-    described = checkpointed(plain.mapInArrow(_describe(pivots), fields + ", pivots array<int>"))
+    described = checkpointed(plain.mapInArrow(_describe(pivots, min_cosine), fields + ", pivots array<int>"))
     named = described.withColumn("pivot", F.explode("pivots"))
     lengths = described.select("label", F.explode("pivots").alias("pivot")).groupBy("label", "pivot").agg(
         F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))

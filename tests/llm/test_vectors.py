@@ -36,3 +36,17 @@ def test_links_equal_all_pairs(spark, monkeypatch, chunk):
     assert np.mean([r.component_id == component[i] for i, r in found.items()]) > 0.95
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
     assert embeddings.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("cosine", [0.95, 0.9])
+def test_links_inside_a_large_dense_group(spark, cosine):
+    noise = np.random.default_rng(1)
+    unit = noise.normal(size=(6000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit[::3] = np.sqrt(cosine) * unit[1] + np.sqrt(1 - cosine) * unit[::3]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    docs = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(unit)], "vec_id long, label int, embedding array<double>")
+    found = np.array([r.n_links for r in embeddings.near_duplicates(docs).orderBy("vec_id").collect()])
+    assert (found <= wanted).all()
+    assert found.sum() >= 0.99 * wanted.sum() > 0
