@@ -32,9 +32,10 @@ SPREADS = (0.05, 0.05, 0.15, 0.12)
 CORE_SHARE = 0.75
 STEPS = 4
 MIN_GROUP = 200
-# Squared distance from which a document is rejected, where the median distance
-# is at least that of a normal distribution (a chi-square of four degrees).
-MAX_DISTANCE = 50.0
+# Squared distance from which a document is rejected, the 99.9% point of a
+# chi-square of four degrees, where the median distance is at least that of a
+# normal distribution.  With the least spreads, each statistic can reach it alone.
+MAX_DISTANCE = 18.47
 MEDIAN_DISTANCE = 3.357
 
 

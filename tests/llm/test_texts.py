@@ -107,6 +107,28 @@ def test_outliers_are_rejected_and_clean_texts_kept(spark):
     assert quality.good_documents(docs).columns == docs.columns
 
 
+def test_each_kind_of_repetition_rejects_alone(spark):
+    pick = random.Random(3)
+
+    def words(n):
+        return ["".join(pick.choices("abcdefgh", k=pick.randint(5, 9))) for _ in range(n)]
+
+    def lines(n):
+        return [" ".join(words(10)) for _ in range(n)]
+
+    clean = ["\n".join(lines(20)) for _ in range(380)]
+    clean += ["\n".join(own + own[:1]) for own in (lines(20) for _ in range(20))]
+    menus = ["\n".join(f"{line}\nNext\nBack" for line in lines(20)) for _ in range(10)]
+    phrases = ["\n".join(f"{line} {phrase}" for line in lines(20)) for phrase in (" ".join(words(5)) for _ in range(10))]
+    texts = clean + menus + phrases
+    docs = spark.createDataFrame([(i, t, "aa", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r for r in quality.quality_report(docs).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert all(rows[i].n_repeat_words == 0 and rows[i].n_dup_lines == 38 for i in range(400, 410))
+    assert all(rows[i].n_dup_lines == 0 and rows[i].n_repeat_words < 0.35 * rows[i].n_words for i in range(410, 420))
+    assert {i for i, r in rows.items() if r.kept} == set(range(400))
+
+
 def test_simhash_groups_equal_all_pairs(docs):
     from xxhash import xxh64_intdigest
 
