@@ -6,8 +6,9 @@ form.  Other words can give them away: as in C-sanitisation (Sanchez and Batet,
 how much of the value's information the term discloses.  It is estimated from
 the corpus: how many documents hold the value, the term, and the term near the
 value.  Terms that disclose more than the threshold are removed near the value.
-Copies of a passage are no evidence: a term must stand near a value in several
-different surroundings.
+Copies of a text are no evidence: a term must stand near a value in several
+different surroundings, or, as in a signature that never changes, in several
+documents that differ in the rest of their text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from fieldpulse.session import checkpointed, ship_library
 
 KINDS = ("email", "ip", "card", "phone", "term")
 NEAR = 8                # words on each side of a value that may reveal it
-MIN_SURROUNDINGS = 3
+MIN_SURROUNDINGS = 3    # or documents with different texts
+# Odd factors, one for each hash function of a document's sketch.
+SKETCH = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 MAX_DISCLOSURE = 0.8    # of the value's information
 FILTER_BITS = 1 << 20
 
@@ -114,11 +117,26 @@ def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     return rows
 
 
+def _rest(text: str, nearby: list[dict]) -> list[int] | None:
+    """Sketch of the words that are not near a value: the least hash of their
+    pairs by each hash function (Broder, 1997), so that near copies agree in most
+    places and other texts in hardly any.  None if there are no such words."""
+    from xxhash import xxh64_intdigest
+
+    near = {row["start"] for row in nearby}
+    values = [(row["start"], row["end"]) for row in nearby if row["term"] is None]
+    words = [m[0] for m in _WORD.finditer(text) if m.start() not in near and not any(a < m.end() and m.start() < b for a, b in values)]
+    if not words:
+        return None
+    pairs = np.array([xxh64_intdigest(f"{a} {b}".encode()) for a, b in zip(words, words[1:] or [""])], np.uint64)
+    return [int((pairs * np.uint64(k)).min().astype(np.int64)) for k in SKETCH]
+
+
 SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
 NEARBY = pa.struct([("value", pa.int64()), ("term", pa.int64()), ("around", pa.int64()), ("first", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 ADDED = "array<struct<start: long, kind: int, end: long>>"
 FOUND = ("doc_id long, text_hash long, spans array<struct<start: long, kind: int, end: long>>, nearby array<struct<"
-         "value: long, term: long, around: long, first: long, start: long, end: long>>")
+         "value: long, term: long, around: long, first: long, start: long, end: long>>, rest array<long>")
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +148,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nearby = [_nearby(t, s) if s else [] for t, s in zip(texts, spans)]
             yield pa.record_batch({"doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"),
                                    "spans": pa.array([[dict(zip(("start", "kind", "end"), x)) for x in s] for s in spans], pa.list_(SPAN)),
-                                   "nearby": pa.array(nearby, pa.list_(NEARBY))})
+                                   "nearby": pa.array(nearby, pa.list_(NEARBY)),
+                                   "rest": pa.array([_rest(t, n) if n else None for t, n in zip(texts, nearby)], pa.list_(pa.int64()))})
 
 
 def _count_terms(bits: np.ndarray):
@@ -154,6 +173,21 @@ def _count_terms(bits: np.ndarray):
     return count
 
 
+def _in_different_texts(found: DataFrame) -> DataFrame:
+    """Pairs (``value``, ``term``) that stand near each other in several
+    documents of which no two are near copies.  Documents with a value that
+    agree in any place of their sketches count as one."""
+    nearby = found.where("rest IS NOT NULL").select("rest", F.explode("nearby").alias("n")).select("rest", "n.value", "n.term")
+    different = nearby.where("term IS NULL").select("value", "rest")
+    for k in range(len(SKETCH)):
+        different = different.groupBy("value", F.col("rest")[k]).agg(F.min("rest").alias("rest")).select("value", "rest")
+    different = checkpointed(different)
+    often = different.groupBy("value").count().where(F.col("count") >= MIN_SURROUNDINGS)
+    different = different.join(often, "value", "left_semi")
+    return (nearby.where("term IS NOT NULL").join(different, ["value", "rest"], "left_semi").groupBy("value", "term")
+            .agg(F.count_distinct("rest").alias("texts")).where(F.col("texts") >= MIN_SURROUNDINGS))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs (``value``, ``term``) of hashes where the term near the value
     discloses more than ``MAX_DISCLOSURE`` of its information."""
@@ -161,7 +195,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     values = nearby.where("term IS NULL").groupBy("value").agg(F.sum("first").alias("n_value"))
     pairs = checkpointed(nearby.where("term IS NOT NULL").groupBy("value", "term")
                          .agg(F.sum("first").alias("n_both"), F.count_distinct("around").alias("surroundings"))
-                         .where(F.col("surroundings") >= MIN_SURROUNDINGS))
+                         .join(_in_different_texts(found), ["value", "term"], "left")
+                         .where((F.col("surroundings") >= MIN_SURROUNDINGS) | F.col("texts").isNotNull()))
     # A filter of fixed size keeps most other terms out of the count.
     place = F.pmod("term", F.lit(FILTER_BITS))
     bits = np.zeros(FILTER_BITS, bool)

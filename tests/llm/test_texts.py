@@ -223,6 +223,23 @@ def test_terms_that_reveal_a_value_are_removed(spark):
     assert clean[0] == "from0 to0 write [term] at [email] soon0 ok0" and clean[10] == texts[10] and clean[99] is None
 
 
+def test_names_in_a_fixed_signature_are_removed(spark):
+    pick = random.Random(6)
+
+    def words(n):
+        return ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    # Made-up people: one signs different letters, the other one letter with a word changed.
+    letters = [" ".join(words(40)) + "\nZorro Made, Editor z@made-up.example" for _ in range(5)]
+    letter = words(60)
+    copies = [" ".join([*letter[:k], "changed", *letter[k + 1:]]) + "\nQuux Made, Clerk q@made-up.example" for k in range(5)]
+    texts = letters + copies + [" ".join(words(20)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert all(clean[i] == texts[i].replace("Zorro", "[term]").replace("Editor", "[term]").replace("z@made-up.example", "[email]") for i in range(5))
+    assert all(clean[i] == texts[i].replace("q@made-up.example", "[email]") for i in range(5, 10))
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encode_like_whole_texts(name):
