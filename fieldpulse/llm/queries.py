@@ -11,7 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fieldpulse.llm.brown import class_model_scores
+from fieldpulse.llm.divergence import source_divergence
 from fieldpulse.llm.embeddings import near_duplicates
+from fieldpulse.llm.filters import failing_ids, filter_interactions
 from fieldpulse.llm.language import language_report
 from fieldpulse.llm.mixing import mix_report
 from fieldpulse.llm.packing import pack_documents
@@ -80,3 +83,22 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the terms that reveal it."""
     return privacy_report(_documents(spark, tables_dir))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words."""
+    return source_divergence(_documents(spark, tables_dir))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    docs = _documents(spark, tables_dir)
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
+    return class_model_scores(docs, F.coalesce(learn, F.lit(True))).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove in every order in which they can be applied."""
+    docs = _documents(spark, tables_dir)
+    return filter_interactions(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), failing_ids(docs))
