@@ -31,11 +31,12 @@ from fieldpulse.llm.tokens import slices
 from fieldpulse.session import checkpointed, ship_library
 
 CLASSES = 64
-FREQUENT = 1 << 15
+FREQUENT = 1 << 17
 ROUNDS = 10
 END, RARE = 0, CLASSES + 1  # classes of the end of a text, and of words that are not frequent
 _STATES = CLASSES + 2
 _BUCKET_TOKENS = 1 << 21
+_TASK_WORDS = 1000
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -55,15 +56,19 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             # bytes.lower changes A to Z only
-            texts = [[*t.lower().split(), b""] if t else [b""] for t in part.column("text").cast(pa.binary()).to_pylist()]
+            texts = [pa.array([*(t.as_py() or b"").lower().split(), b""], pa.binary()) for t in part.column("text").cast(pa.binary())]
             lengths = np.fromiter(map(len, texts), np.int32, len(texts))
-            coded = pa.array(list(chain.from_iterable(texts)), pa.binary()).dictionary_encode()
+            coded = pa.chunked_array(texts).combine_chunks().dictionary_encode()
             codes, learn = coded.indices.to_numpy(), part.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(coded.dictionary))
+            # The most frequent words come first, so that most codes need only their lower half.
+            order = np.argsort(-np.bincount(codes), kind="stable")
+            codes = np.argsort(order).astype(np.uint32)[codes]
+            counts = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(order))
             yield pa.record_batch({
                 "block": pa.array([block]), "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "learn": pa.array([learn]), "lengths": pa.array([lengths]), "words": pa.array([_hashes(coded.dictionary.to_pylist())]),
-                "counts": pa.array([counts]), "codes": pa.array([codes.astype("<i4").tobytes()], pa.binary())})
+                "learn": pa.array([learn]), "lengths": pa.array([lengths]), "words": pa.array([_hashes(coded.dictionary.to_pylist())[order]]),
+                "counts": pa.array([counts]), "low": pa.array([codes.astype("<u2").tobytes()], pa.binary()),
+                "high": pa.array([(codes >> 16).astype("<u2").tobytes()], pa.binary())})
             block += 1
 
 
@@ -71,7 +76,8 @@ def _blocks(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.n
     """Distinct words, tokens, lengths of texts and whether to learn, of each block."""
     for k in range(table.num_rows):
         words, lengths, learn = (table.column(c)[k].values.to_numpy(zero_copy_only=False) for c in ("words", "lengths", "learn"))
-        yield words, np.frombuffer(table.column("codes")[k].as_py(), "<i4"), lengths, learn.astype(bool)
+        low, high = (np.frombuffer(table.column(c)[k].as_buffer(), "<u2") for c in ("low", "high"))
+        yield words, low | high.astype(np.int32) << 16, lengths, learn.astype(bool)
 
 
 class Lexicon:
@@ -137,9 +143,13 @@ def best_class(matrix: np.ndarray, own: int, before: np.ndarray, after: np.ndarr
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= twice
-    ahead, behind = _xlogx(rest + after) - _xlogx(rest), _xlogx(rest + before[:, None]) - _xlogx(rest)
-    corner, moved = np.diag(rest), before + after + twice
-    gain = ahead.sum(axis=1) + behind.sum(axis=0) - np.diag(ahead) - np.diag(behind) + _xlogx(corner + moved) - _xlogx(corner)
+    nexts, lasts = np.flatnonzero(after), np.flatnonzero(before)  # only these cells change
+    ahead = _xlogx(rest[:, nexts] + after[nexts]) - _xlogx(rest[:, nexts])
+    behind = _xlogx(rest[lasts] + before[lasts, None]) - _xlogx(rest[lasts])
+    gain = ahead.sum(axis=1) + behind.sum(axis=0)
+    # A class beside itself gains from both sides at once.
+    corner = np.diag(rest)
+    gain += _xlogx(corner + before + after + twice) - _xlogx(corner + after) - _xlogx(corner + before) + _xlogx(corner)
     for total, more in ((rest.sum(axis=1), after.sum() + twice), (rest.sum(axis=0), before.sum() + twice)):
         gain -= _xlogx(total + more) - _xlogx(total)
     return int(np.argmax(gain[1:CLASSES + 1])) + 1
@@ -177,7 +187,7 @@ def exchange_classes(encoded: DataFrame, frequent: np.ndarray) -> tuple[np.ndarr
     pairs = checkpointed(encoded.mapInArrow(_count_pairs(lexicon), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")))
     after = pairs.select(F.col("a").alias("word"), F.struct(F.col("b").alias("word"), "n").alias("after"), F.lit(None).alias("before"))
     before = pairs.select(F.col("b").alias("word"), F.lit(None).alias("after"), F.struct(F.col("a").alias("word"), "n").alias("before"))
-    lists = checkpointed(after.unionByName(before).groupBy("word").agg(
+    lists = checkpointed(after.unionByName(before).repartition(1 + n // _TASK_WORDS, "word").groupBy("word").agg(
         F.collect_list("after").alias("after"), F.collect_list("before").alias("before"),
         F.coalesce(F.max(F.when(F.col("after.word") == F.col("word"), F.col("after.n"))), F.lit(0)).alias("twice")))
     classes = np.full(n + 1, RARE)
@@ -198,17 +208,27 @@ def exchange_classes(encoded: DataFrame, frequent: np.ndarray) -> tuple[np.ndarr
     return best[1], best[2]
 
 
-def _contexts(lexicon: Lexicon):
-    """The classes beside words that are not frequent."""
+def _contexts(lexicon: Lexicon, buckets: int):
+    """The classes beside words that are not frequent: in each bucket its words,
+    how often each occurs, and the classes before and after, one word behind the other."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, codes, lengths, learn in _blocks(batch):
-                codes = codes[np.repeat(learn, lengths)].astype(np.int64)
-                own = lexicon(words)[codes]
+                codes = codes[np.repeat(learn, lengths)]
+                own = lexicon(words).astype(np.uint16)[codes]
                 at = np.flatnonzero(own == RARE)  # never the last: that is an end
-                beside = np.concatenate([[END], own])[at] << 8 | own[at + 1]
-                found, n = np.unique(codes[at] << 16 | beside, return_counts=True)
-                yield pa.record_batch({"word": pa.array(words[found >> 16]), "beside": pa.array((found & 0xFFFF).astype(np.int32)), "n": pa.array(n.astype(np.int32))})
+                order = np.lexsort((codes[at], (words % buckets)[codes[at]]))
+                at = at[order]
+                beside = np.concatenate([np.uint16([END]), own])[at] << 8 | own[at + 1]
+                first = np.flatnonzero(np.diff(codes[at], prepend=-1))
+                word, times = words[codes[at[first]]], np.diff(first, append=len(at)).astype("<u4")
+                bucket, start = np.unique(word % buckets, return_index=True)
+                cuts = list(zip(start, np.append(start[1:], len(word))))
+                ends = np.append(first, len(at))
+                yield pa.record_batch({
+                    "bucket": pa.array(bucket), "words": pa.array([word[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    "times": pa.array([times[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    "beside": pa.array([beside[ends[a]:ends[b]].astype("<u2").tobytes() for a, b in cuts], pa.binary())})
     return find
 
 
@@ -218,9 +238,10 @@ def _join_classes(matrix: np.ndarray):
     total = np.log(matrix.sum(axis=0) + 0.5)[1:CLASSES + 1]
 
     def join(contexts: pa.Table) -> pa.Table:
-        words, of = np.unique(contexts.column("word").to_numpy(), return_inverse=True)
-        beside, n = contexts.column("beside").to_numpy(), contexts.column("n").to_numpy()
-        before, after = (np.bincount(of * _STATES + side, n, len(words) * _STATES).reshape(-1, _STATES) for side in (beside >> 8, beside & 255))
+        found, times, beside = (np.frombuffer(b"".join(contexts.column(c).to_pylist()), kind) for c, kind in (("words", "<i8"), ("times", "<u4"), ("beside", "<u2")))
+        words, of = np.unique(found, return_inverse=True)
+        of = np.repeat(of, times) * _STATES
+        before, after = (np.bincount(of + side, minlength=len(words) * _STATES).reshape(-1, _STATES) for side in (beside >> 8, beside & 255))
         fit = before @ weights[:, 1:CLASSES + 1] + after @ weights[1:CLASSES + 1].T - 2 * np.outer(before.sum(axis=1), total)
         return pa.table({"word": pa.array(words), "class": pa.array(fit.argmax(axis=1) + 1)})
     return join
@@ -290,7 +311,7 @@ def class_model_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     encoded = checkpointed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(
-        _encode, "block long, doc_ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, counts array<long>, codes binary"))
+        _encode, "block long, doc_ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, counts array<long>, low binary, high binary"))
     own = encoded.select("block", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("block", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     vocabulary = checkpointed(own.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, words, once = vocabulary.where(F.col("word") != _end()).agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1)).first()
@@ -303,8 +324,8 @@ def class_model_scores(docs: DataFrame, learn: Column) -> DataFrame:
     classes, matrix = exchange_classes(encoded, frequent)
     lexicon = Lexicon(frequent, classes[:-1], RARE)
 
-    bucket = F.pmod("word", F.lit(1 + tokens // _BUCKET_TOKENS))
-    joined = encoded.mapInArrow(_contexts(lexicon), "word long, beside int, n int").groupBy(bucket).applyInArrow(
+    contexts = encoded.mapInArrow(_contexts(lexicon, 1 + tokens // _BUCKET_TOKENS), "bucket long, words binary, times binary, beside binary")
+    joined = contexts.groupBy("bucket").applyInArrow(
         _join_classes(matrix), "word long, class long")
     known = docs.sparkSession.createDataFrame([(int(w),) for w in frequent], "word long")
     rare = vocabulary.join(F.broadcast(known), "word", "left_anti")  # at most FREQUENT words
@@ -315,7 +336,7 @@ def class_model_scores(docs: DataFrame, learn: Column) -> DataFrame:
         sizes[k] += n
 
     counts = Lexicon(frequent, np.concatenate([[ends], common["n"].to_numpy(np.int64)]), 0)
-    texts = checkpointed(encoded.groupBy("block").cogroup(own.select(F.col("block").alias("of"), "word").join(rare, "word").groupBy("of")).applyInArrow(
+    texts = checkpointed(encoded.drop("counts").groupBy("block").cogroup(own.select(F.col("block").alias("of"), "word").join(rare, "word").groupBy("of")).applyInArrow(
         _describe(lexicon, counts, sizes, once), "doc_id long, learn boolean, n_tokens long, n_known long, base double, emission double, classes binary"))
     follow = np.log10(np.maximum(smoothed(_matrix(texts.where("learn").select("classes").mapInArrow(_count_steps, "cell long, n long"))), 1e-300)).ravel()
 
