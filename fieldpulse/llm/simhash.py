@@ -59,7 +59,7 @@ def _fingerprints(shingle: int):
                 # bytes.lower changes A to Z only
                 texts = [t.lower() if t else b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
                 codes = [fingerprint(t.split(), shingle) for t in texts]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "code": pa.array(codes, pa.int64())})
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "code": pa.array(codes, pa.int64())})
     return of_batches
 
 
@@ -202,6 +202,18 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select(F.col("a.first").alias("a"), F.col("b.first").alias("b")).unionByName(_meet_around(crowded, max_bits))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``code`` and ``component`` of every row."""
+    ship_library(docs.sparkSession)
+    coded = checkpointed(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+                         .mapInArrow(_fingerprints(shingle), "doc_id long, text_hash long, code long"))
+    codes = checkpointed(coded.where("doc_id IS NOT NULL").groupBy("code").agg(F.min("doc_id").alias("first")))
+    labels = connected_components(near_links(codes, max_bits))
+    groups = codes.join(labels, F.col("first") == F.col("node"), "left").select(
+        F.col("code").alias("c"), F.coalesce("label", "first").alias("component"))
+    return coded.join(groups, F.col("code") == F.col("c"), "left").drop("c")
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -212,21 +224,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Data
     other; a row with a null id belongs to no group, and its ``component_id`` is
     null.  Rows that repeat an id are given each.
     """
-    ship_library(docs.sparkSession)
-    coded = checkpointed(docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), "doc_id long, code long"))
-    codes = checkpointed(coded.where("doc_id IS NOT NULL").groupBy("code").agg(F.min("doc_id").alias("first")))
-    labels = connected_components(near_links(codes, max_bits))
-    groups = codes.join(labels, F.col("first") == F.col("node"), "left").select(
-        F.col("code").alias("c"), F.coalesce("label", "first").alias("component"))
-    return coded.join(groups, F.col("code") == F.col("c"), "left").select(
+    return _grouped(docs, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id
-    of their group; one row of those that repeat an id, and all with a null id."""
-    kept = checkpointed(simhash_groups(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct())
-    rows, same = set_aside(docs, "doc_id", "text"), Window.partitionBy("doc_id").orderBy("text")
-    own = rows.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row")
-    return restored(own.unionByName(rows.where(F.col("doc_id").isNull())), docs)
+    """The rows of ``docs``, with all their columns, that have the smallest id of
+    their group, and all with a null id.  Of rows that repeat an id, one stays for
+    each fingerprint."""
+    own = _grouped(docs, shingle, max_bits).where("doc_id = component")
+    kept = checkpointed(own.groupBy("doc_id", "code").agg(F.min("text_hash").alias("text_hash")).drop("code"))
+    rows = set_aside(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
+    equal = Window.partitionBy("doc_id", "text_hash").orderBy("text")
+    first = rows.join(kept, ["doc_id", "text_hash"], "left_semi").withColumn("_row", F.row_number().over(equal)).where("_row = 1").drop("_row")
+    return restored(first.unionByName(rows.where(F.col("doc_id").isNull())), docs)

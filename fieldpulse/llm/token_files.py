@@ -213,7 +213,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     for row in sorted(manifest.collect()):  # a row per file
         files.append((row.path, before))
         before += row.n_tokens
-    listed = spark.createDataFrame(files, "path string, start long").repartition(len(files))
+    listed = spark.createDataFrame(files, "path string, start long").repartition(max(1, len(files)))
     return listed.mapInArrow(_describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

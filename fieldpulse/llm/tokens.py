@@ -8,6 +8,7 @@ than texts: each worker keeps the ids of words it has seen.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,21 +19,23 @@ from fieldpulse.llm.words import offsets_of
 
 # Beyond so many words a worker forgets what it has seen (about 100 MB).
 CACHED_WORDS = 2_000_000
-# A space with white space behind it is not a word's own: such texts, and
-# those that hold the separator, are encoded whole.
+# A space with white space behind it is not a word's own: such texts, and those
+# that hold the separator or the name of a special token, are encoded whole.
 NOT_BY_WORD = r" [\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}]|\x01"
 _SLICE_BYTES = 12 << 20
 
 
 class Encoder:
-    """Encodes texts with one tokenizer file, without special tokens."""
+    """Encodes texts with one tokenizer file and adds no special tokens.  Their
+    names in a text stand for them, as the library has it."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_by_word = "|".join([NOT_BY_WORD, *names])
         self.forget()
 
     def forget(self) -> None:
@@ -74,7 +77,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one behind the other, and how many each has."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        whole = pc.match_substring_regex(texts, NOT_BY_WORD).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.not_by_word).to_numpy(zero_copy_only=False)
         if not whole.any():
             return self._by_word(texts)
         ids, counts = np.empty(0, np.uint32), np.zeros(len(texts), np.int64)

@@ -146,7 +146,15 @@ def test_simhash_groups_equal_all_pairs(docs):
     assert all(r.component_id == (None if r.doc_id is None else label[int(r.fingerprint, 16)]) for r in found)
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(label.values()))
+    wanted = {(i, c) for i, c in known if i is not None and label[c] == i}
+    rows = [(r.doc_id, code(r.text or "")) for r in kept.collect() if r.doc_id is not None]
+    assert sorted(rows) == sorted(wanted)
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    texts = [(4, "one two three four"), (4, "quite another text here"), (4, "one two three four"), (9, "quite another text here"), (None, "a")]
+    kept = simhash.one_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(4, "one two three four"), (4, "quite another text here"), (None, "a")]
 
 
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
@@ -211,6 +219,7 @@ def test_personal_data_equals_the_patterns():
                         12 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0, 9 <= len(digits) <= 15][kind]
                 wanted += [(m.start(), kind, m.end())] * fits
         assert privacy.personal_data(text) == sorted(wanted), text
+    assert privacy.personal_data("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1") == [(0, 1, 5006)]
 
 
 def test_terms_that_reveal_a_value_are_removed(spark):
@@ -246,8 +255,7 @@ def test_words_encode_like_whole_texts(name):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(f"{TOKENIZERS}/{name}")
-    whole.encode_special_tokens = True
-    texts = ["a  b", "a   b", " a b ", "a\n b", "a\n  b", "a \n b", "", "it's 12 345,67 <|endoftext|>", "a\x01b c", "Σας é", "a  b", "a  b"]
+    texts = ["a  b", "a   b", " a b ", "a\n b", "a\n  b", "a \n b", "", "it's 12 345,67 <|endoftext|>", "a<|endoftext|>b <unk> </s>", "<|endoftext|>", "a\x01b c", "Σας é", "a  b", "a  b"]
     for _ in range(2):
         ids, counts = tokens.encoder(f"{TOKENIZERS}/{name}").encode(pa.array(texts))
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
@@ -300,6 +308,13 @@ def test_pieces_cover_their_documents(docs):
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
 
 
+@needs_tokenizers
+def test_no_documents_make_no_tokens(docs, out_dir):
+    manifest = token_files.write_token_files(docs.limit(0), f"{out_dir}/tokens", f"{TOKENIZERS}/word_bpe_49k.json")
+    assert token_files.read_token_files(manifest).count() == 0
+    assert packing.pack_documents(docs.limit(0), f"{TOKENIZERS}/byte_bpe_50k.json").count() == 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (sharding.shard_documents, mixing.mix_report, mixing.mix_documents, quality.quality_report, quality.good_documents,
