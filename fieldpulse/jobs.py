@@ -254,7 +254,7 @@ def field_date_grid(spark, root, start=SEASON_START, end=SEASON_END):
 
 def field_day_status(spark, root, start=SEASON_START, end=SEASON_END):
     p = plan(spark, root, start, end)
-    return field_day_statuses(p.scene_valid_fields, p.lookup, start, end)
+    return field_day_statuses(p.scene_valid_fields, p.lookup)
 
 
 def observed_ndvi(spark, root, start=SEASON_START, end=SEASON_END):

@@ -1,11 +1,11 @@
 """Field-day rows: the field x date grid, statuses and observed NDVI.
 
-The grid is generated, not joined: each field row explodes the dates of
-the range.  Scene statuses (per AOI) and zonal results (per field) are
-first collapsed into one map per key, keyed by date and bounded by the
-length of the range, and joined to the fields at field grain.  The
-exploded field-day rows then look up their date locally, so no shuffle ever
-moves fields x dates rows; only the final write does.
+The grid is generated, not joined.  Scene statuses (per AOI) and zonal results
+(per field) are first collapsed into one row per key and calendar month, and
+joined to the fields at that grain.  The scenes of a month then explode into
+field-days, which look up their zonal result among those of their month.  So no
+shuffle ever moves fields x dates rows, only the final write does, and a
+field-day costs the same in a range of one year and of twenty.
 """
 
 from __future__ import annotations
@@ -37,36 +37,34 @@ def classify(date: Column, planting_date: Column, scene_status: Column) -> Colum
             .otherwise(F.lit(OBSERVED)))
 
 
-def scene_maps(lookup: DataFrame) -> DataFrame:
-    """One row per AOI: ``scenes`` maps each date of the range to its status."""
-    return lookup.groupBy("aoi_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", "scene_status"))).alias("scenes"))
+def _month() -> Column:
+    return F.trunc("date", "month").alias("month")
 
 
-def zonal_maps(zonal: DataFrame) -> DataFrame:
-    """One row per field: ``zonal`` maps each scene date to its statistics."""
+def scene_months(lookup: DataFrame, *more: str) -> DataFrame:
+    """One row per AOI and month: ``scenes`` lists the dates with their status
+    (and the columns ``more``)."""
+    return lookup.groupBy("aoi_id", _month()).agg(F.collect_list(F.struct("date", "scene_status", *more)).alias("scenes"))
+
+
+def zonal_months(zonal: DataFrame) -> DataFrame:
+    """One row per field and month: ``zonal`` maps each scene date to its statistics."""
     stats = F.struct("mean_ndvi", "n_pixels", "n_valid", "min_ndvi", "max_ndvi")
-    return zonal.groupBy("field_id").agg(
+    return zonal.groupBy("field_id", _month()).agg(
         F.map_from_entries(F.collect_list(F.struct("date", stats))).alias("zonal"))
 
 
-def field_day_candidates(fields: DataFrame, lookup: DataFrame, zonal: DataFrame,
-                         start, end) -> DataFrame:
-    """Field-days of the given fields with status and NDVI.
+def field_day_candidates(fields: DataFrame, lookup: DataFrame, zonal: DataFrame) -> DataFrame:
+    """Field-days of the given fields on every date of ``lookup``, with status and NDVI.
 
     Columns: field_id, aoi_id, crop_type, planting_date, date,
     scene_status, status, ndvi, covered (a zonal row exists), min_ndvi,
     max_ndvi.
     """
-    base = (fields.select(*FIELD_COLUMNS)
-            .join(scene_maps(lookup), "aoi_id")
-            .join(zonal_maps(zonal), "field_id", "left"))
-    days = base.select(*FIELD_COLUMNS, "scenes", "zonal",
-                       F.explode(date_sequence(start, end)).alias("date"))
-    z = F.when(F.col("zonal").isNotNull(), F.col("zonal")[F.col("date")])
-    days = (days.withColumn("scene_status", F.col("scenes")[F.col("date")])
-            .withColumn("_z", z)
-            .drop("scenes", "zonal"))
+    months = (fields.select(*FIELD_COLUMNS).join(scene_months(lookup), "aoi_id")
+              .join(zonal_months(zonal), ["field_id", "month"], "left"))
+    days = (months.select(*FIELD_COLUMNS, "zonal", F.explode("scenes").alias("scene"))
+            .select(*FIELD_COLUMNS, "scene.*", F.when(F.col("zonal").isNotNull(), F.col("zonal")[F.col("scene.date")]).alias("_z")))
     status = classify(F.col("date"), F.col("planting_date"), F.col("scene_status"))
     observed = status == OBSERVED
     return days.select(
@@ -79,12 +77,11 @@ def field_day_candidates(fields: DataFrame, lookup: DataFrame, zonal: DataFrame,
     )
 
 
-def field_day_statuses(fields: DataFrame, lookup: DataFrame, start, end) -> DataFrame:
+def field_day_statuses(fields: DataFrame, lookup: DataFrame) -> DataFrame:
     """``(field_id, date, status)`` of the given fields; needs no pixels."""
-    days = (fields.select(*FIELD_COLUMNS).join(scene_maps(lookup), "aoi_id")
-            .withColumn("date", F.explode(date_sequence(start, end))))
-    status = classify(F.col("date"), F.col("planting_date"), F.col("scenes")[F.col("date")])
-    return days.select("field_id", "date", status.alias("status"))
+    days = (fields.select(*FIELD_COLUMNS).join(scene_months(lookup), "aoi_id")
+            .select("field_id", "planting_date", F.explode("scenes").alias("scene")).select("field_id", "planting_date", "scene.*"))
+    return days.select("field_id", "date", classify(F.col("date"), F.col("planting_date"), F.col("scene_status")).alias("status"))
 
 
 def eligible_fields(fields: DataFrame, start, end) -> DataFrame:

@@ -37,11 +37,12 @@ class FieldDayPlan:
     """Lazy DataFrames of one build over ``[start, end]``."""
 
     def __init__(self, inputs: Inputs, start, end, fields: DataFrame | None = None,
-                 mask: DataFrame | None = None, zonal: DataFrame | None = None):
+                 mask: DataFrame | None = None, zonal: DataFrame | None = None, dates: list | None = None):
         """``fields``, ``mask`` and ``zonal`` may be passed in when already
-        built: none depends on the catalog.  ``zonal`` must cover the range."""
+        built: none depends on the catalog.  ``zonal`` must cover the range.
+        With ``dates``, scenes and field-days are those of these dates alone."""
         self.start, self.end = check_range(start, end)
-        self.inputs = inputs
+        self.inputs, self.dates = inputs, dates
         if fields is not None:
             self.fields = fields
         if mask is not None:
@@ -52,7 +53,8 @@ class FieldDayPlan:
     # --- scenes -----------------------------------------------------------
     @cached_property
     def lookup(self) -> DataFrame:
-        return scene_lookup(self.inputs.aois, self.inputs.scene_catalog, self.start, self.end)
+        scenes = scene_lookup(self.inputs.aois, self.inputs.scene_catalog, self.start, self.end)
+        return scenes if self.dates is None else scenes.where(F.col("date").isin(self.dates))
 
     @cached_property
     def scene_rejections(self) -> DataFrame:
@@ -101,8 +103,7 @@ class FieldDayPlan:
     @cached_property
     def candidates(self) -> DataFrame:
         """Field-days of every AOI passing the field and scene checks."""
-        return field_day_candidates(self.scene_valid_fields, self.lookup, self.zonal,
-                                    self.start, self.end)
+        return field_day_candidates(self.scene_valid_fields, self.lookup, self.zonal)
 
     @cached_property
     def uncovered(self) -> DataFrame:
@@ -164,7 +165,7 @@ class FieldDayPlan:
     def daily_candidates(self) -> DataFrame:
         """Field-days of every AOI passing the field checks, scene checks not
         yet applied (they are applied per date)."""
-        return field_day_candidates(self.fields, self.lookup, self.zonal, self.start, self.end)
+        return field_day_candidates(self.fields, self.lookup, self.zonal)
 
     @cached_property
     def daily_rejections(self) -> DataFrame:

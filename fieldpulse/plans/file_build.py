@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from fieldpulse.functions.bands import pixel_ndvi
 from fieldpulse.functions.dates import check_range, date_sequence
 from fieldpulse.functions.geometry import parse_geometry
-from fieldpulse.operators.field_days import classify
+from fieldpulse.operators.field_days import classify, scene_months
 from fieldpulse.operators.mask import polygon_mask_of
 from fieldpulse.operators.scenes import HAS_RASTER, known_status
 from fieldpulse.schemas import BAD_BAND, BAD_SCENE_STATUS, FIELD_DAYS_COLUMNS, OBSERVED, SCENE_MISSING, UNCOVERED_FIELD
@@ -62,14 +62,14 @@ def build_from_files(masters: DataFrame, catalogs: DataFrame, root: str, start,
         F.col("status").isin(*HAS_RASTER) & (F.col("red").isNull() | F.col("nir").isNull()), BAD_BAND).alias("reason"))
     rejected = checkpointed(file_rejections(masters, catalogs).unionByName(bad_scenes.where("reason IS NOT NULL")).distinct())
 
-    # One entry per date of the range for each area.
-    by_area = scenes.groupBy("aoi_id").agg(F.map_from_entries(F.collect_list(
-        F.struct("date", F.struct("status", "red", "nir")))).alias("scenes"))
     fields = (accepted(masters, "field_id").select("aoi_id", "field_id", "crop_type", "planting_date")
-              .join(rejected, "aoi_id", "left_anti").join(by_area, "aoi_id", "left")
+              .join(rejected, "aoi_id", "left_anti")
               .join(field_masks(masters).withColumn("covered", F.lit(True)), ["aoi_id", "field_id"], "left"))
-    days = fields.withColumn("date", F.explode(date_sequence(start, end))).withColumn("scene", F.col("scenes")[F.col("date")])
-    status = classify(F.col("date"), F.col("planting_date"), F.coalesce("scene.status", F.lit(SCENE_MISSING)))
+    every = fields.select("aoi_id").distinct().select("aoi_id", F.explode(date_sequence(start, end)).alias("date"))
+    lookup = every.join(scenes, ["aoi_id", "date"], "left").withColumn("scene_status", F.coalesce("status", F.lit(SCENE_MISSING)))
+    days = (fields.join(scene_months(lookup, "red", "nir"), "aoi_id").withColumn("scene", F.explode("scenes"))
+            .withColumn("date", F.col("scene.date")))
+    status = classify(F.col("date"), F.col("planting_date"), F.col("scene.scene_status"))
     ndvi = F.when(F.col("status") == OBSERVED, F.coalesce(pixel_ndvi(F.col("scene.nir"), F.col("scene.red")), F.lit(0.0)))
     days = checkpointed(days.withColumn("status", status).withColumn("ndvi", ndvi).select("aoi_id", *FIELD_DAYS_COLUMNS, "covered"))
 

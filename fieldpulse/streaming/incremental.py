@@ -9,10 +9,12 @@ kept current beside the product.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldpulse.functions.dates import check_range
+from fieldpulse.functions.dates import check_range, strict_date
 from fieldpulse.operators.rollups import daily_status_rollup
 from fieldpulse.plans.field_day_plan import FieldDayPlan
 from fieldpulse.schemas import FIELD_DAYS_COLUMNS, SCENE_CATALOG
@@ -31,22 +33,30 @@ def status_rollup_path(data_root: str) -> str:
     return f"{data_root.rstrip('/')}/stream/status_rollup"
 
 
-def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, touched: DataFrame,
-             static: FieldDayPlan):
-    """Rebuild the touched in-range dates from the whole arrival log.
+def log_entries(entries: DataFrame, data_root: str, batch_id: int) -> None:
+    """Add a batch's entries, which have a ``date``, to the log of their dates.
+    A batch that is run again replaces its own files."""
+    (entries.withColumn("batch_id", F.lit(batch_id)).repartition("date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(catalog_log_path(data_root)))
+
+
+def logged_entries(spark: SparkSession, data_root: str, dates: list[date]) -> DataFrame:
+    """All entries received for these dates; the files of others are not touched."""
+    folders = [f"{catalog_log_path(data_root)}/date={day.isoformat()}" for day in dates]
+    return spark.read.schema(SCENE_CATALOG).option("basePath", catalog_log_path(data_root)).parquet(*folders).select(*SCENE_CATALOG.names)
+
+
+def _rebuild(spark: SparkSession, inputs: Inputs, data_root: str, dates: list[date], static: FieldDayPlan):
+    """Rebuild the touched dates, and no others, from the entries logged for them.
 
     Fields, masks and zonal NDVI are built once when the stream starts, so a
     batch reads scenes only.  A touched date that ends without rows replaces
     its old partition too.
     """
-    dates = sorted(r["date"] for r in touched.collect())  # at most one per day of the range
-    if not dates:
-        return
-    log = spark.read.schema(SCENE_CATALOG).parquet(catalog_log_path(data_root))
+    log = logged_entries(spark, data_root, dates)
     plan = FieldDayPlan(inputs.with_catalog(log), dates[0], dates[-1],
-                        fields=static.fields, mask=static.mask, zonal=static.zonal)
-    received = (canonical_entries(log).join(touched, "date", "left_semi")
-                .select("aoi_id", "date").distinct())
+                        fields=static.fields, mask=static.mask, zonal=static.zonal.where(F.col("date").isin(dates)), dates=dates)
+    received = canonical_entries(log).select("aoi_id", "date").distinct()
     rows = plan.daily_product_with_aoi.join(received, ["aoi_id", "date"], "left_semi")
     rows = checkpointed(rows.select(*FIELD_DAYS_COLUMNS))
     writers.write_product(rows, data_root, dates)
@@ -75,12 +85,12 @@ def start_incremental_field_days(spark: SparkSession, inputs: Inputs, arrivals_p
     feed = reader.parquet(arrivals_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{catalog_log_path(data_root)}/batch_id={batch_id}"))
-        touched = (canonical_entries(batch)
-                   .where(F.col("date").between(F.lit(s), F.lit(e)))
-                   .select("date").distinct())
-        _rebuild(batch.sparkSession, inputs, data_root, touched, static)
+        entries = (batch.withColumn("date", strict_date(F.col("date_key")))
+                   .where(F.col("date").between(F.lit(s), F.lit(e))))
+        dates = sorted(r["date"] for r in entries.select("date").distinct().collect())  # at most one per day of the range
+        if dates:
+            log_entries(entries, data_root, batch_id)
+            _rebuild(batch.sparkSession, inputs, data_root, dates, static)
 
     writer = (feed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location))

@@ -38,7 +38,8 @@ def test_field_masters(spark, tables, out_dir):
     root = tables([
         master(field(" Aé "), field("f2", geometry=two), name=None), master(name="empty"), master(field())[:-4],
         master(field(), bbox=[0, 0, 8]), master(features={}), master(field(crop=None)), master(field(planted="2024-02-30")),
-        master(field(planted="20240502")), master(field(geometry=point)), master(field(), field()), "[]", master(field(), bbox=[0, 0, 8, True])])
+        master(field(planted="20240502")), master(field(geometry=point)), master(field(), field()), "[]", master(field(), bbox=[0, 0, 8, True]),
+        master(field(), bbox=[0, 0, 8, 10**400]), master(field(geometry={"type": "Polygon", "coordinates": [[[0, 0], [1, 10**400], [1, 0]]]}))])
     rows = {r.field_id: r for r in jobs.field_master_file_load(spark, root, f"{out_dir}/out").collect()}
     assert set(rows) == {" Aé ", "f2"}
     assert (rows["f2"].aoi_name, rows["f2"].geom_type, rows["f2"].n_vertices) == ("aoi", "MultiPolygon", 15)
@@ -46,7 +47,8 @@ def test_field_masters(spark, tables, out_dir):
     bad = spark.read.parquet(writers.quarantine_path(f"{out_dir}/out", "field_master_files"))
     assert {r.aoi_id: r.reason for r in bad.collect()} == {
         2: "invalid_json", 3: "bad_bbox", 4: "bad_features", 5: "bad_field", 6: "bad_planting_date", 7: "bad_planting_date",
-        8: "bad_geometry", 9: "duplicate_field_id", 10: "not_an_object", 11: "bad_bbox"}
+        8: "bad_geometry", 9: "duplicate_field_id", 10: "not_an_object", 11: "bad_bbox",
+        12: "bad_bbox", 13: "bad_geometry"}
     assert {r.aoi_id: r.aoi_name for r in spark.read.parquet(writers.areas_path(f"{out_dir}/out")).collect()} == {0: "aoi", 1: "empty"}
 
 

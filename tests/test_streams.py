@@ -1,11 +1,12 @@
 """Streams with restarts, replayed files and entries out of order."""
 
 import datetime as dt
+import pathlib
 
 from fieldpulse.sources.product import product_scan
 from fieldpulse.sinks import writers
 from fieldpulse.streaming.arrivals import read_arrivals_hourly, start_arrivals_hourly
-from fieldpulse.streaming.incremental import read_status_rollup, start_incremental_field_days
+from fieldpulse.streaming.incremental import logged_entries, read_status_rollup, start_incremental_field_days
 from tests import helpers as h
 
 
@@ -35,3 +36,21 @@ def test_rejected_date_loses_its_rows(spark, out_dir):
 
     assert run("a", (1, "2024-07-02", "present", None, None, None, 1), (1, "2024-07-04", "present", None, None, None, 2)) == ({2, 4}, {2, 4})
     assert run("b", (1, "2024-07-02", "hazy", None, None, None, 3)) == ({4}, {4})
+
+
+def test_batches_read_and_build_touched_dates_only(spark, out_dir):
+    inputs = h.plots_inputs(spark)
+
+    def run(name, *rows):
+        h.catalog_df(spark, list(rows)).coalesce(1).write.parquet(f"{out_dir}/in/{name}")
+        start_incremental_field_days(spark, inputs, f"{out_dir}/in/*", out_dir, f"{out_dir}/checkpoint", "2024-07-01", "2024-07-06").awaitTermination()
+        return {r.date.day: r.status for r in product_scan(spark, writers.product_path(out_dir)).where("field_id = 'rice'").collect()}
+
+    run("a", (1, "2024-07-02", "present", None, None, None, 1), (1, "2024-07-04", "cloudy", None, None, None, 2))
+    logged = logged_entries(spark, out_dir, [dt.date(2024, 7, 4)])
+    assert logged.count() == 1 and all("date=2024-07-04" in f for f in logged.inputFiles())
+    broken = next(pathlib.Path(f"{out_dir}/stream/catalog_log/date=2024-07-02").rglob("*.parquet"))
+    broken.write_bytes(b"not a Parquet file")  # made unreadable: a batch for other dates must not open it
+    # 3 July lies between the touched dates and stays without rows.
+    assert run("b", (1, "2024-07-04", "present", None, None, None, 3), (1, "2024-07-01", "missing", None, None, None, 4)) == {
+        1: "missing-scene", 2: "observed", 4: "observed"}

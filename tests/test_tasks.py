@@ -1,11 +1,14 @@
 """Reports over the task log (rows made up for the test)."""
 
 import datetime as dt
+import json
+import pathlib
 
 import pytest
 
 from fieldpulse.operators import tasks as t
 from fieldpulse.schemas import TASK_RESULTS
+from fieldpulse.sinks import writers
 
 D1, D2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
 TS = dt.datetime(2024, 5, 1, 3, 0)
@@ -59,3 +62,12 @@ def test_retried(spark):
     got = t.retried_tasks(spark.createDataFrame(ROWS, TASK_RESULTS)).collect()
     assert [(r.field_id, r.attempts, r.first_status, r.final_status) for r in got] == [
         ("A", 2, "failed", "processed")]
+
+
+def test_daily_reports_are_stored_by_date(spark, latest, out_dir):
+    sent = {r.date: r for r in writers.write_daily_reports(t.daily_report(latest), out_dir).collect()}
+    assert {d: r.report_uri for d, r in sent.items()} == {D1: "reports/date=2024-05-01/report.json", D2: "reports/date=2024-05-02/report.json"}
+    for day, wanted in ((D1, {"total_fields": 4, "successful": 3, "failed": 1, "average_ndvi": 0.3}), (D2, {"total_fields": 2, "successful": 0, "failed": 2})):
+        files = pathlib.Path(out_dir, f"reports/date={day}").glob("*.json")
+        stored = [json.loads(line) for f in files for line in f.read_text().splitlines()]
+        assert len(stored) == 1 and {k: pytest.approx(v) for k, v in stored[0].items()} == wanted
