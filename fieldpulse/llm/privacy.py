@@ -14,6 +14,7 @@ documents that differ in the rest of their text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,11 +88,31 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _stretches(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover together, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for a, b in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def _covered(word: re.Match, stretches: tuple[list[int], list[int]]) -> bool:
+    """Whether a word lies in one of the stretches, in part or whole."""
+    starts, ends = stretches
+    k = bisect_right(ends, word.start())
+    return k < len(ends) and starts[k] < word.end()
+
+
 def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The terms near each value.  ``around`` tells surroundings apart,
     ``first`` counts a document once, and a row without a term stands for the
     value itself."""
-    rows, seen = [], set()
+    rows, seen, taken = [], set(), _stretches([(a, b) for a, _, b in spans])
     for start, kind, end in spans:
         value = _hash(f"{kind}:{text[start:end].lower() if kind < 2 else _digits(text[start:end])}")
         # Words are taken from a stretch that holds enough of them; it grows for long ones.
@@ -109,7 +130,7 @@ def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
             rows.append({"value": value, "term": None, "around": around, "first": 1, "start": start, "end": end})
         for word in words:
             term = normal_term(word[0])
-            if not term or any(a < word.end() and word.start() < b for a, _, b in spans):
+            if not term or _covered(word, taken):
                 continue
             key = value, term
             rows.append({"value": value, "term": _hash(term), "around": around, "first": int(key not in seen), "start": word.start(), "end": word.end()})
@@ -124,8 +145,8 @@ def _rest(text: str, nearby: list[dict]) -> list[int] | None:
     from xxhash import xxh64_intdigest
 
     near = {row["start"] for row in nearby}
-    values = [(row["start"], row["end"]) for row in nearby if row["term"] is None]
-    words = [m[0] for m in _WORD.finditer(text) if m.start() not in near and not any(a < m.end() and m.start() < b for a, b in values)]
+    values = _stretches([(row["start"], row["end"]) for row in nearby if row["term"] is None])
+    words = [m[0] for m in _WORD.finditer(text) if m.start() not in near and not _covered(m, values)]
     if not words:
         return None
     pairs = np.array([xxh64_intdigest(f"{a} {b}".encode()) for a, b in zip(words, words[1:] or [""])], np.uint64)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -222,6 +223,25 @@ def test_personal_data_equals_the_patterns():
     assert privacy.personal_data("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1") == [(0, 1, 5006)]
 
 
+def test_words_in_values_are_told_apart():
+    pick = random.Random(9)
+    text = "ab cde f ghij k lm " * 4
+    for _ in range(300):
+        spans = [(a, a + pick.randint(1, 9)) for a in pick.sample(range(70), 5)]
+        stretches = privacy._stretches(spans)
+        for m in re.finditer("[a-z]+", text):
+            assert privacy._covered(m, stretches) == any(a < m.end() and m.start() < b for a, b in spans)
+
+
+def test_many_addresses_in_one_text_take_linear_time():
+    text = " ".join(f"to{i} a{i}@made-up.example" for i in range(20_000))
+    spans = privacy.personal_data(text)
+    began = time.process_time()
+    nearby = privacy._nearby(text, spans)
+    assert len({row["value"] for row in nearby}) == 20_000 and privacy._rest(text, nearby) is None
+    assert time.process_time() - began < 60
+
+
 def test_terms_that_reveal_a_value_are_removed(spark):
     texts = [f"from{i} to{i} write Zorro, at z@made-up.example soon{i} ok{i}" for i in range(5)] + [f"write soon at {i}" for i in range(60)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(99, None, "x")], "doc_id long, text string, added string")
