@@ -15,11 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldpulse.operators import mask as mask_ops
-from fieldpulse.operators import rollups, scenes, tasks, timeline
+from fieldpulse.operators import coverage, curves, rollups, scenes, tasks, timeline
 from fieldpulse.operators.field_days import days_since_planting as _days_since_planting
 from fieldpulse.operators.field_days import eligible_fields as _eligible_fields
 from fieldpulse.operators.field_days import field_date_grid as _field_date_grid
 from fieldpulse.operators.field_days import field_day_statuses
+from fieldpulse.operators.patches import MIN_GAP
+from fieldpulse.operators.patches import weak_patches as _weak_patches
 from fieldpulse.operators.zonal import field_pixels
 from fieldpulse.operators.zonal import within_field_variation as _within_field_variation
 from fieldpulse.operators.zonal import zonal_band_stats as _zonal_band_stats
@@ -342,6 +344,30 @@ def within_field_variation(spark, root, start=SEASON_START, end=SEASON_END):
     return _within_field_variation(px, p.product)
 
 
+def weak_patches(spark, root, start=SEASON_START, end=SEASON_END, min_gap=MIN_GAP):
+    """Connected areas of each field that stay behind the rest of it."""
+    grids = plan(spark, root, start, end).fields.select("field_id", "west", "north", "dx", "dy")
+    return _weak_patches(within_field_variation(spark, root, start, end), grids, min_gap)
+
+
+def area_weighted_ndvi(spark, root, start=SEASON_START, end=SEASON_END):
+    """NDVI of observed field-days with every pixel weighted by its share in the field."""
+    p = plan(spark, root, start, end)
+    observed = field_day_statuses(p.scene_valid_fields, p.lookup).where(F.col("status") == OBSERVED)
+    weights = checkpointed(coverage.pixel_weights(p.fields))
+    return coverage.area_weighted_ndvi(broadcast_if_small(weights), p.inputs.scene_pixels, observed, start, end)
+
+
+def smoothed_ndvi(spark, root, start=SEASON_START, end=SEASON_END, smoothness=curves.SMOOTHNESS):
+    """Daily NDVI curve of each field without the noise and gaps of single scenes."""
+    return curves.smoothed_ndvi(field_days_product(spark, root, start, end), smoothness)
+
+
+def ndvi_breakpoints(spark, root, start=SEASON_START, end=SEASON_END, penalty=curves.BREAK_PENALTY, min_obs=curves.MIN_SEGMENT):
+    """Dates on which a field's growth changes abruptly."""
+    return curves.ndvi_breakpoints(field_days_product(spark, root, start, end), penalty, min_obs)
+
+
 def approx_ndvi_quantiles(spark, root, start=SEASON_START, end=SEASON_END):
     return rollups.approx_ndvi_quantiles(field_days_product(spark, root, start, end))
 
