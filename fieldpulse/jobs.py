@@ -20,6 +20,8 @@ from fieldpulse.operators.field_days import days_since_planting as _days_since_p
 from fieldpulse.operators.field_days import eligible_fields as _eligible_fields
 from fieldpulse.operators.field_days import field_date_grid as _field_date_grid
 from fieldpulse.operators.field_days import field_day_statuses
+from fieldpulse.operators.matching import MIN_SHARE
+from fieldpulse.operators.matching import matching_fields as _matching_fields
 from fieldpulse.operators.patches import MIN_GAP
 from fieldpulse.operators.patches import weak_patches as _weak_patches
 from fieldpulse.operators.zonal import field_pixels
@@ -512,6 +514,11 @@ def field_master_file_load(spark, root, out_root=None):
         "aoi_id", "aoi_name", "field_id", "crop_type", "planting_date", "geom_type", "n_vertices", "geometry")
 
 
+def matching_fields(spark, root, min_share=MIN_SHARE):
+    """Fields delivered more than once, in one area's file or in several."""
+    return _matching_fields(field_master_file_load(spark, root), min_share)
+
+
 def scene_catalog_file_load(spark, root, out_root=None):
     """One entry per date of delivered date-keyed JSON scene catalogs."""
     rows = _catalog_files(spark, root, _out(spark, out_root, "scene-catalogs"))

@@ -22,7 +22,7 @@ from fieldpulse.sources.pixels import PIXEL_KEY, pixel_rows
 MIN_COVERED = 0.001
 
 
-def _crossings(top: np.ndarray, bottom: np.ndarray, x: np.ndarray, slope: np.ndarray) -> np.ndarray:
+def crossings(top: np.ndarray, bottom: np.ndarray, x: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Heights at which two edges cross; ``x`` is where each is at height 0."""
     found = []
     for k in range(len(x) - 1):
@@ -32,7 +32,7 @@ def _crossings(top: np.ndarray, bottom: np.ndarray, x: np.ndarray, slope: np.nda
     return np.concatenate(found) if found else np.empty(0)
 
 
-def _inside(parts: np.ndarray, x: np.ndarray) -> Iterator[tuple[int, int]]:
+def inside_between(parts: np.ndarray, x: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of edges between which a point is inside, from left to right.  Within a
     part every second edge leads out; parts are united."""
     order = np.lexsort((x, parts))
@@ -60,27 +60,31 @@ def _mean_right_of(column: np.ndarray, x0: float, x1: float) -> np.ndarray:
     return (leaves - enters) * (ends[0] + ends[1]) / 2 + 1 - leaves
 
 
-def row_weights(parts: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, width: int) -> np.ndarray:
-    """Share of each pixel of a row that lies inside, from edges in pixels: the row
-    reaches from height 0 to 1, its pixels from 0 to ``width``."""
+def row_weights(parts: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pixels of a row that are touched, and the share of each that lies inside.
+
+    Edges are in pixels: the row reaches from height 0 to 1, its pixels from 0 to ``width``.
+    """
     top, bottom = np.clip(np.minimum(y1, y2), 0, 1), np.clip(np.maximum(y1, y2), 0, 1)
     used = bottom > top
     parts, top, bottom = parts[used], top[used], bottom[used]
     slope = ((x2 - x1)[used]) / ((y2 - y1)[used])
     x = x1[used] - slope * y1[used]
-    cuts = np.unique(np.concatenate([top, bottom, _crossings(top, bottom, x, slope)]))
-    weights = np.zeros(width)
+    cuts = np.unique(np.concatenate([top, bottom, crossings(top, bottom, x, slope)]))
+    columns, shares = [np.empty(0, np.int64)], [np.empty(0)]
     for start, end in zip(cuts, cuts[1:]):
         middle = (start + end) / 2
         active = np.flatnonzero((top < middle) & (middle < bottom))
-        for left, right in _inside(parts[active], (x + slope * middle)[active]):
+        for left, right in inside_between(parts[active], (x + slope * middle)[active]):
             a, b = active[left], active[right]
             lines = [(x[k] + slope[k] * start, x[k] + slope[k] * end) for k in (a, b)]
             first, last = max(0, int(np.floor(min(lines[0])))), min(width, int(np.ceil(max(lines[1]))))
             if last > first:
                 column = np.arange(first, last)
-                weights[first:last] += (end - start) * (_mean_right_of(column, *lines[1]) - _mean_right_of(column, *lines[0]))
-    return weights
+                columns.append(column)
+                shares.append((end - start) * (_mean_right_of(column, *lines[1]) - _mean_right_of(column, *lines[0])))
+    touched, place = np.unique(np.concatenate(columns), return_inverse=True)
+    return touched, np.bincount(place, np.concatenate(shares), len(touched))
 
 
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +92,12 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
             row = {c: batch.column(c)[k] for c in batch.schema.names}
             edge = {c: row["edges"].values.field(c).to_numpy() for c in ("part", "x1", "y1", "x2", "y2")}
-            weights = row_weights(edge["part"], edge["x1"], edge["y1"], edge["x2"], edge["y2"], row["width"].as_py())
-            column = np.flatnonzero(weights > 0)
+            column, weights = row_weights(edge["part"], edge["x1"], edge["y1"], edge["x2"], edge["y2"], row["width"].as_py())
+            column, weights = column[weights > 0], weights[weights > 0]
             yield pa.record_batch({
                 "field_id": pa.array([row["field_id"].as_py()] * len(column), pa.string()), "aoi_id": pa.array(np.full(len(column), row["aoi_id"].as_py())),
                 "px_row": pa.array(np.full(len(column), row["px_row"].as_py(), np.int32)), "px_col": pa.array(column.astype(np.int32)),
-                "weight": pa.array(np.minimum(weights[column], 1.0))})
+                "weight": pa.array(np.minimum(weights, 1.0))})
 
 
 def pixel_weights(fields: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldpulse.operators import coverage, curves
+from fieldpulse.operators.matching import matching_fields
 from fieldpulse.operators.patches import weak_patches
 from fieldpulse.schemas import FIELD_DAYS, SCENE_PIXELS
 from tests import helpers as h
@@ -151,3 +152,32 @@ def test_ndvi_is_weighted_by_area(spark, weights):
     days = spark.createDataFrame([("square", D), ("square", D + dt.timedelta(1))], "field_id string, date date")
     row, = coverage.area_weighted_ndvi(weights, spark.createDataFrame(pixels + pixels[:30], SCENE_PIXELS), days).collect()
     assert (row.ndvi, row.covered_pixels) == pytest.approx(((0.75 * 0.5 - 0.5 * 0.5) / 1.25, 2.8125))
+
+
+def test_matching_fields_equal_all_pairs(spark):
+    """Rectangles, whose shared area is known, of very different sizes and places."""
+    pick = random.Random(6)
+    boxes = {}
+    for k in range(60):
+        size, x, y = 4.0 ** pick.randint(-6, 2), pick.uniform(-50, 50), pick.uniform(-50, 50)
+        for copy in range(3):
+            a, b = x + size * pick.uniform(0, 0.4), y + size * pick.uniform(0, 0.4)
+            boxes[copy, f"f{k}"] = a, b, a + size * pick.uniform(0.7, 1.3), b + size * pick.uniform(0.7, 1.3)
+    boxes[1, "long"], boxes[4, "long"] = (0, 0, 30, 0.001), (0.5, 0, 30, 0.001)
+
+    def share(p, q):
+        width, height = min(p[2], q[2]) - max(p[0], q[0]), min(p[3], q[3]) - max(p[1], q[1])
+        both = max(0, width) * max(0, height)
+        return both / (sum((r[2] - r[0]) * (r[3] - r[1]) for r in (p, q)) - both)
+
+    wanted = {(*a, *b): share(boxes[a], boxes[b]) for a, b in combinations(sorted(boxes), 2)}
+    rows = [(a, f, h.polygon(h.square(*box) if a else h.square(*box)[::-1])) for (a, f), box in boxes.items()]
+    # A ring with a hole, once as one field and once as two parts that overlap; and one without area.
+    holed = [h.square(70, 0, 74, 4), h.square(71, 1, 73, 3)]
+    parts = [[h.square(70, 0, 74, 1)], [h.square(70, 0, 71, 4)], [h.square(73, 0, 74, 4)], [h.square(70, 3, 74, 4)]]
+    rows += [(7, "holed", h.polygon(*holed)), (8, "parts", h.multipolygon(*parts)), (8, "line", h.polygon([(70, 0), (74, 4), (70, 0)]))]
+    wanted[7, "holed", 8, "parts"] = 1.0
+    fields = spark.createDataFrame(rows, "aoi_id long, field_id string, geometry string")
+    for least in (0.5, 0.2):
+        found = {tuple(r[:4]): r.overlap_share for r in matching_fields(fields, least).collect()}
+        assert found == pytest.approx({pair: s for pair, s in wanted.items() if s >= least}, abs=1e-7) and len(found) > 30
