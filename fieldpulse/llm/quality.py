@@ -186,8 +186,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns.  Texts are
-    described a second time rather than shuffled to meet their verdicts."""
-    described = checkpointed(_with_statistics(docs.select("lang", "source", "text")).select("lang", "source", "_x"))
-    rows = _with_statistics(set_aside(docs, "text", "lang", "source"))
-    return restored(_of_group(rows, robust_limits(described)).where(_kept()), docs)
+    """The rows of ``docs`` that pass, with all their columns.  They are written
+    once with their statistics: describing texts costs more than copying them."""
+    rows = checkpointed(_with_statistics(set_aside(docs, "text", "lang", "source")))
+    return restored(_of_group(rows, robust_limits(rows.select("lang", "source", "_x"))).where(_kept()), docs)
