@@ -31,7 +31,7 @@ from fieldpulse.session import checkpointed, ship_library
 
 BITS = 64
 SEED = 42
-MAX_SHARED = 64  # fingerprints that share a part's value and are still paired
+MAX_SHARED = 8  # fingerprints that share a part's value and are still paired
 
 
 def fingerprint(words: list[bytes], shingle: int) -> int:
@@ -189,16 +189,15 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) between the ``first`` values of distinct ``code``
     values.  Codes within ``max_bits`` are joined directly or through others
     that are; none further apart are linked."""
-    keys = codes.select("first", "code", _probes(plan_search(codes, max_bits)).alias("key"))
-    counts = keys.groupBy("key.part", "key.value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    keys = keys.select("first", "code", "key.*")
-    met = checkpointed(keys.join(counts, ["part", "value"]))
-    paired = met.where(F.col("n") <= MAX_SHARED)
+    keys = codes.select("first", "code", _probes(plan_search(codes, max_bits)).alias("key")).select("first", "code", "key.*")
+    counts = checkpointed(keys.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Crowded values only say which fingerprints to look at; the others are paired.
+    paired = checkpointed(keys.join(counts.where(F.col("n") <= MAX_SHARED), ["part", "value"]))
+    crowded = keys.join(counts.where(F.col("n") > MAX_SHARED), ["part", "value"], "left_semi").select("first", "code").distinct()
     a, b = paired.where("own").alias("a"), paired.alias("b")
     verified = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code"))) <= max_bits
     pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.value") == F.col("b.value"))
                    & (F.col("a.code") < F.col("b.code")) & verified)
-    crowded = met.where(F.col("n") > MAX_SHARED).select("first", "code").distinct()
     return pairs.select(F.col("a.first").alias("a"), F.col("b.first").alias("b")).unionByName(_meet_around(crowded, max_bits))
 
 
