@@ -26,7 +26,7 @@ def arrivals_log_path(data_root: str) -> str:
     return f"{data_root.rstrip('/')}/stream/arrivals_log"
 
 
-def _utc_day(moment: Column) -> Column:
+def utc_day(moment: Column) -> Column:
     """Days since 1970 in UTC, whatever the session's time zone."""
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY)
 
@@ -36,7 +36,7 @@ def arrivals_hourly(entries: DataFrame) -> DataFrame:
     counts those whose date lies more than two days before they arrived."""
     entries = entries.dropDuplicates(["aoi_id", "entry_seq"])
     key_day = F.datediff(strict_date(F.col("date_key")), F.lit("1970-01-01").cast("date"))
-    late = F.coalesce(_utc_day(F.col("received_at")) - key_day > 2, F.lit(False))
+    late = F.coalesce(utc_day(F.col("received_at")) - key_day > 2, F.lit(False))
     return (entries.groupBy("aoi_id", F.window("received_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_entries"), F.count_if(late).alias("n_late"))
             .select("aoi_id", F.col("w.start").alias("window_start"), "n_entries", "n_late"))
@@ -51,12 +51,12 @@ def start_arrivals_hourly(spark: SparkSession, arrivals_path: str, data_root: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = arrivals_log_path(data_root)
-        (batch.withColumn("day", _utc_day(F.col("received_at"))).write.mode("overwrite")
+        (batch.withColumn("day", utc_day(F.col("received_at"))).write.mode("overwrite")
          .partitionBy("day").parquet(f"{log}/batch_id={batch_id}"))
-        days = batch.select(_utc_day(F.col("received_at")).alias("day")).distinct()
+        days = batch.select(utc_day(F.col("received_at")).alias("day")).distinct()
         logged = batch.sparkSession.read.schema(f"{LOG_COLUMNS}, batch_id long, day long").parquet(log)
         counts = arrivals_hourly(logged.join(days, "day", "left_semi"))
-        (counts.withColumn("day", _utc_day(F.col("window_start"))).write.mode("overwrite")
+        (counts.withColumn("day", utc_day(F.col("window_start"))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_counts_path(data_root)))
 
     writer = (reader.parquet(arrivals_path).writeStream.foreachBatch(handle)

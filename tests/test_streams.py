@@ -5,6 +5,7 @@ import pathlib
 
 from fieldpulse.sources.product import product_scan
 from fieldpulse.sinks import writers
+from fieldpulse.streaming.alerts import read_stale_alerts, start_stale_alerts
 from fieldpulse.streaming.arrivals import read_arrivals_hourly, start_arrivals_hourly
 from fieldpulse.streaming.incremental import logged_entries, read_status_rollup, start_incremental_field_days
 from tests import helpers as h
@@ -54,3 +55,31 @@ def test_batches_read_and_build_touched_dates_only(spark, out_dir):
     # 3 July lies between the touched dates and stays without rows.
     assert run("b", (1, "2024-07-04", "present", None, None, None, 3), (1, "2024-07-01", "missing", None, None, None, 4)) == {
         1: "missing-scene", 2: "observed", 4: "observed"}
+
+
+def test_alerts_are_raised_and_cleared_once(spark, out_dir):
+    fields = spark.createDataFrame([(1, "early", dt.date(2024, 5, 1)), (1, "late", dt.date(2024, 7, 8)), (2, "unseen", dt.date(2024, 7, 20))],
+                                   "aoi_id long, field_id string, planting_date date")
+    season = ("2024-07-01", "2024-07-31", 5)
+
+    def run(name, *rows):
+        h.catalog_df(spark, [(aoi, day, status, None, None, None, k, dt.datetime(2024, 7, *at)) for k, (aoi, day, status, at) in enumerate(rows)]
+                     ).coalesce(1).write.parquet(f"{out_dir}/in/{name}")
+        start_stale_alerts(spark, fields, f"{out_dir}/in/*", out_dir, f"{out_dir}/checkpoint", *season).awaitTermination()
+
+    def alerts(end="2024-07-31"):
+        return {(r.field_id, r.alert_date.day, r.cleared_date and r.cleared_date.day)
+                for r in read_stale_alerts(spark, fields, out_dir, season[0], end, season[2]).collect()}
+
+    # The scene of 3 July arrives on the 7th: it counts on the 8th only.  Cloudy scenes and bad dates never count.
+    first = [(1, "2024-07-03", "present", (7, 0)), (1, "2024-07-09", "cloudy", (10, 9)), (1, "2024-7-10", "present", (10, 9))]
+    run("a", *first)
+    assert alerts("2024-07-10") == {("early", 6, 8), ("early", 9, None)}
+    run("b", (1, "2024-07-14", "present", (14, 23)))
+    run("c", *first)  # a replay
+    # One that arrives in the first moment of a day does not count on that day.
+    run("d", (1, "2024-07-22", "present", (23, 0)), (3, "2024-07-22", "present", (23, 0)))
+    assert alerts() == {("early", 6, 8), ("early", 9, 15), ("early", 20, 24), ("early", 28, None),
+                        ("late", 13, 15), ("late", 20, 24), ("late", 28, None), ("unseen", 25, None)}
+    written = spark.read.parquet(f"{out_dir}/stream/stale_alerts").groupBy("field_id", "alert_day", "cleared_day").count()
+    assert written.where("count > 1").count() == 0
