@@ -27,7 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # The least spread that counts for word length, symbols, repeated lines and
 # repeated words: most clean documents have no symbol and no repeated line, and
-# one of them must not make an outlier.
+# one of them must not make an outlier.  One repeat of a line is left out of both
+# shares, since in a short text it is a large part.
 SPREADS = (0.05, 0.05, 0.15, 0.12)
 CORE_SHARE = 0.75
 STEPS = 4
@@ -68,19 +69,26 @@ def repeated_words(words: Column) -> Column:
 
 def text_statistics(text: Column) -> Column:
     """Struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a
-    word), ``n_dup_lines`` and ``n_repeat_words``; all 0 for a null text."""
+    word), ``n_dup_lines``, ``longest_dup_line`` (its words) and
+    ``n_repeat_words``; all 0 for a null text."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def of_words(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).cast("long").alias("n_repeat_words"))
 
+    def of_lines(lines: Column) -> Column:
+        equal = F.zip_with(lines, F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))),
+                           lambda a, b: F.when(a == b, F.regexp_count(a, F.lit(WORD))))
+        return _let(F.filter(equal, lambda n: n.isNotNull()), lambda repeats: F.struct(
+            F.size(lines).cast("long").alias("n_lines"), F.size(repeats).cast("long").alias("n_dup_lines"),
+            F.coalesce(F.array_max(repeats), F.lit(0)).cast("long").alias("longest_dup_line")))
+
     return F.struct(
         _let(F.regexp_extract_all(text, F.lit(f"({WORD})")), of_words).alias("words"),
         F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
-                                       (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"))
+        _let(F.sort_array(lines), of_lines).alias("lines"))
 
 
 def _with_statistics(docs: DataFrame) -> DataFrame:
@@ -89,8 +97,9 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
     text, or null where a fixed limit has decided."""
     s = F.col("_s")
     n, chars = s["words"]["n_words"], F.greatest(s["word_chars"], F.lit(1))
-    vector = F.array(F.log(chars / n), F.sqrt(s["n_symbols"] / chars),
-                     F.sqrt(s["lines"]["n_dup_lines"] / s["lines"]["n_lines"]), F.sqrt(s["words"]["n_repeat_words"] / n))
+    dup_lines = F.greatest(s["lines"]["n_dup_lines"] - 1, F.lit(0))
+    repeat_words = F.greatest(s["words"]["n_repeat_words"] - 2 * s["lines"]["longest_dup_line"], F.lit(0))
+    vector = F.array(F.log(chars / n), F.sqrt(s["n_symbols"] / chars), F.sqrt(dup_lines / s["lines"]["n_lines"]), F.sqrt(repeat_words / n))
     failed = (n < MIN_WORDS) | (100 * s["words"]["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
     return docs.withColumn("_s", text_statistics(F.col("text"))).withColumn("_x", F.when(~failed, vector))
 

@@ -130,6 +130,20 @@ def test_each_kind_of_repetition_rejects_alone(spark):
     assert {i for i, r in rows.items() if r.kept} == set(range(400))
 
 
+def test_one_repeated_line_rejects_no_short_text(spark):
+    pick = random.Random(8)
+
+    def text(n_lines, n_words):
+        return [" ".join("".join(pick.choices("abcdefgh", k=pick.randint(5, 9))) for _ in range(n_words)) for _ in range(n_lines)]
+
+    texts = [text(12, 10) for _ in range(300)]
+    short = [own + own[-1:] for own in (text(*size) for size in ((5, 10), (4, 16), (9, 12), (5, 25), (14, 10)) for _ in range(4))]
+    docs = spark.createDataFrame([(i, "\n".join(t), "aa", "s") for i, t in enumerate(texts + short)], "doc_id long, text string, lang string, source string")
+    rows = quality.quality_report(docs).collect()
+    assert sum(r.n_dup_lines for r in rows) == len(short)
+    assert all(r.kept for r in rows)
+
+
 def test_simhash_groups_equal_all_pairs(docs):
     from xxhash import xxh64_intdigest
 
