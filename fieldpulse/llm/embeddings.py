@@ -2,8 +2,8 @@
 
 Every vector is described by its nearest reference points in order (as in
 Chavez et al., 2008).  Each reference point has an inverted list of the vectors
-that name it (Tellez et al., 2013); vectors that meet in a list are candidates,
-and their cosine decides.
+that name it (Tellez et al., 2013).  Two vectors that meet in a list are
+candidates if they share the nearest points of both, and their cosine decides.
 
 Reference points lie at least twice the linking angle apart, so that a dense
 group has few of them and its members name the same.  A vector names no point
@@ -97,6 +97,30 @@ def _joined(hit: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.
             return label[tree]
 
 
+def _verified(pivot: int, left: np.ndarray, right: np.ndarray, unit: np.ndarray, pivots: pa.ListArray, min_cosine: float) -> np.ndarray:
+    """Links between the members ``left`` and ``right`` of a list.
+
+    Of a pair, one has the list's point as its nearest, and the other an equal or
+    later one that the first names too; so each pair is compared in one list.
+    """
+    named, starts = pivots.flatten().to_numpy(), pivots.offsets.to_numpy()
+    nearest = named[starts[:-1]]
+    owner = np.repeat(np.arange(len(nearest)), np.diff(starts))
+    hit = np.zeros((len(left), len(right)), bool)
+    sides = [(left, right, hit)] if np.array_equal(left, right) else [(left, right, hit), (right, left, hit.T)]
+    for turn, (own, others, found) in enumerate(sides):
+        place = np.full(len(nearest), -1)
+        place[own[nearest[own] == pivot]] = np.flatnonzero(nearest[own] == pivot)
+        for point in np.unique(nearest[others]):
+            if point == pivot and turn:
+                continue
+            a, b = place[owner[named == point]], np.flatnonzero(nearest[others] == point)
+            a = a[a >= 0]
+            close = unit[own[a]] @ unit[others[b]].T >= min_cosine
+            found[np.ix_(a, b)] = np.triu(close, 1) if point == pivot and len(sides) == 1 else close
+    return hit
+
+
 def _compare(min_cosine: float):
     """Compare the vectors of one list, or of two of its chunks."""
     def compare(key, group):
@@ -106,19 +130,10 @@ def _compare(min_cosine: float):
         first, copies, chunk = (table[c].to_numpy() for c in ("first", "copies", "chunk"))
         unit = _matrix(table["embedding"], int(np.diff(table["embedding"].offsets.to_numpy()).max()))
         left, right = np.flatnonzero(chunk == one), np.flatnonzero(chunk == two)
-        hit = unit[left] @ unit[right].T >= min_cosine
-        if one == two:
-            hit = np.triu(hit, 1)
-        # A pair counts in the list of the smallest reference point it shares.
-        named = table["pivots"].flatten().to_numpy()
-        owner = np.repeat(np.arange(len(first)), np.diff(table["pivots"].offsets.to_numpy()))
-        points, place = np.unique(named[named < pivot], return_inverse=True)
-        earlier = np.zeros((len(first), len(points)), np.float32)
-        earlier[owner[named < pivot], place] = 1
-        own = (hit & (earlier[left] @ earlier[right].T == 0)).astype(float)
+        hit = _verified(pivot, left, right, unit, table["pivots"], min_cosine)
         links = np.zeros(len(first))
-        links[left] += own @ copies[right]
-        links[right] += copies[left] @ own
+        links[left] += hit @ copies[right].astype(float)
+        links[right] += copies[left].astype(float) @ hit
         seen = np.zeros(len(first), bool)
         seen[left] |= hit.any(axis=1)
         seen[right] |= hit.any(axis=0)
@@ -173,8 +188,10 @@ def _lists(entries: DataFrame, pivots: np.ndarray, min_cosine: float):
     fields = "first long, copies long, label string, embedding array<double>"
     plain = entries.select("first", "copies", F.concat_ws(":", "label", F.size("embedding")).alias("label"), F.col("embedding").cast("array<double>"))
     described = checkpointed(plain.mapInArrow(_describe(pivots, min_cosine), fields + ", pivots array<int>"))
-    named = described.withColumn("pivot", F.explode("pivots"))
-    lengths = described.select("label", F.explode("pivots").alias("pivot")).groupBy("label", "pivot").agg(
+    # Vectors meet in the list of the smaller of their nearest points.
+    lists = F.explode(F.filter("pivots", lambda p: p <= F.col("pivots")[0])).alias("pivot")
+    named = described.select("*", lists)
+    lengths = described.select("label", lists).groupBy("label", "pivot").agg(
         F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("first"), F.col("chunks")).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
