@@ -7,14 +7,15 @@ the texts once:
 1. Each window is represented by the phrase of ``PHRASE`` words in it with the
    smallest hash.  Equal windows have equal phrases, and neighbouring windows
    mostly share theirs, so few phrases stand for all windows.  Phrases that
-   stand for windows at two places or more confirm recurring passages.
+   stand for windows at two places or more confirm recurring passages.  Each is
+   told by one place where it can be read.
 2. Documents are dealt into blocks.  For each block the confirmed phrases that
-   it holds are compiled into an Aho-Corasick automaton over words, and the
-   block's documents are streamed through it, which locates every occurrence.
-   Only windows that one of them represents can recur; their hashes are
-   gathered, with the first document of each block that holds them.
-3. Each block learns which of its windows start earlier in another block, finds
-   those that start earlier within itself, and removes the words they cover.
+   it holds are read at their places and compiled into an Aho-Corasick automaton
+   over words, and the block's documents are streamed through it, which locates
+   every occurrence.  Only windows around one of them can recur; their hashes
+   are gathered, with the first document of each block that holds them.
+3. Each block learns which of those windows it holds more than once or start
+   earlier in another block, and removes the words that the later ones cover.
 
 No list of phrases or windows meets in one place: a hash has at most one row
 for each block.  Windows are compared by 64-bit hashes.
@@ -38,6 +39,7 @@ WINDOW = 20
 PHRASE = 8
 BLOCK_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
+_HALF = (1 << 31) - 1
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -106,23 +108,22 @@ class Passages:
         largest = ~_least(~np.where(self.whole, self.standing, np.uint64(0))[::-1], WINDOW - PHRASE + 1)[::-1]
         return largest == self.phrases
 
-    def located(self, confirmed: np.ndarray) -> np.ndarray:
-        """Where the phrases with these hashes occur, by an automaton of them.
+    def located(self, known: np.ndarray) -> np.ndarray:
+        """Where the phrases that can be read from these words on occur, by an
+        automaton of them.
 
         A word is spelled with a few letters of a small alphabet: the automaton
         looks through a state's successors one by one.
         """
         import ahocorasick
 
-        places = np.flatnonzero(np.isin(self.phrases, confirmed))
-        first = places[np.unique(self.phrases[places], return_index=True)[1]]
         letters = 1
         while self.codes.max(initial=0) >= 1 << 7 * letters:
             letters += 1
         digits = self.codes[:, None] >> np.arange(0, 7 * letters, 7) & 127
         spelled = digits.astype(np.uint8).tobytes().decode("ascii")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for at in first.tolist():
+        for at in np.unique(known).tolist():
             automaton.add_word(spelled[letters * at:letters * (at + PHRASE)])
         found = np.zeros(len(self.codes), bool)
         if len(automaton):
@@ -138,7 +139,8 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 def _standing_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each phrase that stands for a window, once for each block, and whether
-    it does so at several places there."""
+    it does so at several places there.  ``readable`` tells where to read it: half
+    of the text's hash, then the number of the word."""
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
@@ -148,39 +150,60 @@ def _standing_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             phrase = text.phrases[chosen]
             order = np.lexsort((phrase, block))
             phrase, block = phrase[order], block[order]
+            counts = np.diff(text.starts)
+            source = np.repeat(part.column("hash").to_numpy() & _HALF, counts)[chosen][order]
+            word = (np.flatnonzero(chosen) - np.repeat(text.starts[:-1], counts)[chosen])[order]
             first = np.ones(len(order), bool)
             first[1:] = (phrase[1:] != phrase[:-1]) | (block[1:] != block[:-1])
             again = np.diff(np.append(np.flatnonzero(first), len(order))) > 1
-            yield pa.record_batch({"phrase": _signed(phrase[first]), "block": pa.array(block[first]), "again": pa.array(again)})
+            yield pa.record_batch({"phrase": _signed(phrase[first]), "block": pa.array(block[first]), "again": pa.array(again),
+                                   "readable": pa.array((source << 32 | word)[first])})
 
 
 def _ordered(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("place", "ascending"), ("text", "ascending")])
 
 
+def _readable(documents: pa.Table, starts: np.ndarray, phrases: pa.Table) -> np.ndarray:
+    """The words of a block from which on its confirmed phrases can be read.
+    Different texts that share half a hash are all read."""
+    _, texts = np.unique(documents.column("hash").to_numpy(), return_index=True)
+    halves = documents.column("hash").to_numpy()[texts] & _HALF
+    order = np.argsort(halves, kind="stable")
+    source, word = phrases.column("readable").to_numpy() >> 32, phrases.column("readable").to_numpy() & _HALF
+    low, high = (np.searchsorted(halves[order], source, side) for side in ("left", "right"))
+    which = np.repeat(np.arange(len(source)), high - low)
+    text = texts[order[np.arange(len(which)) - np.repeat(offsets_of(high - low)[:-1], high - low) + low[which]]]
+    at = starts[text] + word[which]
+    return at[at + PHRASE <= starts[text + 1]]
+
+
 def _recurring_windows(documents, confirmed):
-    """The windows of a block that may recur, with the first document of each."""
+    """The windows of a block that may recur, with the first document of each
+    and whether the block holds it more than once."""
     documents = _ordered(documents)
     text = Passages(split_words(documents.column("text").combine_chunks()))
-    found = text.located(confirmed.column("phrase").to_numpy().view(np.uint64))
+    found = text.located(_readable(documents, text.starts, confirmed))
     standing = _least(np.where(found, text.phrases, _LAST), WINDOW - PHRASE + 1)
     at = np.flatnonzero(text.whole & (standing == text.standing))
-    windows, first = np.unique(text.windows[at], return_index=True)
+    windows, first, counts = np.unique(text.windows[at], return_index=True, return_counts=True)
     place = np.repeat(documents.column("place").to_numpy(), np.diff(text.starts))[at[first]]
     block = documents.column("block")[0].as_py() if len(documents) else 0
-    return pa.table({"window": _signed(windows), "place": pa.array(place), "block": pa.array(np.full(len(windows), block, np.int32))})
+    return pa.table({"window": _signed(windows), "place": pa.array(place), "again": pa.array(counts > 1),
+                     "block": pa.array(np.full(len(windows), block, np.int32))})
 
 
-def _without_repeats(documents, earlier):
-    """A block's documents without the words of windows that start earlier, in
-    another block or in this one."""
+def _without_repeats(documents, recurring):
+    """A block's documents without the words of recurring windows, but for the
+    first of each window that no other block holds ``before``."""
     documents = _ordered(documents)
     words = split_words(documents.column("text").combine_chunks())
     text = Passages(words)
-    at = np.flatnonzero(text.whole)
+    windows = recurring.column("window").to_numpy().view(np.uint64)
+    at = np.flatnonzero(text.whole & np.isin(text.windows, windows))
     _, first = np.unique(text.windows[at], return_index=True)
     again = np.ones(len(at), bool)
-    again[first] = np.isin(text.windows[at[first]], earlier.column("window").to_numpy().view(np.uint64))
+    again[first] = np.isin(text.windows[at[first]], windows[recurring.column("before").to_numpy()])
     change = np.zeros(len(text.codes) + 1, np.int64)
     change[at[again]] += 1
     change[at[again] + WINDOW] -= 1
@@ -205,18 +228,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_library(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    dealt = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"),
+    dealt = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
     by_phrase = Window.partitionBy("phrase")
-    confirmed = (dealt.select("text", "block").mapInArrow(_standing_phrases, "phrase long, block int, again boolean")
-                 .groupBy("phrase", "block").agg((F.max("again") | (F.count(F.lit(1)) > 1)).alias("again"))
+    confirmed = (dealt.select("text", "hash", "block").mapInArrow(_standing_phrases, "phrase long, block int, again boolean, readable long")
+                 .groupBy("phrase", "block").agg((F.max("again") | (F.count(F.lit(1)) > 1)).alias("again"),
+                                                 F.min("readable").alias("readable"))
                  .withColumn("recurs", F.max("again").over(by_phrase) | (F.count(F.lit(1)).over(by_phrase) > 1))
-                 .where("recurs").select("phrase", "block"))
+                 .where("recurs").select("readable", "block"))
     windows = dealt.groupBy("block").cogroup(confirmed.groupBy("block")).applyInArrow(
-        _recurring_windows, "window long, place long, block int")
-    earlier = (windows.withColumn("first", F.min("place").over(Window.partitionBy("window")))
-               .where("place > first").select("window", "block"))
-    return dealt.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(
+        _recurring_windows, "window long, place long, again boolean, block int")
+    recurring = (windows.withColumn("first", F.min("place").over(Window.partitionBy("window")))
+                 .withColumn("before", F.col("place") > F.col("first")).where("before OR again").select("window", "before", "block"))
+    return dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(
         _without_repeats, "doc_id long, text string, n_words long, n_removed long")
 
 

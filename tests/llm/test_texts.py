@@ -209,6 +209,21 @@ def test_repeats_equal_a_plain_pass(docs, monkeypatch):
     assert sorted((str(r[0]), *r[1:]) for r in repeats.repeats_report(docs).collect()) == sorted(wanted)
 
 
+def test_passages_are_found_by_the_automaton_alone(monkeypatch):
+    passage = " ".join(f"word{i}" for i in range(30))
+    documents = pa.table({"doc_id": [1, 2], "place": [1, 2], "text": [passage, "and " + passage], "hash": [5, 6], "block": pa.array([0, 0], pa.int32())})
+    known = pa.table({"readable": pa.array([5 << 32 | i for i in range(23)], pa.int64())})
+
+    def removed():
+        windows = repeats._recurring_windows(documents, known)
+        recurring = windows.filter(windows["again"]).append_column("before", pa.array([False] * sum(windows["again"].to_pylist()), pa.bool_()))
+        return repeats._without_repeats(documents, recurring).column("n_removed").to_pylist()
+
+    assert removed() == [0, 30]
+    monkeypatch.setattr(repeats.Passages, "located", lambda self, known: np.zeros(len(self.codes), bool))
+    assert removed() == [0, 0]
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["schr", "ung", "eit"], "cc": ["ção", "inh", "oes"]}
