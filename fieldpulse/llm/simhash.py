@@ -127,7 +127,8 @@ def plan_search(codes: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
 
     Candidates at threshold 0 are counted over all fingerprints; how many more
     a higher threshold brings is estimated from how often two fingerprints
-    differ in each bit.  A probed value costs as much as a candidate.
+    differ in each bit.  A probed value costs as much as a candidate.  Fingerprints
+    of a crowded value are never paired: each costs the codes around it instead.
     """
     n = codes.count()
     if n < 2:
@@ -140,8 +141,10 @@ def plan_search(codes: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
     schemes = [correlated_parts(together, n, parts) for parts in range(2, max_bits + 3)]
     masks = [_mask(part) for scheme in schemes for part in scheme]
     values = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("code").bitwiseAND(F.lit(m)).alias("value")) for k, m in enumerate(masks))))
+    around = len(_flips(list(range(BITS)), max_bits - max_bits // 2))
+    candidates = F.when(F.col("count") <= MAX_SHARED, F.col("count") * (F.col("count") - 1) / 2).otherwise(F.col("count") * around)
     shared = dict(codes.select(values.alias("v")).groupBy("v").count().where("count > 1")
-                  .groupBy("v.k").agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).collect())
+                  .groupBy("v.k").agg(F.sum(candidates)).collect())
     share = np.diag(together) / n
     equal = share ** 2 + (1 - share) ** 2
     plans, k = [], 0
