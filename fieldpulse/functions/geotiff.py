@@ -168,43 +168,51 @@ def encode(bands: np.ndarray, west: float, north: float, dx: float, dy: float,
     return bytes(out)
 
 
-def read_layout(read_at) -> dict:
-    """Image layout from the header, read through ``read_at(offset, size)``.
-
-    Returns ``width``, ``height``, ``n_bands``, ``strip_rows``,
-    ``strip_offsets``, ``strip_byte_counts``, ``west``, ``north``, ``dx``,
-    ``dy`` and ``band_names``.
-    """
+def read_tags(read_at) -> tuple[str, dict]:
+    """Byte order (``<`` or ``>``) and tags of the first image of a TIFF or
+    BigTIFF file, read through ``read_at(offset, size)``."""
     head = read_at(0, 16)
-    if head[:4] == b"II*\x00":
-        big = False
-        (ifd,) = struct.unpack_from("<I", head, 4)
-    elif head[:4] == b"II+\x00":
-        big = True
-        (ifd,) = struct.unpack_from("<Q", head, 8)
-    else:
-        raise ValueError("only little-endian TIFF and BigTIFF are supported")
-    count_fmt, entry_size, inline = ("<Q", 20, 8) if big else ("<H", 12, 4)
+    order = {b"II": "<", b"MM": ">"}.get(head[:2], "")
+    version = struct.unpack_from(order + "H", head, 2)[0] if order else None
+    if version not in (42, 43):
+        raise ValueError("not a TIFF file")
+    big = version == 43
+    (ifd,) = struct.unpack_from(order + "Q", head, 8) if big else struct.unpack_from(order + "I", head, 4)
+    count_fmt, entry_size, inline = (order + "Q", 20, 8) if big else (order + "H", 12, 4)
+    long_fmt = order + ("Q" if big else "I")
     count_size = struct.calcsize(count_fmt)
     (n,) = struct.unpack(count_fmt, read_at(ifd, count_size))
     directory = read_at(ifd + count_size, entry_size * n)
     tags = {}
     for k in range(n):
-        tag, ftype = struct.unpack_from("<HH", directory, entry_size * k)
-        (count,) = struct.unpack_from("<Q" if big else "<I", directory, entry_size * k + 4)
+        tag, ftype = struct.unpack_from(order + "HH", directory, entry_size * k)
+        (count,) = struct.unpack_from(long_fmt, directory, entry_size * k + 4)
         size = _TYPE_SIZE.get(ftype)
         if size is None:
             continue
         value_at = entry_size * k + (12 if big else 8)
         if size * count > inline:
-            (where,) = struct.unpack_from("<Q" if big else "<I", directory, value_at)
+            (where,) = struct.unpack_from(long_fmt, directory, value_at)
             raw = read_at(where, size * count)
         else:
             raw = directory[value_at:value_at + size * count]
         if ftype == ASCII:
             tags[tag] = bytes(raw).rstrip(b"\x00").decode("ascii", "replace")
         else:
-            tags[tag] = list(struct.unpack("<" + _TYPE_CHAR[ftype] * count, raw))
+            tags[tag] = list(struct.unpack(f"{order}{count}{_TYPE_CHAR[ftype]}", raw))
+    return order, tags
+
+
+def read_layout(read_at) -> dict:
+    """Image layout from the header, read through ``read_at(offset, size)``.
+
+    Returns ``width``, ``height``, ``n_bands``, ``strip_rows``,
+    ``strip_offsets``, ``strip_byte_counts``, ``west``, ``north``, ``dx``,
+    ``dy`` and ``band_names``.
+    """
+    if read_at(0, 2) != b"II":
+        raise ValueError("only little-endian TIFF and BigTIFF are supported")
+    _, tags = read_tags(read_at)
     if tags.get(COMPRESSION, [1])[0] != 1 or tags.get(PLANAR_CONFIG, [1])[0] != 1:
         raise ValueError("only uncompressed, pixel-interleaved images are supported")
     if set(tags.get(BITS_PER_SAMPLE, [])) != {16}:
