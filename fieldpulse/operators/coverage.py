@@ -22,42 +22,108 @@ from fieldpulse.sources.pixels import PIXEL_KEY, pixel_rows
 MIN_COVERED = 0.001
 
 
-def crossings(top: np.ndarray, bottom: np.ndarray, x: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    """Heights at which two edges cross; ``x`` is where each is at height 0."""
-    found = []
-    for k in range(len(x) - 1):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            at = (x[k + 1:] - x[k]) / (slope[k] - slope[k + 1:])
-        found.append(at[(at > np.maximum(top[k], top[k + 1:])) & (at < np.minimum(bottom[k], bottom[k + 1:]))])
-    return np.concatenate(found) if found else np.empty(0)
-
-
-def inside_between(parts: np.ndarray, x: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of edges between which a point is inside, from left to right.  Within a
-    part every second edge leads out; parts are united."""
-    order = np.lexsort((x, parts))
-    pairs = sorted(zip(order[::2].tolist(), order[1::2].tolist()), key=lambda p: x[p[0]])
-    left = right = None
-    for a, b in pairs:
-        if left is None:
-            left, right = a, b
-        elif x[a] <= x[right]:
-            right = b if x[b] > x[right] else right
-        else:
-            yield left, right
-            left, right = a, b
-    if left is not None:
-        yield left, right
-
-
-def _mean_right_of(column: np.ndarray, x0: float, x1: float) -> np.ndarray:
+# Edges between two cuts that are held at once; a longer shape is worked off in steps.
+EDGES_AT_ONCE = 1 << 20
+
+
+def _strips(top: np.ndarray, bottom: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The edges between each two cuts, as pairs of the strip's number and the edge."""
+    low, high = np.searchsorted(cuts, top), np.searchsorted(cuts, bottom)
+    held = np.cumsum(np.cumsum(np.bincount(low, minlength=len(cuts)) - np.bincount(high, minlength=len(cuts))))
+    steps = np.flatnonzero(np.diff(held // EDGES_AT_ONCE)) + 1
+    for first, last in zip([0, *steps], [*steps, len(cuts)]):
+        start = np.clip(low, first, last)
+        count = np.clip(high, first, last) - start
+        edge = np.repeat(np.arange(len(low)), count)
+        if len(edge):
+            yield np.arange(len(edge)) - np.repeat(np.cumsum(count) - count - start, count), edge
+
+
+def _crossings(strip: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where edges cross within their strip, as pairs of the strip and the share of its height.
+
+    Edges that cross change places between the start and the end of a strip.  They
+    are no further apart than twice the most places that an edge of it moves.
+    """
+    order = np.lexsort((ends, begins, strip))
+    strip, begins, ends = strip[order], begins[order], ends[order]
+    place = np.empty(len(strip), np.int64)
+    place[np.lexsort((ends, strip))] = np.arange(len(strip))
+    first = np.flatnonzero(np.diff(strip, prepend=-1))
+    reach = 2 * np.repeat(np.maximum.reduceat(np.abs(place - np.arange(len(strip))), first), np.diff(first, append=len(strip)))
+    found, a, apart = [np.empty((2, 0))], np.flatnonzero(reach), 1
+    while len(a := a[(reach[a] > apart) & (a + apart < len(strip))]):
+        a = a[strip[a] == strip[a + apart]]
+        i = a[place[a] > place[a + apart]]
+        before, after = begins[i + apart] - begins[i], ends[i] - ends[i + apart]
+        crossing = (before > 0) & (after > 0)
+        found.append(np.stack([strip[i], before / np.where(crossing, before + after, 1)])[:, crossing])
+        apart += 1
+    return np.concatenate(found, axis=1)
+
+
+def _united(strip: np.ndarray, part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right ends of the stretches inside a shape, for edges in order of strip,
+    part and place.  Within a part every second edge leads out; parts are united."""
+    right = np.flatnonzero((np.arange(len(strip)) - np.searchsorted(strip, strip)) % 2)
+    left = right - 1
+    if not len(right) or part.min() == part.max():
+        return left, right
+    order = np.lexsort((at[left], strip[left]))
+    left, right = left[order], right[order]
+    # The rightmost end so far in the strip.
+    by_end = np.lexsort((at[right], strip[right]))
+    place = np.empty(len(right), np.int64)
+    place[by_end] = np.arange(len(right))
+    right = right[by_end[np.maximum.accumulate(place)]]
+    apart = (strip[left[1:]] != strip[left[:-1]]) | (at[left[1:]] > at[right[:-1]])
+    return left[np.append(True, apart)], right[np.append(apart, True)]
+
+
+def trapezoids(parts: np.ndarray, top: np.ndarray, bottom: np.ndarray, x: np.ndarray, slope: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """What a shape consists of when it is cut wherever an edge starts, ends or crosses
+    another: the heights between which each trapezoid lies, its left and its right edge.
+
+    ``x`` is where each edge is at height 0.
+    """
+    def ordered(strip: np.ndarray, edge: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        at = x[edge] + slope[edge] * (start + end) / 2
+        order = np.lexsort((at, parts[edge], strip) if several else (at, strip))
+        return strip[order], edge[order], start[order], end[order], at[order]
+
+    def inside(strip: np.ndarray, edge: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        left, right = _united(strip, parts[edge], at)
+        return start[left], end[left], edge[left], edge[right]
+
+    several = len(parts) and parts.min() != parts.max()
+    cuts = np.unique(np.concatenate([top, bottom]))
+    for strip, edge in _strips(top, bottom, cuts):
+        found = ordered(strip, edge, cuts[strip], cuts[strip + 1])
+        strip, edge, start, end, at = found
+        begins, ends = x[edge] + slope[edge] * start, x[edge] + slope[edge] * end
+        # Edges that meet in a vertex seem to cross there by rounding.
+        rounding = 1e-14 * max(np.abs(begins).max(), np.abs(ends).max())
+        by_place = np.lexsort((at, strip)) if several else slice(None)
+        in_strip = np.diff(strip) == 0
+        swapped = in_strip & ((np.diff(begins[by_place]) < -rounding) | (np.diff(ends[by_place]) < -rounding))
+        crossed = np.isin(strip, strip[1:][swapped]) if swapped.any() else np.zeros(len(strip), bool)
+        yield inside(*(c[~crossed] for c in found))
+        if crossed.any():
+            strip, edge, start, end, _ = (c[crossed] for c in found)
+            where, share = _crossings(strip, begins[crossed], ends[crossed])
+            where = where.astype(np.int64)
+            finer = np.unique(np.concatenate([start, end, cuts[where] + share * (cuts[where + 1] - cuts[where])]))
+            for strip, k in _strips(start, end, finer):
+                yield inside(*ordered(strip, edge[k], finer[strip], finer[strip + 1]))
+
+
+def _mean_right_of(column: np.ndarray, x0: np.ndarray, x1: np.ndarray) -> np.ndarray:
     """Mean width of each pixel left of a line that runs from ``x0`` to ``x1``."""
-    low, high = min(x0, x1), max(x0, x1)
-    if high == low:
-        return np.clip(low - column, 0, 1)
-    enters, leaves = (np.clip((column + k - low) / (high - low), 0, 1) for k in (0, 1))
+    low, high = np.minimum(x0, x1), np.maximum(x0, x1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        enters, leaves = (np.clip((column + k - low) / (high - low), 0, 1) for k in (0, 1))
     ends = [np.clip(low + t * (high - low) - column, 0, 1) for t in (enters, leaves)]
-    return (leaves - enters) * (ends[0] + ends[1]) / 2 + 1 - leaves
+    return np.where(high == low, np.clip(low - column, 0, 1), (leaves - enters) * (ends[0] + ends[1]) / 2 + 1 - leaves)
 
 
 def row_weights(parts: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,19 +136,17 @@ def row_weights(parts: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarra
     parts, top, bottom = parts[used], top[used], bottom[used]
     slope = ((x2 - x1)[used]) / ((y2 - y1)[used])
     x = x1[used] - slope * y1[used]
-    cuts = np.unique(np.concatenate([top, bottom, crossings(top, bottom, x, slope)]))
     columns, shares = [np.empty(0, np.int64)], [np.empty(0)]
-    for start, end in zip(cuts, cuts[1:]):
-        middle = (start + end) / 2
-        active = np.flatnonzero((top < middle) & (middle < bottom))
-        for left, right in inside_between(parts[active], (x + slope * middle)[active]):
-            a, b = active[left], active[right]
-            lines = [(x[k] + slope[k] * start, x[k] + slope[k] * end) for k in (a, b)]
-            first, last = max(0, int(np.floor(min(lines[0])))), min(width, int(np.ceil(max(lines[1]))))
-            if last > first:
-                column = np.arange(first, last)
-                columns.append(column)
-                shares.append((end - start) * (_mean_right_of(column, *lines[1]) - _mean_right_of(column, *lines[0])))
+    for start, end, *sides in trapezoids(parts, top, bottom, x, slope):
+        lines = [(x[k] + slope[k] * start, x[k] + slope[k] * end) for k in sides]
+        first = np.clip(np.floor(np.minimum(*lines[0])), 0, width).astype(np.int64)
+        count = np.maximum(np.clip(np.ceil(np.maximum(*lines[1])), 0, width).astype(np.int64) - first, 0)
+        k = np.repeat(np.arange(len(count)), count)
+        column = np.arange(len(k)) - np.repeat(np.cumsum(count) - count - first, count)
+        (a, b), (c, d) = lines
+        touched, place = np.unique(column, return_inverse=True)
+        columns.append(touched)
+        shares.append(np.bincount(place, (end - start)[k] * (_mean_right_of(column, c[k], d[k]) - _mean_right_of(column, a[k], b[k])), len(touched)))
     touched, place = np.unique(np.concatenate(columns), return_inverse=True)
     return touched, np.bincount(place, np.concatenate(shares), len(touched))
 

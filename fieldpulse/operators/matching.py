@@ -17,42 +17,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fieldpulse.functions.geometry import bounds, edges, parse_geometry
-from fieldpulse.operators.coverage import crossings, inside_between, pixel_weights
-from fieldpulse.session import checkpointed, ship_library
+from fieldpulse.operators.coverage import pixel_weights, trapezoids
+from fieldpulse.session import checkpointed, ship_library, spread
 
 MIN_SHARE = 0.5
+# Generated rows that take as long as an edge.
+EDGE_WORK = 64
 
 
-def shared_area(first: np.ndarray, second: np.ndarray | None = None) -> tuple[float, float, float]:
-    """Area that two shapes share, and that of each; with one shape, its own.
+def covered_area(*shapes: np.ndarray) -> float:
+    """Area of the ground that at least one of the shapes covers.
 
-    A shape is a row of ``part, x1, y1, x2, y2`` for each edge.  Both are cut at every
-    height where an edge starts, ends or crosses another, into trapezoids.
+    A shape is a row of ``part, x1, y1, x2, y2`` for each edge.
     """
-    both = first if second is None else np.concatenate([first, second])
-    owner = np.arange(len(both)) >= len(first)
-    flat = both[:, 2] == both[:, 4]
-    both, owner = both[~flat], owner[~flat]
-    if not len(both):
-        return 0.0, 0.0, 0.0
+    # Parts are united, and so are shapes if their parts differ.
+    part = np.concatenate([len(shapes) * shape[:, 0] + k for k, shape in enumerate(shapes)])
+    _, x1, y1, x2, y2 = np.concatenate(shapes).T
+    used = y1 != y2
+    if not used.any():
+        return 0.0
     # Near the origin little precision is lost.
-    x0, y0 = both[:, [1, 3]].min(), both[:, [2, 4]].min()
-    part, x1, y1, x2, y2 = both[:, 0], both[:, 1] - x0, both[:, 2] - y0, both[:, 3] - x0, both[:, 4] - y0
+    x0, y0 = x1.min(), y1.min()
+    part, x1, y1, x2, y2 = part[used], x1[used] - x0, y1[used] - y0, x2[used] - x0, y2[used] - y0
     slope = (x2 - x1) / (y2 - y1)
-    x, top, bottom = x1 - slope * y1, np.minimum(y1, y2), np.maximum(y1, y2)
-    cuts = np.unique(np.concatenate([top, bottom, crossings(top, bottom, x, slope)]))
-    areas = np.zeros(3)
-    for start, end in zip(cuts, cuts[1:]):
-        middle = (start + end) / 2
-        active = np.flatnonzero((top < middle) & (middle < bottom))
-        at = (x + slope * middle)[active]
-        stretches = []
-        for own in (~owner[active], owner[active]):
-            place = at[own]
-            stretches.append([(place[a], place[b]) for a, b in inside_between(part[active][own], place)])
-        shared = sum(max(0.0, min(b, d) - max(a, c)) for a, b in stretches[0] for c, d in stretches[1])
-        areas += (end - start) * np.array([shared, *(sum(b - a for a, b in own) for own in stretches)])
-    return tuple(areas.tolist())
+    x = x1 - slope * y1
+    return float(sum(((end - start) * (x[right] - x[left] + (slope[right] - slope[left]) * (start + end) / 2)).sum()
+                     for start, end, left, right in trapezoids(part, np.minimum(y1, y2), np.maximum(y1, y2), x, slope)))
 
 
 def _edges(column: pa.Array, k: int) -> np.ndarray:
@@ -62,14 +52,14 @@ def _edges(column: pa.Array, k: int) -> np.ndarray:
 
 def _areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shared_area(_edges(batch.column("edges"), k))[1] for k in range(batch.num_rows)]
+        found = [covered_area(_edges(batch.column("edges"), k)) for k in range(batch.num_rows)]
         yield pa.record_batch({"aoi_id": batch.column("aoi_id"), "field_id": batch.column("field_id"), "area": pa.array(found, pa.float64())})
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shared_area(_edges(batch.column("edges_a"), k), _edges(batch.column("edges_b"), k)) for k in range(batch.num_rows)]
-        share = [both / (a + b - both) if both else 0.0 for both, a, b in found]
+        either = np.array([covered_area(_edges(batch.column("edges_a"), k), _edges(batch.column("edges_b"), k)) for k in range(batch.num_rows)])
+        share = np.clip(batch.column("areas").to_numpy() / either - 1, 0, 1)
         yield pa.record_batch({c: batch.column(c) for c in ("aoi_a", "field_a", "aoi_b", "field_b")} | {"overlap_share": pa.array(share, pa.float64())})
 
 
@@ -105,7 +95,9 @@ def matching_fields(fields: DataFrame, min_share: float = MIN_SHARE) -> DataFram
     """
     ship_library(fields.sparkSession)
     shapes = checkpointed(fields.select("aoi_id", "field_id", parse_geometry(F.col("geometry"))["parts"].alias("parts")).withColumn("edges", edges("parts")))
-    areas = shapes.select("aoi_id", "field_id", "edges").mapInArrow(_areas, "aoi_id long, field_id string, area double").where("area > 0")
+    # A few large shapes take most of the time, so even a small table is the work of many tasks.
+    work = EDGE_WORK * (shapes.agg(F.sum(F.size("edges").cast("long"))).first()[0] or 0)
+    areas = spread(shapes.select("aoi_id", "field_id", "edges"), work, "aoi_id", "field_id").mapInArrow(_areas, "aoi_id long, field_id string, area double").where("area > 0")
     # Areas of a pair differ by a factor of 1 / min_share at most, so their levels by half its logarithm.
     sized = shapes.select("aoi_id", "field_id", "parts").join(
         areas.withColumn("level", F.ceil(F.log2("area") / 2).cast("int")), ["aoi_id", "field_id"])
@@ -114,8 +106,8 @@ def matching_fields(fields: DataFrame, min_share: float = MIN_SHARE) -> DataFram
     pairs = cells.alias("a").join(cells.alias("b"), meet & _before("a", "b")).groupBy(
         F.col("a.aoi_id").alias("aoi_a"), F.col("a.field_id").alias("field_a"), F.col("b.aoi_id").alias("aoi_b"), F.col("b.field_id").alias("field_b"),
         (F.col("a.area") + F.col("b.area")).alias("areas")).agg(F.sum(F.least("a.held", "b.held")).alias("most"))
-    likely = checkpointed(pairs.where(F.col("most") >= (min_share - 1e-6) * (F.col("areas") - F.col("most"))).drop("areas", "most"))
+    likely = checkpointed(pairs.where(F.col("most") >= (min_share - 1e-6) * (F.col("areas") - F.col("most"))).drop("most"))
     for side in "ab":
         likely = likely.join(shapes.select(F.col("aoi_id").alias(f"aoi_{side}"), F.col("field_id").alias(f"field_{side}"), F.col("edges").alias(f"edges_{side}")),
                              [f"aoi_{side}", f"field_{side}"])
-    return likely.mapInArrow(_shares, "aoi_a long, field_a string, aoi_b long, field_b string, overlap_share double").where(F.col("overlap_share") >= min_share)
+    return spread(likely, work, "aoi_a", "field_a", "aoi_b", "field_b").mapInArrow(_shares, "aoi_a long, field_a string, aoi_b long, field_b string, overlap_share double").where(F.col("overlap_share") >= min_share)

@@ -145,7 +145,8 @@ def _parsed(files: DataFrame, parse: Callable[[str], Iterator[dict]], schema: st
                 for at in range(0, len(found), _ROWS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist([{"aoi_id": aoi_id} | r for r in found[at:at + _ROWS_PER_BATCH]], arrow)
 
-    return files.select("aoi_id", "content").mapInArrow(rows, schema)
+    # Many large files fit into one compressed part; they are parsed by several tasks.
+    return files.select("aoi_id", "content").repartition("aoi_id").mapInArrow(rows, schema)
 
 
 def parse_field_masters(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ All series, fields and pixels are made up for these tests.
 
 import datetime as dt
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldpulse.operators import coverage, curves
-from fieldpulse.operators.matching import matching_fields
+from fieldpulse.operators.matching import covered_area, matching_fields
 from fieldpulse.operators.patches import weak_patches
 from fieldpulse.schemas import FIELD_DAYS, SCENE_PIXELS
 from tests import helpers as h
@@ -181,3 +182,30 @@ def test_matching_fields_equal_all_pairs(spark):
     for least in (0.5, 0.2):
         found = {tuple(r[:4]): r.overlap_share for r in matching_fields(fields, least).collect()}
         assert found == pytest.approx({pair: s for pair, s in wanted.items() if s >= least}, abs=1e-7) and len(found) > 30
+
+
+def test_ground_of_shapes_with_many_vertices():
+    """A jagged ring of 6,000 vertices holds a smaller copy of itself, and crosses a turned one."""
+    pick = np.random.default_rng(3)
+    angle, radius = np.linspace(0, 2 * np.pi, 6000, endpoint=False), pick.uniform(0.8, 1.2, 6000)
+
+    def ring(scale, turned=0.0):
+        x, y = scale * radius * np.cos(angle + turned), scale * radius * np.sin(angle + turned)
+        return np.stack([np.zeros(6000), x, y, np.roll(x, -1), np.roll(y, -1)], axis=1)
+
+    began = time.process_time()
+    area = float((radius * np.roll(radius, -1)).sum() * np.sin(angle[1]) / 2)
+    assert covered_area(ring(1)) == pytest.approx(area, abs=1e-9)
+    assert covered_area(ring(1), ring(0.5)) == pytest.approx(area, abs=1e-9)
+    # Turned by a quarter of a step, so each ray meets both rings on a known edge.
+    turned = covered_area(ring(1), ring(1, angle[1] / 4))
+    rays = np.linspace(0, angle[1], 2000, endpoint=False) + angle[1] / 4000
+
+    def reach(at):
+        k = np.floor(at / angle[1]).astype(int)
+        a, b, t = radius[k % 6000], radius[(k + 1) % 6000], at - k * angle[1]
+        return a * b * np.sin(angle[1]) / (a * np.sin(t) + b * np.sin(angle[1] - t))
+
+    at = angle[:, None] + rays
+    assert turned == pytest.approx(float((np.maximum(reach(at), reach(at - angle[1] / 4)) ** 2).mean() * np.pi), abs=1e-6)
+    assert time.process_time() - began < 40
