@@ -8,6 +8,8 @@ from fieldpulse.sinks import writers
 from fieldpulse.streaming.alerts import read_stale_alerts, start_stale_alerts
 from fieldpulse.streaming.arrivals import read_arrivals_hourly, start_arrivals_hourly
 from fieldpulse.streaming.incremental import logged_entries, read_status_rollup, start_incremental_field_days
+from fieldpulse.schemas import SCENE_PIXELS
+from fieldpulse.sources.pixels import pixel_blocks, pixel_counts
 from tests import helpers as h
 
 
@@ -83,3 +85,14 @@ def test_alerts_are_raised_and_cleared_once(spark, out_dir):
                         ("late", 13, 15), ("late", 20, 24), ("late", 28, None), ("unseen", 25, None)}
     written = spark.read.parquet(f"{out_dir}/stream/stale_alerts").groupBy("field_id", "alert_day", "cleared_day").count()
     assert written.where("count > 1").count() == 0
+
+
+def _pixels(spark, day, rows, cols):
+    """Made-up pixel rows of one area."""
+    return spark.createDataFrame([(1, dt.date(2024, 7, day), r, c, 0, 0, 1, 1) for r in rows for c in cols], SCENE_PIXELS)
+
+
+def test_pixels_are_counted_in_blocks(spark):
+    pixels = _pixels(spark, 1, range(3), range(-1, 130))
+    assert pixel_blocks(pixels).count() == 3 * 4
+    assert [tuple(r) for r in pixel_counts(pixels.union(pixels)).collect()] == [(1, dt.date(2024, 7, 1), 3 * 131)]
