@@ -1,9 +1,10 @@
 """Raster landing: mark scene dates ready as their pixel rows land.
 
-Each batch appends its distinct pixel keys to a key log partitioned by
-scene date; the (AOI, date) pairs it touched are then recounted from the
-log (reading only the touched dates' partitions) and their rows replaced,
-so duplicate deliveries, even across batches, are counted once.
+Each batch logs its distinct pixels as bits, and for each scene how many of
+them no earlier batch has brought.  The sum of these numbers counts every pixel
+once, also when it is delivered again in a later batch.  A batch that is
+repeated after a stop replaces its own part of both logs, and what it writes
+grows with its own rows, not with what landed before.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldpulse.schemas import SCENE_PIXELS
-from fieldpulse.session import checkpointed
+from fieldpulse.session import broadcast_if_small
+from fieldpulse.sources.pixels import PIXEL_BLOCK, pixel_blocks
 
-KEY = ["aoi_id", "scene_date", "px_row", "px_col"]
+BLOCKS = "aoi_id long, scene_date date, px_row int, px_block int, bits long, batch_id long"
 
 
-def pixel_key_log_path(data_root: str) -> str:
-    return f"{data_root.rstrip('/')}/stream/pixel_keys"
+def pixel_log_path(data_root: str) -> str:
+    return f"{data_root.rstrip('/')}/stream/pixel_blocks"
 
 
 def ready_scenes_path(data_root: str) -> str:
@@ -31,33 +33,25 @@ def start_raster_landing(spark: SparkSession, pixels_path: str, data_root: str,
     reader = spark.readStream.schema(SCENE_PIXELS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    feed = reader.parquet(pixels_path).select(*KEY)
+    feed = reader.parquet(pixels_path).select("aoi_id", "scene_date", "px_row", "px_col")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        (batch.dropDuplicates(KEY).write.mode("overwrite").partitionBy("scene_date")
-         .parquet(f"{pixel_key_log_path(data_root)}/batch_id={batch_id}"))
-        touched = batch.select("aoi_id", "scene_date").distinct()
-        keys = (session.read.parquet(pixel_key_log_path(data_root))
-                .join(touched.select("scene_date").distinct(), "scene_date", "left_semi")
-                .join(touched, ["aoi_id", "scene_date"], "left_semi"))
-        counts = (keys.select(*KEY).distinct()
-                  .groupBy("aoi_id", F.col("scene_date").alias("date"))
-                  .agg(F.count(F.lit(1)).alias("n_pixels")))
-        # A date's partition is rewritten whole: keep the other AOIs' rows.
-        path = ready_scenes_path(data_root)
-        dates = touched.select(F.col("scene_date").alias("date")).distinct()
-        try:
-            old = (session.read.parquet(path).join(dates, "date", "left_semi")
-                   .join(counts.select("aoi_id", "date"), ["aoi_id", "date"], "left_anti"))
-            merged = old.select("aoi_id", "date", "n_pixels").unionByName(counts)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            merged = counts
-        merged = checkpointed(merged)
-        (merged.repartition("date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+        session, log = batch.sparkSession, pixel_log_path(data_root)
+        part = f"{log}/batch_id={batch_id}"
+        pixel_blocks(batch.where("aoi_id IS NOT NULL AND scene_date IS NOT NULL")).write.mode("overwrite").parquet(part)
+        landed = session.read.schema(BLOCKS).parquet(part).drop("batch_id")
+        first, last = landed.agg(F.min("scene_date"), F.max("scene_date")).first()
+        # Only earlier pixels in blocks that this batch brings again matter.
+        earlier = session.read.schema(BLOCKS).parquet(log).where(
+            (F.col("batch_id") < batch_id) & F.col("scene_date").between(F.lit(first), F.lit(last)))
+        same = [F.col(f"e.{c}").eqNullSafe(F.col(f"l.{c}")) for c in PIXEL_BLOCK]
+        again = (earlier.alias("e").join(broadcast_if_small(landed.select(*PIXEL_BLOCK)).alias("l"), same, "left_semi")
+                 .groupBy(*PIXEL_BLOCK).agg(F.bit_or("bits").alias("known")))
+        same = [F.col(f"l.{c}").eqNullSafe(F.col(f"a.{c}")) for c in PIXEL_BLOCK]
+        new = F.col("l.bits").bitwiseAND(F.bitwise_not(F.coalesce("a.known", F.lit(0).cast("long"))))
+        (landed.alias("l").join(again.alias("a"), same, "left").groupBy("l.aoi_id", F.col("l.scene_date").alias("date"))
+         .agg(F.sum(F.bit_count(new).cast("long")).alias("n_pixels"))
+         .write.mode("overwrite").parquet(f"{ready_scenes_path(data_root)}/batch_id={batch_id}"))
 
     writer = (feed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location))
@@ -66,5 +60,6 @@ def start_raster_landing(spark: SparkSession, pixels_path: str, data_root: str,
 
 
 def read_ready_scenes(spark: SparkSession, data_root: str) -> DataFrame:
-    df = spark.read.parquet(ready_scenes_path(data_root))
-    return df.select("aoi_id", "date", "n_pixels")
+    """Scene dates with landed pixels, and how many distinct ones."""
+    landed = spark.read.parquet(ready_scenes_path(data_root))
+    return landed.groupBy("aoi_id", "date").agg(F.sum("n_pixels").alias("n_pixels"))

@@ -10,6 +10,7 @@ from fieldpulse.streaming.arrivals import read_arrivals_hourly, start_arrivals_h
 from fieldpulse.streaming.incremental import logged_entries, read_status_rollup, start_incremental_field_days
 from fieldpulse.schemas import SCENE_PIXELS
 from fieldpulse.sources.pixels import pixel_blocks, pixel_counts
+from fieldpulse.streaming.rasters import pixel_log_path, read_ready_scenes, start_raster_landing
 from tests import helpers as h
 
 
@@ -92,6 +93,18 @@ def _pixels(spark, day, rows, cols):
     return spark.createDataFrame([(1, dt.date(2024, 7, day), r, c, 0, 0, 1, 1) for r in rows for c in cols], SCENE_PIXELS)
 
 
+def test_landed_pixels_count_once_and_are_logged_as_bits(spark, out_dir):
+    def run(name, pixels):
+        pixels.coalesce(1).write.parquet(f"{out_dir}/in/{name}")
+        start_raster_landing(spark, f"{out_dir}/in/*", out_dir, f"{out_dir}/checkpoint").awaitTermination()
+        return {r.date.day: r.n_pixels for r in read_ready_scenes(spark, out_dir).collect()}
+
+    assert run("a", _pixels(spark, 1, range(10), range(100))) == {1: 1000}
+    assert run("b", _pixels(spark, 1, range(5, 15), range(50, 150)).union(_pixels(spark, 2, [0], [0, 0, 63, 64]))) == {1: 1750, 2: 3}
+    assert run("c", _pixels(spark, 1, range(10), range(100))) == {1: 1750, 2: 3}
+    assert spark.read.parquet(pixel_log_path(out_dir)).count() == 20 + 30 + 2 + 20
+
+
 def test_pixels_are_counted_in_blocks(spark):
     pixels = _pixels(spark, 1, range(3), range(-1, 130))
     assert pixel_blocks(pixels).count() == 3 * 4
