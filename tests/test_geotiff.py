@@ -1,11 +1,14 @@
 """Scene images: codec round trip and the Spark write / read round trip."""
 
 import datetime as dt
+import pathlib
 
 import numpy as np
 import pytest
 
 from fieldpulse.functions.geotiff import decode, encode
+from fieldpulse.schemas import AOIS, SCENE_PIXELS
+from fieldpulse.session import checkpoint_dir
 from fieldpulse.sinks.rasters import scenes_path, write_scene_images
 from fieldpulse.sources.rasters import read_scene_images
 from tests import helpers as h
@@ -73,3 +76,16 @@ def test_spark_images_split_into_strips(spark, out_dir):
         for c in range(4):
             want = (r, c, 100 + r, 200 + c) if (r, c) in cells else (0, 0, 0, 0)
             assert back[(r, c)] == want
+
+
+def test_image_of_one_strip_is_written_at_once(spark, out_dir):
+    """Made-up pixels, delivered twice; no strip is stored apart from its image."""
+    def stored():
+        return set(pathlib.Path(checkpoint_dir(spark).removeprefix("file:")).glob("fieldpulse-image-strips-*"))
+
+    aois = spark.createDataFrame([(1, "a", [0.0, 0.0, 3.0, 2.0], None, 3, 2)], AOIS)
+    pixels = spark.createDataFrame([(1, dt.date(2024, 7, 1), 1, c, 1, 2, 3, 4) for c in (0, 2)] * 2, SCENE_PIXELS)
+    before = stored()
+    row, = write_scene_images(aois, pixels, out_dir).collect()
+    assert (row.width, row.height, row.n_pixels) == (3, 2, 2) and stored() == before
+    assert pathlib.Path(row.path.removeprefix("file:")).stat().st_size == row.n_bytes
